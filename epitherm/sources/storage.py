@@ -1,0 +1,117 @@
+"""Small files and folder listings through Hadoop's file system layer, and the shared scratch area."""
+
+import json
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from epitherm.errors import JobError
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+COMPLETE_MARKER = "_SUCCESS"
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the write that produced ``folder`` ran to its end."""
+    return exists(spark, f"{folder}/{COMPLETE_MARKER}")
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside ``folder``; none if it is absent."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder last changed, in milliseconds since the epoch."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small JSON document."""
+    write_text(spark, path, json.dumps(content, indent=2) + "\n")
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a small JSON document."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all machines share for intermediate data.
+
+    It is the one that the session names in ``spark.checkpoint.dir``. Only a single-machine
+    session that names none gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master != "local" and not context.master.startswith("local["):
+        raise JobError(f"Set {SHARED_FOLDER_SETTING} to a folder that every machine of the cluster can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="epitherm-"))
+    return context.getCheckpointDir()
+
+
+def application_folder(spark: SparkSession) -> str:
+    """The part of the shared folder that belongs to the running Spark application."""
+    return f"{shared_folder(spark)}/epitherm/{spark.sparkContext.applicationId}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
+class StagingFolder:
+    """A new, uniquely named folder below ``parent``; the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark = spark
+        self.path = f"{parent}/{uuid.uuid4().hex}"
+
+    def discard(self) -> None:
+        """Remove the folder, marker first, so that a half-removed one never looks complete."""
+        for path in (f"{self.path}/{COMPLETE_MARKER}", self.path):
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, True)
