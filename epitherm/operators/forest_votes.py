@@ -1,0 +1,57 @@
+"""A forest's outbreak probability for whole Arrow batches of rows.
+
+Spark ML takes one row at a time through all trees and boxes every vote, which makes scoring by far
+the most expensive step with 300 trees. Taking a batch of rows through one tree at a time gives
+the same probabilities several times faster.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+# The part of Spark ML's saved form of a forest that scoring needs. Node ids restart with each tree.
+_SAVED_NODES = """treeID int, nodeData struct<id: int, impurityStats: array<double>, leftChild: int, rightChild: int,
+    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
+
+
+def read_nodes(spark: SparkSession, model_path: str) -> pa.Table:
+    """The nodes of a saved forest with threshold splits, by tree and id; a leaf leads back to itself."""
+    nodes = spark.read.schema(_SAVED_NODES).parquet(f"{model_path}/data").select("treeID", "nodeData.*")
+    described = nodes.selectExpr(
+        "treeID AS tree",
+        "id",
+        "CAST(greatest(split.featureIndex, 0) AS BIGINT) AS feature",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+        "CAST(greatest(leftChild - id, 0) AS BIGINT) AS left_step",
+        "CAST(greatest(rightChild - id, 0) AS BIGINT) AS right_step",
+        "try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]) AS vote",
+    )
+    return described.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
+
+
+def mean_vote(nodes: pa.Table, vector: Column) -> Column:
+    """The weighted share of outbreaks in the leaves that the vector reaches, averaged over the trees."""
+    feature, threshold, vote = (nodes[name].to_numpy() for name in ("feature", "threshold", "vote"))
+    steps = np.stack([nodes["left_step"].to_numpy(), nodes["right_step"].to_numpy()], axis=1)
+    children = (np.arange(len(nodes))[:, None] + steps).ravel()
+
+    # A tree whose bootstrap sample was empty has no vote.
+    roots = np.flatnonzero((nodes["id"].to_numpy() == 0) & ~np.isnan(vote))
+    depth, level = 0, roots
+    while (inner := level[steps[level, 0] > 0]).size:
+        depth, level = depth + 1, np.concatenate([children[2 * inner], children[2 * inner + 1]])
+
+    @F.arrow_udf("double")
+    def forest_probability(vectors: pa.Array) -> pa.Array:
+        size = len(vectors)
+        by_feature = vectors.flatten().to_numpy().reshape(size, -1).T.ravel()
+        rows, feature_start, total = np.arange(size), feature * size, np.zeros(size)
+        for node in roots:
+            for _ in range(depth):
+                goes_right = by_feature[feature_start[node] + rows] > threshold[node]
+                node = children[node + node + goes_right]
+            total += vote[node]
+        return pa.array(total / max(1, len(roots)))
+
+    return forest_probability(vector)

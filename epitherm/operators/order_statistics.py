@@ -89,17 +89,18 @@ def column_moments(rows: DataFrame, names: Sequence[str]) -> dict[str, Moments]:
     """The moments of all named columns from one scan."""
     if not names:
         return {}
-    summaries = [
-        f"struct(count(*) - count({name}), count({name}), avg({name}), var_pop({name}), min({name}), max({name}))"
-        for name in map(quoted, names)
-    ]
-    found = as_doubles(rows, names).selectExpr(*summaries).collect()[0]
-    moments = {}
-    for name, (missing, count, mean, variance, low, high) in zip(names, found, strict=True):
+    values = ", ".join(f"CAST({quoted(name)} AS DOUBLE)" for name in names)
+    summaries = (
+        rows.selectExpr(f"posexplode(array({values})) AS (position, value)")
+        .groupBy("position")
+        .agg(F.count("*"), F.count("value"), F.avg("value"), F.var_pop("value"), F.min("value"), F.max("value"))
+    )
+    moments = dict.fromkeys(names, Moments(0, 0, None, None, None, None))
+    for position, row_count, count, mean, variance, low, high in summaries.collect():
         if count and low == high:
             # A long sum of equal values drifts, and a constant column must centre to exactly 0.
             mean, variance = low, 0.0
-        moments[name] = Moments(missing, count, mean, variance, low, high)
+        moments[names[position]] = Moments(row_count - count, count, mean, variance, low, high)
     return moments
 
 

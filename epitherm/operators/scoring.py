@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from epitherm.columns import PREDICTION, PROBABILITY
 from epitherm.errors import require_columns
 from epitherm.functions.values import quoted, without_nan
+from epitherm.operators.forest import Forest
 from epitherm.operators.preprocessing import Preprocessing
 
 DECISION_THRESHOLD = 0.5
@@ -42,16 +43,19 @@ class OutbreakModel:
 
     def score(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The aligned rows with their scores. No shuffle is involved, so streams can be scored too."""
-        aligned = self.align(rows, keep)
-        outputs = {"featuresCol": "_vector", "rawPredictionCol": "_raw", "predictionCol": "_class"}
-        if PROBABILITY in self.score_columns:
-            outputs["probabilityCol"] = "_probability"
-        for setting, name in outputs.items():
-            self.classifier.set(self.classifier.getParam(setting), name)
-        vectors = aligned.withColumn("_vector", array_to_vector(self.preprocessing.model_input()))
-        judged = self.classifier.transform(vectors)
-        if PROBABILITY in self.score_columns:
-            judged = judged.withColumn(PROBABILITY, vector_to_array("_probability")[1])
-            judged = judged.withColumn("_class", F.col(PROBABILITY) > DECISION_THRESHOLD)
-        scored = judged.withColumn(PREDICTION, F.col("_class").cast("int"))
-        return scored.select(*map(quoted, aligned.columns), *self.score_columns)
+        aligned, vector = self.align(rows, keep), self.preprocessing.model_input()
+        if isinstance(self.classifier, Forest):
+            judged = aligned.withColumn(PROBABILITY, self.classifier.outbreak_probability(vector))
+        else:
+            judged = self._transform(aligned.withColumn("_vector", array_to_vector(vector)))
+        verdict = F.col(PROBABILITY) > DECISION_THRESHOLD if PROBABILITY in self.score_columns else F.col("_class")
+        scored = judged.withColumn(PREDICTION, verdict.cast("int"))
+        return scored.selectExpr(*map(quoted, aligned.columns), *self.score_columns)
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        """Spark ML's own scoring, under column names that cannot collide with a feature's."""
+        classifier = self.classifier.copy().setFeaturesCol("_vector").setPredictionCol("_class").setRawPredictionCol("")
+        if PROBABILITY not in self.score_columns:
+            return classifier.transform(rows)
+        judged = classifier.setProbabilityCol("_probability").transform(rows)
+        return judged.withColumn(PROBABILITY, vector_to_array("_probability")[1])

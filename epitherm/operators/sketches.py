@@ -1,4 +1,8 @@
-"""Approximate statistics from one scan, with sketches whose size does not depend on the data."""
+"""Approximate statistics from one scan, with sketches whose size does not depend on the data.
+
+Every task builds its own sketches. A large scan has hundreds of thousands of tasks, so sketches
+are merged in two steps and no reducer receives more than a small share of them.
+"""
 
 from collections.abc import Sequence
 
@@ -9,20 +13,35 @@ from epitherm.functions.values import quoted
 from epitherm.operators.order_statistics import as_doubles
 from epitherm.operators.profile import row_per_column
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 4000
+# A KLL sketch of this size misses a rank by less than 0.04 % of the values in 99 of 100 cases.
+KLL_SIZE = 8192
 
 # HyperLogLog with 2**15 registers has a standard error below 0.6 %.
 HLL_REGISTER_BITS = 15
 
+MERGE_GROUPS = 512
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
+
 
-def _distribution(name: str) -> list[Column]:
-    value = f"CAST({quoted(name)} AS DOUBLE)"
+def _partial_distribution(name: str) -> Column:
+    value = quoted(name)
+    return F.expr(
+        f"named_struct('size', count({value}), 'low', min({value}), 'high', max({value}),"
+        f" 'sketch', kll_sketch_agg_double({value}, {KLL_SIZE}))"
+    ).alias(name)
+
+
+def _merged_distribution(name: str) -> list[Column]:
+    part = quoted(name)
+    quartiles = f"kll_sketch_get_quantile_double(kll_merge_agg_double({part}.sketch), array(0.25D, 0.5D, 0.75D))"
     return [
-        F.expr(f"count({value})").alias("value_count"),
-        F.expr(f"min({value})").alias("minimum"),
-        F.expr(f"percentile_approx({value}, array(0.25, 0.5, 0.75), {QUANTILE_ACCURACY})").alias("quartiles"),
-        F.expr(f"max({value})").alias("maximum"),
+        F.expr(f"coalesce(sum({part}.size), 0) AS value_count"),
+        F.expr(f"min({part}.low) AS minimum"),
+        F.expr(f"IF(sum({part}.size) > 0, {quartiles}, NULL) AS quartiles"),
+        F.expr(f"max({part}.high) AS maximum"),
     ]
 
 
@@ -34,28 +53,35 @@ def _unpack_quartiles(summary: DataFrame, key: str) -> DataFrame:
 
 def column_quartiles(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Exact count and extremes, and approximate quartiles, of each named column."""
-    summary = row_per_column(rows, ([F.lit(name).alias("column_name"), *_distribution(name)] for name in names))
-    return _unpack_quartiles(summary, "column_name")
+    parts = as_doubles(rows, names).groupBy(_merge_group()).agg(*map(_partial_distribution, names))
+    summaries = ([F.lit(name).alias("column_name"), *_merged_distribution(name)] for name in names)
+    return _unpack_quartiles(row_per_column(parts, summaries), "column_name")
 
 
 def group_quartiles(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Exact count and extremes, and approximate quartiles, of one column for each ``key``."""
-    return _unpack_quartiles(rows.groupBy(key).agg(*_distribution(name)), key)
+    values = rows.select(key, F.col(name).cast("double"))
+    parts = values.groupBy(key, _merge_group()).agg(_partial_distribution(name))
+    return _unpack_quartiles(parts.groupBy(key).agg(*_merged_distribution(name)), key)
 
 
 def distinct_estimates(rows: DataFrame) -> DataFrame:
     """Each column's exact number of values and an estimate of how many of them differ."""
 
-    def estimate(name: str) -> list[Column]:
+    def partial_estimate(name: str) -> Column:
         value = quoted(name)
         sketch = f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {HLL_REGISTER_BITS})"
+        return F.expr(f"named_struct('size', count({value}), 'sketch', {sketch})").alias(name)
+
+    def merged_estimate(name: str) -> list[Column]:
         return [
             F.lit(name).alias("column_name"),
-            F.expr(f"count({value})").alias("value_count"),
-            F.expr(f"hll_sketch_estimate({sketch})").alias("distinct_estimate"),
+            F.expr(f"coalesce(sum({quoted(name)}.size), 0) AS value_count"),
+            F.expr(f"hll_sketch_estimate(hll_union_agg({quoted(name)}.sketch)) AS distinct_estimate"),
         ]
 
-    return row_per_column(rows, map(estimate, rows.columns))
+    parts = rows.groupBy(_merge_group()).agg(*map(partial_estimate, rows.columns))
+    return row_per_column(parts, map(merged_estimate, rows.columns))
 
 
 def fill_with_approximate_medians(rows: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
@@ -63,11 +89,7 @@ def fill_with_approximate_medians(rows: DataFrame, key: str, names: Sequence[str
 
     The medians are fixed before the rows are filled, so a retried task uses the same values.
     """
-    sketches = [f"percentile_approx({quoted(name)}, 0.5, {QUANTILE_ACCURACY})" for name in names]
-    medians = as_doubles(rows, names).selectExpr(*sketches).collect()[0]
-    filled = [
-        F.coalesce(F.col(quoted(name)).cast("double"), F.lit(median)).alias(name)
-        for name, median in zip(names, medians, strict=True)
-    ]
+    medians = dict(column_quartiles(rows, names).select("column_name", "q50").collect())
+    filled = [F.coalesce(F.col(quoted(name)).cast("double"), F.lit(medians[name])).alias(name) for name in names]
     gaps = " + ".join(f"CAST({quoted(name)} IS NULL AS INT)" for name in names)
     return rows.select(key, *filled, F.expr(gaps).alias("gap_count"))

@@ -19,9 +19,9 @@ from epitherm.columns import (
     REPORT_YEAR,
     SPLIT,
 )
-from epitherm.errors import JobError, require_columns
+from epitherm.errors import require_columns
 from epitherm.functions.measures import OUTBREAK_THRESHOLD
-from epitherm.functions.values import array_literal, quoted, small_table
+from epitherm.functions.values import array_literal
 from epitherm.operators import forest, metrics
 from epitherm.operators.preprocessing import MAX_CATEGORIES
 from epitherm.operators.scoring import OutbreakModel
@@ -33,7 +33,7 @@ from epitherm.plans.training_table import case_reports, labelled, with_written_f
 from epitherm.plans.updates import upsert_grid_deliveries, upsert_incidence_corrections
 from epitherm.session import run_together
 from epitherm.sources import storage
-from epitherm.sources.bundle import Bundle, current_version, load_bundle, save_bundle
+from epitherm.sources.bundle import Bundle, current_version, load_bundle, save_and_reload, save_bundle
 from epitherm.sources.inputs import Inputs
 from epitherm.sources.schemas import CENTROIDS, GRID, ISO_CODES, REPORTS
 from epitherm.sources.workspace import Workspace, records
@@ -93,10 +93,15 @@ def train_part(
     return TrainingSet.learn(rows, feature_names(table, exclude), split.train_sizes, settings.max_categories)
 
 
+def forest_models(training: TrainingSet, settings: TrainingSettings, depths: Sequence[int]) -> list[OutbreakModel]:
+    """Fit one forest per depth on a training set."""
+    forests = forest.fit_forests(training, depths, settings.seed, settings.trees, settings.groves)
+    return [OutbreakModel(training.features, training.preprocessing, fitted) for fitted in forests]
+
+
 def forest_model(training: TrainingSet, settings: TrainingSettings) -> OutbreakModel:
-    """Fit the forest on a training set."""
-    fitted = forest.fit_forest(training, settings.seed, settings.trees, settings.max_depth, settings.groves)
-    return OutbreakModel(training.features, training.preprocessing, fitted)
+    """Fit the forest that the settings describe."""
+    return forest_models(training, settings, [settings.max_depth])[0]
 
 
 def model_folder(inputs: Inputs, workspace: Workspace, name: str) -> str:
@@ -132,21 +137,15 @@ def quality_findings(counts: DataFrame) -> dict:
 def _fit(
     reports: DataFrame, inputs: Inputs, workspace: Workspace, exclude: Sequence[str], settings: TrainingSettings
 ) -> tuple[DataFrame, Bundle]:
-    """The training table, spread out for scoring, and the bundle learned from its train rows."""
+    """The training table and the bundle learned from its train rows."""
     table, split = split_table(reports, inputs, workspace, settings)
     model = forest_model(train_part(table, split, exclude, settings), settings)
-    return inputs.spread(table, REPORTS), Bundle(model, settings.threshold, split)
-
+    return table, Bundle(model, settings.threshold, split)
 
-def _held_out_digest(scored: DataFrame) -> tuple:
-    """Confusion counts, then a checksum that changes if any report's probability does."""
-    checksum = F.bit_xor(F.xxhash64(RECORD_ID, PROBABILITY))
-    return tuple(scored.agg(*metrics.confusion_cells(), checksum).collect()[0])
 
-
-def _report_held_out(table: DataFrame, bundle: Bundle, workspace: Workspace, name: str, settings: TrainingSettings) -> tuple:
-    """Score the test rows, write the training report and return the digest of those scores."""
-    digest = _held_out_digest(bundle.model.score(table.where(bundle.split.is_test()), keep=[RECORD_ID, LABEL]))
+def _report_training(
+    test_scores: DataFrame, bundle: Bundle, workspace: Workspace, name: str, settings: TrainingSettings
+) -> None:
     findings = {
         "settings": asdict(settings),
         "features": bundle.model.features.names,
@@ -155,20 +154,9 @@ def _report_held_out(table: DataFrame, bundle: Bundle, workspace: Workspace, nam
         "train_rows": bundle.split.train_sizes,
         "test_rows": bundle.split.test_sizes,
         "class_weights": balanced_weights(bundle.split.train_sizes),
-        **quality_findings(small_table(workspace.spark, [digest[:-1]], metrics.COUNTS_SCHEMA)),
+        **quality_findings(metrics.counted_now(test_scores)),
     }
     workspace.report(f"training_{name}", findings)
-    return digest
-
-
-def _save_and_reload(spark: SparkSession, folder: str, bundle: Bundle) -> Bundle:
-    save_bundle(spark, folder, bundle)
-    return load_bundle(spark, folder)
-
-
-def _require_same_scores(before_saving: object, after_reloading: object, folder: str) -> None:
-    if before_saving != after_reloading:
-        raise JobError(f"The model reloaded from {folder} does not score as it did before it was saved")
 
 
 def _train_and_score(
@@ -180,20 +168,13 @@ def _train_and_score(
     settings: TrainingSettings,
     also_return: Sequence[str] = (),
 ) -> DataFrame:
-    """Fit, report, save and reload, then write the reloaded model's score for every report."""
+    """Fit, save and reload, write the reloaded model's score for every report, and report on the test rows."""
     table, fitted = _fit(reports, inputs, workspace, exclude, settings)
-    folder = model_folder(inputs, workspace, name)
-    digest, reloaded = run_together(
-        inputs.spark,
-        lambda: _report_held_out(table, fitted, workspace, name, settings),
-        lambda: _save_and_reload(inputs.spark, folder, fitted),
-    )
+    bundle = save_and_reload(inputs.spark, model_folder(inputs, workspace, name), fitted)
     shown = [RECORD_ID, LABEL, *also_return]
-    scores = reloaded.model.score(table, keep=shown).select(
-        *shown, reloaded.split.side().alias(SPLIT), PREDICTION, PROBABILITY
-    )
-    written = workspace.write_result(f"report_scores_{name}", scores)
-    _require_same_scores(digest, _held_out_digest(written.where(F.col(SPLIT) == "test")), folder)
+    scored = bundle.model.score(inputs.spread(table, REPORTS), keep=shown).withColumn(SPLIT, bundle.split.side())
+    written = workspace.write_result(f"report_scores_{name}", scored.select(*shown, SPLIT, PREDICTION, PROBABILITY))
+    _report_training(written.where(F.col(SPLIT) == "test"), bundle, workspace, name, settings)
     return written
 
 
@@ -252,27 +233,26 @@ def extract_train_predict(
         log.warning("No grid at %s; climate features of an earlier run are used if there are any", inputs.path(GRID))
 
     table, fitted = _fit(reports, inputs, workspace, (), settings)
-    folder = model_folder(inputs, workspace, FULL_MODEL)
-    example, reloaded, *_ = run_together(
+    bundle, findings = run_together(
         spark,
-        lambda: storage.checkpoint(table.orderBy(RECORD_ID).limit(1)),
-        lambda: _save_and_reload(spark, folder, fitted),
-        lambda: _report_held_out(table, fitted, workspace, FULL_MODEL, settings),
-        lambda: workspace.report("training_table", table_findings(table)),
+        lambda: save_and_reload(spark, model_folder(inputs, workspace, FULL_MODEL), fitted),
+        lambda: table_findings(table),
     )
-    prediction = reloaded.model.score(example, keep=[RECORD_ID, LABEL]).select(
-        *[quoted(name) for name in (RECORD_ID, REPORT_YEAR, REPORT_PLACE, *CLIMATE_COLUMNS) if name in table.columns],
+    workspace.report("training_table", findings)
+    model, split = bundle.model, bundle.split
+    test_scores = model.score(inputs.spread(table.where(split.is_test()), REPORTS), keep=[LABEL])
+    prediction = model.score(table.orderBy(RECORD_ID).limit(1), keep=[RECORD_ID, LABEL]).select(
+        *[name for name in (RECORD_ID, REPORT_YEAR, REPORT_PLACE, *CLIMATE_COLUMNS) if name in table.columns],
         LABEL,
-        array_literal(reloaded.model.features.names, "string").alias("feature_names"),
-        F.lit(sum(reloaded.split.train_sizes.values())).cast("bigint").alias("train_rows"),
-        F.lit(sum(reloaded.split.test_sizes.values())).cast("bigint").alias("test_rows"),
+        array_literal(model.features.names, "string").alias("feature_names"),
+        F.lit(sum(split.train_sizes.values())).cast("bigint").alias("train_rows"),
+        F.lit(sum(split.test_sizes.values())).cast("bigint").alias("test_rows"),
         PREDICTION,
         PROBABILITY,
     )
-    written, before_saving = run_together(
+    written, _ = run_together(
         spark,
         lambda: workspace.write_result("example_prediction", prediction),
-        lambda: fitted.model.score(example).select(PROBABILITY).collect(),
+        lambda: _report_training(test_scores, bundle, workspace, FULL_MODEL, settings),
     )
-    _require_same_scores(before_saving, written.select(PROBABILITY).collect(), folder)
     return written

@@ -27,6 +27,11 @@ def build_session(name: str = "epitherm", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def parallel_tasks(spark: SparkSession) -> int:
+    """Partitions for work that costs far more than its bytes suggest, which adaptive execution would merge."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in memory and on disk during a block; lost partitions are computed again."""

@@ -8,11 +8,14 @@ at a single moment and a stop while saving leaves the old one in service.
 import re
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.ml import classification
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from epitherm.errors import MissingInputError
+from epitherm.errors import JobError, MissingInputError
+from epitherm.operators.forest import Forest
 from epitherm.operators.preprocessing import Preprocessing
 from epitherm.operators.scoring import OutbreakModel
 from epitherm.operators.split import StratifiedSplit
@@ -22,9 +25,12 @@ MANIFEST = "manifest.json"
 CLASSIFIER = "classifier"
 MANIFEST_PARTS = ("classifier_type", "features", "preprocessing", "threshold", "split")
 
+PROBE_COUNT = 16
+
 CLASSIFIER_TYPES = {
     model_type.__name__: model_type
     for model_type in (
+        Forest,
         classification.RandomForestClassificationModel,
         classification.DecisionTreeClassificationModel,
         classification.LogisticRegressionModel,
@@ -85,10 +91,25 @@ def load_bundle(spark: SparkSession, folder: str) -> Bundle:
     if lacking:
         raise MissingInputError(f"The model bundle at {path} is incomplete; it lacks: {', '.join(lacking)}")
 
-    reader = CLASSIFIER_TYPES[manifest["classifier_type"]].read().session(spark)
     model = OutbreakModel(
         StructType.fromJson(manifest["features"]),
         Preprocessing.from_dict(manifest["preprocessing"]),
-        reader.load(f"{path}/{CLASSIFIER}"),
+        CLASSIFIER_TYPES[manifest["classifier_type"]].load(f"{path}/{CLASSIFIER}"),
     )
     return Bundle(model, manifest["threshold"], StratifiedSplit.from_dict(manifest["split"]))
+
+
+def save_and_reload(spark: SparkSession, folder: str, bundle: Bundle) -> Bundle:
+    """Save the bundle and return it as read back, after checking that it still gives the same scores."""
+    save_bundle(spark, folder, bundle)
+    reloaded = load_bundle(spark, folder)
+    if _behaviour(reloaded.model) != _behaviour(bundle.model):
+        raise JobError(f"The model reloaded from {folder} does not score as it did before it was saved")
+    return reloaded
+
+
+def _behaviour(model: OutbreakModel) -> tuple:
+    """How rows become vectors, and what the classifier makes of vectors spread over the standardized range."""
+    probes = np.random.default_rng(0).normal(size=(PROBE_COUNT, model.preprocessing.model_width))
+    scores = [model.classifier.predictRaw(Vectors.dense(probe)).toArray().tolist() for probe in probes]
+    return model.features, model.preprocessing, scores

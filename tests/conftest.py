@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from epitherm.plans.climate import build_climate_features
+from epitherm.plans.training import train_without_rate
 from epitherm.session import build_session
 from tests import awkward_tables
 from tests.support import INPUT_TABLES, write_table
@@ -32,11 +34,6 @@ def small_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
-
-
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
@@ -52,6 +49,34 @@ def empty_data(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(params=["small_data", "awkward_data", "empty_data"])
+def any_data(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def trained(spark, small_data, tmp_path_factory) -> str:
+    """An output folder with climate features and the rate-free model in its default settings."""
+    folder = str(tmp_path_factory.mktemp("trained"))
+    build_climate_features(spark, small_data, folder)
+    train_without_rate(spark, small_data, folder)
+    return folder
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture
 def data(tmp_path) -> str:
     """A data folder that the test fills itself."""

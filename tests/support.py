@@ -1,5 +1,6 @@
 """Writing input tables and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
@@ -9,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from epitherm.sources import schemas
@@ -31,6 +32,10 @@ INPUT_TABLES = (
 )
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
 def write_table(data_dir, table: schemas.Table, rows: Iterable[Mapping | Sequence], part: int = 0) -> None:
     """Write one file of an input table. A row is a full tuple, or a mapping whose absent columns are null."""
     folder = Path(data_dir) / f"{table.name}.parquet"
@@ -47,6 +52,23 @@ def read_pandas(data_dir, table: schemas.Table) -> pd.DataFrame:
     return pd.read_parquet(Path(data_dir) / f"{table.name}.parquet")
 
 
+def read_json(folder, name: str):
+    return json.loads(Path(folder, name).read_text())
+
+
+def from_pandas(spark: SparkSession, table: pd.DataFrame) -> DataFrame:
+    """The table with null for NaN."""
+    return spark.createDataFrame(pa.Table.from_pandas(table, preserve_index=False))
+
+
+def forget_last_commit(output_dir) -> None:
+    """Leave a stream's checkpoint as a stop between writing a batch and recording it would."""
+    (commits,) = Path(output_dir).glob("checkpoints/*/commits")
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
 def copy_tables(source, target, *tables: schemas.Table) -> None:
     for table in tables:
         write_table(target, table, read_rows(source, table))
