@@ -32,9 +32,9 @@ class Climate:
     local: DataFrame
 
     @classmethod
-    def of_grid(cls, grid: DataFrame, places: DataFrame) -> "Climate":
+    def of_grid(cls, grid: DataFrame, places: DataFrame, axes: GridAxes) -> "Climate":
         """Derive both tables from the grid."""
-        return cls(yearly_features(monthly_series(grid)), local_yearly_means(grid, places, GridAxes.of_grid(grid)))
+        return cls(yearly_features(monthly_series(grid)), local_yearly_means(grid, places, axes))
 
     def attach(self, reports: DataFrame) -> DataFrame:
         """Append the five climate columns to reports, batch or streaming, without shuffling them."""
@@ -59,9 +59,9 @@ def merge_features(reports: DataFrame, features: DataFrame) -> DataFrame:
     the table, which decides whether it is broadcast.
     """
     copies = features.groupBy(*YEAR_AND_PLACE).count()
-    repeated_key = F.when(F.col("count") > 1, F.to_json(F.struct(*YEAR_AND_PLACE), {"ignoreNullFields": "false"}))
-    key_count, example = copies.agg(F.count("*"), F.min(repeated_key)).first()
-    if example is not None:
+    key_count, repeated_keys = copies.selectExpr("count(*)", "count_if(count > 1)").first()
+    if repeated_keys:
+        example = copies.where("count > 1").select(*YEAR_AND_PLACE).first().asDict()
         raise UnusableDataError(f"The climate feature table holds a key more than once, for example {example}")
     lookup = features.withColumnsRenamed(_AS_REPORT_KEYS)
     return lookup_join(reports, lookup, [REPORT_YEAR, REPORT_PLACE], key_count)

@@ -77,6 +77,11 @@ class GridAxes:
         values = checkpoint(values)
         return cls(*(_long_axis(values.where(F.col("axis") == axis), max_posts // 2) for axis in (0, 1)))
 
+    @property
+    def min_cell_count(self) -> int:
+        """How many cells the axes span at least."""
+        return len(self.latitude.posts) * len(self.longitude.posts)
+
     def covers(self) -> Column:
         """Whether ``lat`` and ``lon`` lie within the grid; false if either is missing."""
         return F.coalesce(self.latitude.covers(F.col("lat")) & self.longitude.covers(F.col("lon")), F.lit(False))

@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from epitherm.functions.values import quoted
 
-SLOTS = 8192
+SLOTS = 4096
+
+# A bracket with few values cannot fill many slots, so it may be cut as finely as is useful.
+FINE_SLOTS = 2**40
 
 
 @dataclass(frozen=True)
@@ -65,15 +68,16 @@ class Bracket:
         return f"IF({name} >= {_literal(self.low)} AND {name} <= {_literal(self.high)}, {name}, NULL)"
 
     def slot_sql(self) -> str:
-        """A rising function of ``value`` that has about ``SLOTS`` results and parts the two ends."""
-        if self.size <= SLOTS:
-            return "value"
+        """A whole number that rises with ``value``, parts the two ends, and has about ``SLOTS`` results at most."""
+        slots = FINE_SLOTS if self.size <= SLOTS else SLOTS
         if isinstance(self.low, int):
-            return f"value DIV {_literal(max(1, (self.high - self.low) // SLOTS))}"
+            width = _literal(max(1, (self.high - self.low) // slots))
+            return f"value DIV {width} - {_literal(self.low)} DIV {width}"
         low, high = max(self.low, -sys.float_info.max), min(self.high, sys.float_info.max)
         shrink = 1.0 if math.isfinite(high - low) else 0.5
-        width = high * shrink - low * shrink or 1.0
-        return f"rint((value * {_literal(shrink)} - {_literal(low * shrink)}) / {_literal(width)} * {SLOTS})"
+        width = _literal(high * shrink - low * shrink or 1.0)
+        share = f"(value * {_literal(shrink)} - {_literal(low * shrink)}) / {width}"
+        return f"floor(least(greatest({share}, -1D), 2D) * {slots})"
 
 
 def _literal(number: float | int) -> str:
@@ -129,17 +133,18 @@ def _narrow(rows: DataFrame, unsettled: Mapping[Bracket, list[int]]) -> Iterable
     """One pass: pair each rank with the slot of its bracket that holds it."""
     members = ", ".join(bracket.member_sql() for bracket in unsettled)
     slots = " ".join(f"WHEN {index} THEN {bracket.slot_sql()}" for index, bracket in enumerate(unsettled))
+    # One whole-number key for bracket and slot hashes twice as fast as two keys.
     histograms = (
         rows.selectExpr(f"posexplode(array({members})) AS (bracket, value)")
         .where("value IS NOT NULL")
-        .groupBy("bracket", F.expr(f"CASE bracket {slots} END").alias("slot"))
+        .groupBy(F.expr(f"CASE bracket {slots} END * {len(unsettled)} + bracket").alias("key"))
         .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size"))
         .toArrow()
-        .sort_by("slot")
+        .sort_by("key")
     )
-    owner, lows, highs, sizes = (histograms[name].to_numpy() for name in ("bracket", "low", "high", "size"))
+    keys, lows, highs, sizes = (histograms[name].to_numpy() for name in ("key", "low", "high", "size"))
     for index, (bracket, ranks) in enumerate(unsettled.items()):
-        own = np.flatnonzero(owner == index)
+        own = np.flatnonzero(keys % len(unsettled) == index)
         starts = bracket.below + np.cumsum(sizes[own]) - sizes[own]
         for rank in ranks:
             step = np.searchsorted(starts, rank, side="right") - 1

@@ -1,7 +1,7 @@
 """The table of places, and the temperatures at the places' grid cells.
 
 A place code has at most three digits, so there are at most 1,000 places. That bound is what
-allows them to be broadcast. Districts have no such bound and are never broadcast by hint.
+allows them to be broadcast. Districts have no such bound and are counted first.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from epitherm.columns import CELL, LOCAL_MEAN, REPORT_PLACE
 from epitherm.functions.measures import celsius
 from epitherm.operators.grid import cell_yearly_statistics, grid_year
-from epitherm.operators.joins import salted_join
+from epitherm.operators.joins import MAX_BROADCAST_ROWS, salted_join
 from epitherm.operators.nearest import GridAxes
 
 MAX_PLACE_CODE = 999
@@ -35,10 +35,10 @@ def place_table(iso_codes: DataFrame, centroids: DataFrame) -> DataFrame:
     return first_pairs.select("m49", "place.*")
 
 
-def only_reported(places: DataFrame, reports: DataFrame) -> DataFrame:
-    """The places that occur in the reports. Only possible codes are kept, which bounds the broadcast."""
-    codes = reports.select(F.col(REPORT_PLACE).alias("m49")).where(F.col("m49").between(0, MAX_PLACE_CODE))
-    return places.join(F.broadcast(codes.distinct()), "m49", "left_semi")
+def only_reported(rows: DataFrame, reports: DataFrame) -> DataFrame:
+    """The rows of places that occur in the reports. Only possible codes count, which bounds the broadcast."""
+    codes = reports.select(REPORT_PLACE).where(F.col(REPORT_PLACE).between(0, MAX_PLACE_CODE)).distinct()
+    return rows.join(F.broadcast(codes), F.col("m49") == F.col(REPORT_PLACE), "left_semi")
 
 
 def with_place_names(rows: DataFrame, places: DataFrame) -> DataFrame:
@@ -67,12 +67,15 @@ def local_means_from_cells(cell_means: DataFrame, places: DataFrame, axes: GridA
     return _readings_at(cell_means, places, axes).select("year", "m49", F.col("t2m_c").alias(LOCAL_MEAN))
 
 
-def district_yearly_statistics(grid: DataFrame, districts: DataFrame, axes: GridAxes) -> DataFrame:
+def district_yearly_statistics(grid: DataFrame, districts: DataFrame, district_count: int, axes: GridAxes) -> DataFrame:
     """Yearly temperature statistics of each district inside the grid.
 
     Statistics are computed once per cell, not once per district, and then handed to the
-    districts with a salted join, since districts crowd in a few cells.
+    districts with a salted join, since districts crowd in a few cells. If the districts are few
+    enough to broadcast and must leave cells unused, those cells are dropped before the shuffle.
     """
     cells = axes.cells_of(districts, "district_id", "m49")
+    if district_count <= MAX_BROADCAST_ROWS and district_count < axes.min_cell_count:
+        grid = grid.join(F.broadcast(cells.select(*CELL)), list(CELL), "left_semi")
     joined = salted_join(cells, cell_yearly_statistics(grid), CELL, "inner", DISTRICTS_PER_SALT)
     return joined.select("district_id", "year", "m49", "reading_count", "mean_c", "std_c", "min_c", "max_c")

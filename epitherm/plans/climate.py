@@ -7,7 +7,7 @@ from epitherm.operators.grid import grid_year, monthly_series, yearly_features
 from epitherm.operators.nearest import GridAxes, axis_values
 from epitherm.operators.places import local_means_from_cells
 from epitherm.plans.grid import gridded_rows
-from epitherm.plans.places import listed_places, stored_places
+from epitherm.plans.places import places_and_axes, stored_places
 from epitherm.session import run_together
 from epitherm.sources.inputs import Inputs
 from epitherm.sources.schemas import (
@@ -28,7 +28,7 @@ CLIMATE_TABLES = (DOMAIN_MONTHLY, DOMAIN_YEARLY, GRIDDED_YEARLY, CLIMATE_FEATURE
 
 def climate_of(inputs: Inputs) -> Climate:
     """Domain and local temperatures straight from the inputs, for jobs that use them once."""
-    return Climate.of_grid(inputs.read(GRID), listed_places(inputs))
+    return Climate.of_grid(inputs.read(GRID), *places_and_axes(inputs))
 
 
 def monthly_rows(grid: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epitherm.operators import outbreaks
 from epitherm.operators.grid import grid_year
-from epitherm.operators.nearest import GridAxes
-from epitherm.operators.places import local_yearly_means
+from epitherm.operators.places import local_yearly_means, with_place_names
 from epitherm.plans.climate import climate_of
 from epitherm.plans.grid import domain_yearly_features
-from epitherm.plans.places import listed_places
+from epitherm.plans.places import listed_places, places_and_axes
+from epitherm.session import run_together
 from epitherm.sources.inputs import Inputs
 from epitherm.sources.schemas import GRID, REPORTS
 
@@ -30,7 +30,11 @@ def yearly_outbreaks_with_climate(spark: SparkSession, data_dir: str) -> DataFra
 def place_year_outbreak_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the reports to one line per year and place, with outbreaks, typical rate and local temperature."""
     inputs = Inputs(spark, data_dir)
-    return outbreaks.place_year_summary(inputs.read(REPORTS), listed_places(inputs), climate_of(inputs).local)
+    groups, (places, axes) = run_together(
+        spark, lambda: outbreaks.rate_statistics(inputs.read(REPORTS)), lambda: places_and_axes(inputs)
+    )
+    local = local_yearly_means(inputs.read(GRID), places, axes)
+    return with_place_names(outbreaks.with_local_mean(groups, local), places)
 
 
 def top_outbreak_places(spark: SparkSession, data_dir: str, place_count: int = 10) -> DataFrame:
@@ -42,8 +46,8 @@ def top_outbreak_places(spark: SparkSession, data_dir: str, place_count: int = 1
 def climate_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain, place by place, why reports get no local temperature in the merge."""
     inputs = Inputs(spark, data_dir)
-    grid, places = inputs.read(GRID), listed_places(inputs)
-    axes, years = GridAxes.of_grid(grid), grid.select(grid_year()).distinct()
+    grid, (places, axes) = inputs.read(GRID), places_and_axes(inputs)
+    years = grid.select(grid_year()).distinct()
     return outbreaks.coverage_audit(inputs.read(REPORTS), places, axes, years, local_yearly_means(grid, places, axes))
 
 

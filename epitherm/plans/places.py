@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from epitherm.columns import CELL
+from epitherm.functions.values import small_table
 from epitherm.operators.nearest import GridAxes
 from epitherm.operators.places import (
     district_yearly_statistics,
@@ -11,6 +12,7 @@ from epitherm.operators.places import (
     only_reported,
     place_table,
 )
+from epitherm.session import run_together
 from epitherm.sources.inputs import Inputs
 from epitherm.sources.schemas import CENTROIDS, DISTRICTS, GRID, ISO_CODES, PLACES, REPORTS
 from epitherm.sources.workspace import Workspace
@@ -30,6 +32,13 @@ def listed_places(inputs: Inputs) -> DataFrame:
     return place_table(inputs.read(ISO_CODES), inputs.read(CENTROIDS))
 
 
+def places_and_axes(inputs: Inputs) -> tuple[DataFrame, GridAxes]:
+    """The places, at most 1,000, and the grid's axes, fetched side by side so that later plans stay small."""
+    spark, places, grid = inputs.spark, listed_places(inputs), inputs.read(GRID)
+    rows, axes = run_together(spark, places.collect, lambda: GridAxes.of_grid(grid))
+    return small_table(spark, rows, places.schema), axes
+
+
 def stored_places(inputs: Inputs, workspace: Workspace) -> DataFrame:
     """The written place reference; the lists are read only if no complete one exists."""
     return workspace.read(PLACES) if workspace.has(PLACES) else workspace.write(PLACES, listed_places(inputs))
@@ -43,22 +52,21 @@ def build_place_reference(spark: SparkSession, data_dir: str, output_dir: str |
 def reported_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the known places that have reports, and say whether the grid covers each."""
     inputs = Inputs(spark, data_dir)
-    places = only_reported(listed_places(inputs), inputs.read(REPORTS))
-    return places.withColumn("inside_grid", GridAxes.of_grid(inputs.read(GRID)).covers())
+    places, axes = places_and_axes(inputs)
+    return only_reported(places, inputs.read(REPORTS)).withColumn("inside_grid", axes.covers())
 
 
 def local_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every place inside the grid the monthly temperatures of its nearest cell."""
     inputs = Inputs(spark, data_dir)
-    grid = inputs.read(GRID)
-    return local_series(grid, listed_places(inputs), GridAxes.of_grid(grid))
+    return local_series(inputs.read(GRID), *places_and_axes(inputs))
 
 
 def local_yearly_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every reported place inside the grid the yearly mean temperatures of its nearest cell."""
     inputs = Inputs(spark, data_dir)
-    grid = inputs.read(GRID)
-    return local_yearly_means(grid, only_reported(listed_places(inputs), inputs.read(REPORTS)), GridAxes.of_grid(grid))
+    places, axes = places_and_axes(inputs)
+    return only_reported(local_yearly_means(inputs.read(GRID), places, axes), inputs.read(REPORTS))
 
 
 def district_nearest_cell(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,5 +79,6 @@ def district_nearest_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_yearly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every district inside the grid the yearly temperature statistics of its nearest cell."""
     inputs = Inputs(spark, data_dir)
-    grid = inputs.read(GRID)
-    return district_yearly_statistics(grid, inputs.read(DISTRICTS), GridAxes.of_grid(grid))
+    grid, districts = inputs.read(GRID), inputs.read(DISTRICTS)
+    district_count, axes = run_together(spark, districts.count, lambda: GridAxes.of_grid(grid))
+    return district_yearly_statistics(grid, districts, district_count, axes)

@@ -5,9 +5,11 @@ header, so any part can be fetched with a range read. This module travels to the
 value and therefore imports nothing from the package.
 """
 
+import io
 import math
 from collections import namedtuple
 from contextlib import contextmanager
+from datetime import date, timedelta
 from urllib.parse import quote
 
 import numpy as np
@@ -19,7 +21,9 @@ from pyarrow.fs import FileSystem
 DATA_TYPES = ("i1", "S1", ">i2", ">i4", ">f4", ">f8", "u1", ">u2", ">u4", ">i8", ">u8")
 CLASSIC_SIGNATURES = (b"CDF\x01", b"CDF\x02", b"CDF\x05")
 GREGORIAN_CALENDARS = ("standard", "gregorian", "proleptic_gregorian")
+SECONDS_PER_UNIT = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
+MIN_ROWS_PER_BATCH = 10_000
 SLAB_SCHEMA = "path string, step bigint, first_row bigint, row_count bigint"
 READING_SCHEMA = "path string, valid_time date, latitude double, longitude double, t2m float"
 
@@ -61,9 +65,10 @@ class ClassicFile:
         self._stream.seek(variable.begin + step * stride + skip * variable.dtype.itemsize)
         stored = np.frombuffer(self._stream.read(count * variable.dtype.itemsize), variable.dtype, count)
         attributes = variable.attributes
-        gaps = np.isin(stored, [*attributes.get("_FillValue", ()), *attributes.get("missing_value", ())])
         unpacked = stored.astype(float) * attributes.get("scale_factor", 1) + attributes.get("add_offset", 0)
-        return np.where(gaps, np.nan, unpacked)
+        for gap in (*attributes.get("_FillValue", ()), *attributes.get("missing_value", ())):
+            unpacked[stored == gap] = np.nan
+        return unpacked
 
     @staticmethod
     def _step_size(variable: Variable) -> int:
@@ -93,7 +98,7 @@ def _opened(path: str):
     file_system, location = FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
     with file_system.open_input_file(location) as stream:
         try:
-            yield ClassicFile(stream)
+            yield ClassicFile(io.BufferedReader(stream))
         except (LookupError, ValueError) as problem:
             raise ValueError(f"Cannot read a temperature grid from {path}: {problem!r}") from problem
 
@@ -105,14 +110,14 @@ def _axes(grid_file: ClassicFile, name: str) -> list[str]:
     return axes
 
 
-def _day(grid_file: ClassicFile, axis: str, step: int) -> np.datetime64:
+def _day(grid_file: ClassicFile, axis: str, step: int) -> date:
     """The date of a time step, from units such as ``hours since 1900-01-01``."""
     attributes = grid_file.variables[axis].attributes
     if attributes.get("calendar", "standard") not in GREGORIAN_CALENDARS:
         raise ValueError(f"the calendar {attributes['calendar']} has no real dates")
     unit, origin = attributes["units"].split(" since ")
-    seconds = grid_file.read(axis, step, 0, 1)[0] * pd.Timedelta(1, unit).total_seconds()
-    return np.datetime64(round(pd.Timestamp(origin).timestamp() + seconds), "s").astype("datetime64[D]")
+    seconds = grid_file.read(axis, step, 0, 1)[0] * SECONDS_PER_UNIT[unit.rstrip("s")]
+    return (pd.Timestamp(origin).to_pydatetime() + timedelta(seconds=round(seconds))).date()
 
 
 def list_slabs(batches, name: str, values_per_slab: int):
@@ -134,18 +139,30 @@ def list_slabs(batches, name: str, values_per_slab: int):
 
 
 def decode_slabs(batches, name: str):
-    """For each slab, one row per cell."""
+    """For each slab, one row per cell. Small slabs are handed to Spark together."""
+    waiting, row_count = [], 0
     for batch in batches:
-        for path, step, first_row, row_count in zip(*batch.to_pydict().values()):
-            with _opened(path) as grid_file:
-                time, latitude, longitude = _axes(grid_file, name)
-                width = grid_file.shape(name)[2]
-                readings = grid_file.read(name, step, first_row * width, row_count * width)
-                columns = {
-                    "path": pa.repeat(path, len(readings)),
-                    "valid_time": np.full(len(readings), _day(grid_file, time, step)),
-                    "latitude": np.repeat(grid_file.read(latitude, first_row, 0, row_count), width),
-                    "longitude": np.tile(grid_file.read(longitude, 0, 0, width), row_count),
-                    "t2m": pa.array(readings.astype(np.float32), from_pandas=True),
-                }
-            yield pa.record_batch(columns)
+        for slab in batch.to_pylist():
+            waiting.append(_decode(name, **slab))
+            row_count += waiting[-1].num_rows
+            if row_count >= MIN_ROWS_PER_BATCH:
+                yield pa.concat_batches(waiting)
+                waiting, row_count = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _decode(name: str, path: str, step: int, first_row: int, row_count: int) -> pa.RecordBatch:
+    with _opened(path) as grid_file:
+        time, latitude, longitude = _axes(grid_file, name)
+        width = grid_file.shape(name)[2]
+        readings = grid_file.read(name, step, first_row * width, row_count * width)
+        return pa.record_batch(
+            {
+                "path": pa.repeat(pa.scalar(path, pa.string()), len(readings)),
+                "valid_time": pa.repeat(pa.scalar(_day(grid_file, time, step), pa.date32()), len(readings)),
+                "latitude": np.repeat(grid_file.read(latitude, first_row, 0, row_count), width),
+                "longitude": np.tile(grid_file.read(longitude, 0, 0, width), row_count),
+                "t2m": pa.array(readings.astype(np.float32), from_pandas=True),
+            }
+        )

@@ -9,11 +9,16 @@ from epitherm.columns import CELL, CLIMATE_COLUMNS, DOMAIN_COLUMNS
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table: its name, its columns and how it is laid out."""
+    """A Parquet table: its name, its columns and how it is laid out.
+
+    A small partitioned table names a ``file_key``. Rows that agree in it share a task and a file,
+    so its many small files are written side by side. Large tables are written without a shuffle.
+    """
 
     name: str
     schema: T.StructType
     partition_by: str | None = None
+    file_key: str | None = None
     never_missing: tuple[str, ...] = ()
 
 
@@ -32,6 +37,7 @@ DATE = T.DateType()
 TIMESTAMP = T.TimestampNTZType()
 
 _CELL = dict.fromkeys(CELL, DOUBLE)
+_DOMAIN = dict.fromkeys(DOMAIN_COLUMNS, DOUBLE)
 _CLIMATE = dict.fromkeys(CLIMATE_COLUMNS, DOUBLE)
 _READING = {"valid_time": DATE, **_CELL, "t2m": FLOAT}
 _MEASURES = {
@@ -90,9 +96,13 @@ UPLOADS = Table("scoring_uploads", struct(upload_id=BIGINT, uploaded_at=TIMESTAM
 # Outputs that later jobs read again, found as <output folder>/<name>.
 PLACES = Table("place_reference", struct(m49=BIGINT, lat=DOUBLE, lon=DOUBLE, name=STRING))
 GRID_AXES = Table("grid_axes", struct(axis=INT, value=DOUBLE))
-DOMAIN_MONTHLY = Table("domain_monthly", struct(valid_time=DATE, t2m_k=DOUBLE, t2m_c=DOUBLE, year=INT), "year")
-DOMAIN_YEARLY = Table("domain_yearly", struct(year=INT, **dict.fromkeys(DOMAIN_COLUMNS, DOUBLE)), "year")
-CLIMATE_FEATURES = Table("climate_features", struct(year=INT, m49=BIGINT, **_CLIMATE), "year")
+DOMAIN_MONTHLY = Table(
+    "domain_monthly", struct(valid_time=DATE, t2m_k=DOUBLE, t2m_c=DOUBLE, year=INT), "year", file_key="year"
+)
+DOMAIN_YEARLY = Table("domain_yearly", struct(year=INT, **_DOMAIN), "year", file_key="year")
+CLIMATE_FEATURES = Table(
+    "climate_features", struct(year=INT, m49=BIGINT, **_CLIMATE), "year", file_key="(year, nvl(m49, 0) DIV 1000000)"
+)
 GRIDDED_YEARLY = Table(
     "gridded_yearly", struct(year=INT, **_CELL, reading_count=BIGINT, archive_count=BIGINT, t2m_c=DOUBLE), "year"
 )

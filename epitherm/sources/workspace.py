@@ -6,8 +6,10 @@ import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epitherm.functions.values import quoted, small_table
+from epitherm.session import parallel_tasks
 from epitherm.sources import storage
 from epitherm.sources.schemas import Table
 
@@ -53,8 +55,7 @@ class Workspace:
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table as a whole and return it as read back."""
-        writer = _declared_columns(rows, table).write
-        writer.parquet(self.path(table.name), mode="overwrite", partitionBy=table.partition_by)
+        self._overwrite(table, rows, "static")
         return self.read(table)
 
     def write_result(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -66,11 +67,9 @@ class Workspace:
 
         A partition listed in ``partitions`` for which there are no rows any more is emptied.
         """
-        path = self.path(table.name)
-        folders = [f"{path}/{table.partition_by}={value}" for value in partitions]
+        folders = [f"{self.path(table.name)}/{table.partition_by}={value}" for value in partitions]
         files_before = {folder: storage.list_names(self.spark, folder) for folder in folders}
-        writer = _declared_columns(rows, table).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path, mode="overwrite", partitionBy=table.partition_by)
+        self._overwrite(table, rows, "dynamic")
         for folder, files in files_before.items():
             if files and files == storage.list_names(self.spark, folder):
                 no_rows = small_table(self.spark, [], table.schema).drop(table.partition_by)
@@ -83,6 +82,12 @@ class Workspace:
             log.info("%s, %s: %s", name, topic, json.dumps(finding))
         storage.write_json(self.spark, self.path(f"reports/{name}.json"), findings)
 
+    def _overwrite(self, table: Table, rows: DataFrame, partition_mode: str) -> None:
+        if table.file_key:
+            rows = rows.repartition(parallel_tasks(self.spark), F.expr(table.file_key))
+        writer = _declared_columns(rows, table).write.option("partitionOverwriteMode", partition_mode)
+        writer.parquet(self.path(table.name), mode="overwrite", partitionBy=table.partition_by)
+
 
 def _declared_columns(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*map(quoted, table.schema.names))
