@@ -34,11 +34,21 @@ def numeric_names(schema: StructType) -> list[str]:
     return [field.name for field in schema if isinstance(field.dataType, NumericType)]
 
 
+def as_doubles(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Only the named columns, each as a double."""
+    return rows.selectExpr(*[f"CAST({name} AS DOUBLE) AS {name}" for name in map(quoted, names)])
+
+
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     """A quotient that is 0 where the denominator is 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def number_sql(number: float | int) -> str:
+    """A number as SQL text that gives back exactly this double or bigint."""
+    return f"CAST('{number!r}' AS {'BIGINT' if isinstance(number, int) else 'DOUBLE'})"
+
+
 def array_literal(values: Sequence, element_type: str) -> Column:
     """A constant array as one folded literal instead of one expression per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -12,8 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epitherm.functions.values import small_table
-from epitherm.operators.order_statistics import as_doubles
+from epitherm.functions.values import as_doubles, small_table
 
 _MOMENTS = ("n", "mean_a", "mean_b", "squares_a", "squares_b", "products")
 

@@ -29,7 +29,8 @@ from epitherm.sources import storage
 
 TREES = 300
 MAX_DEPTH = 5
-MIN_TREES_PER_GROVE = 10
+MAX_GROVES = 30
+MIN_TREES_PER_GROVE = 5
 GROVE_ROW_UNIT = 3000
 
 
@@ -84,7 +85,7 @@ class _GroveLearner(RandomForestClassifier):
 
 def grove_count(row_count: int, trees: int) -> int:
     """Shards grow in number and in size alike, with the square root of the rows; a small table is one shard."""
-    return max(1, min(math.isqrt(row_count // GROVE_ROW_UNIT), trees // MIN_TREES_PER_GROVE))
+    return max(1, min(math.isqrt(row_count // GROVE_ROW_UNIT), trees // MIN_TREES_PER_GROVE, MAX_GROVES))
 
 
 def fit_forests(

@@ -40,7 +40,8 @@ def grouped_medians(rows: DataFrame, keys: Sequence[str], column: str, slots: in
             # Every value now has a slot of its own, so this pass settles all groups.
             finished.append(_middle_bracket(histogram, keys))
             break
-    return reduce(DataFrame.unionByName, finished).selectExpr(*keys, "IF(low = high, low, low / 2 + high / 2) AS median")
+    middles = reduce(DataFrame.unionByName, finished)
+    return middles.selectExpr(*keys, "IF(low = high, low, low / 2 + high / 2) AS median")
 
 
 def _histogram(values: DataFrame, keys: Sequence[str], slot: str) -> DataFrame:

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitherm.functions.values import quoted
+from epitherm.functions.values import as_doubles, number_sql, quoted
 
 SLOTS = 4096
 
@@ -65,30 +65,21 @@ class Bracket:
     def member_sql(self) -> str:
         """The column's value if it lies in the bracket, else null."""
         name = quoted(self.column)
-        return f"IF({name} >= {_literal(self.low)} AND {name} <= {_literal(self.high)}, {name}, NULL)"
+        return f"IF({name} >= {number_sql(self.low)} AND {name} <= {number_sql(self.high)}, {name}, NULL)"
 
     def slot_sql(self) -> str:
         """A whole number that rises with ``value``, parts the two ends, and has about ``SLOTS`` results at most."""
         slots = FINE_SLOTS if self.size <= SLOTS else SLOTS
         if isinstance(self.low, int):
-            width = _literal(max(1, (self.high - self.low) // slots))
-            return f"value DIV {width} - {_literal(self.low)} DIV {width}"
+            width = number_sql(max(1, (self.high - self.low) // slots))
+            return f"value DIV {width} - {number_sql(self.low)} DIV {width}"
         low, high = max(self.low, -sys.float_info.max), min(self.high, sys.float_info.max)
         shrink = 1.0 if math.isfinite(high - low) else 0.5
-        width = _literal(high * shrink - low * shrink or 1.0)
-        share = f"(value * {_literal(shrink)} - {_literal(low * shrink)}) / {width}"
+        width = number_sql(high * shrink - low * shrink or 1.0)
+        share = f"(value * {number_sql(shrink)} - {number_sql(low * shrink)}) / {width}"
         return f"floor(least(greatest({share}, -1D), 2D) * {slots})"
 
 
-def _literal(number: float | int) -> str:
-    return f"CAST('{number!r}' AS {'BIGINT' if isinstance(number, int) else 'DOUBLE'})"
-
-
-def as_doubles(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Only the named columns, each as a double."""
-    return rows.selectExpr(*[f"CAST({name} AS DOUBLE) AS {name}" for name in map(quoted, names)])
-
-
 def column_moments(rows: DataFrame, names: Sequence[str]) -> dict[str, Moments]:
     """The moments of all named columns from one scan."""
     if not names:

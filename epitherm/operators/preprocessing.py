@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitherm.errors import UnusableDataError
-from epitherm.functions.values import array_literal, numeric_names, quoted
+from epitherm.functions.values import array_literal, number_sql, numeric_names, quoted
 from epitherm.operators.order_statistics import Moments, column_moments, exact_quantiles
 from epitherm.operators.profile import value_counts
 from epitherm.session import run_together
@@ -44,11 +44,14 @@ class NumericFeature:
 
     def filled(self) -> Column:
         """The value, or the training median where it is missing."""
-        return F.coalesce(F.col(quoted(self.name)).cast("double"), F.lit(self.median))
+        return F.expr(self._filled_sql())
 
     def standardized(self) -> Column:
         """The filled value in population standard deviations from the training mean."""
-        return (self.filled() - self.mean) / self.scale
+        return F.expr(f"({self._filled_sql()} - {number_sql(self.mean)}) / {number_sql(self.scale)}")
+
+    def _filled_sql(self) -> str:
+        return f"coalesce(CAST({quoted(self.name)} AS DOUBLE), {number_sql(self.median)})"
 
 
 @dataclass(frozen=True)
@@ -60,16 +63,22 @@ class CategoricalFeature:
     categories: Sequence[str]
 
     def index(self) -> Column:
-        """The number of the row's category after filling; null for one that training never saw."""
-        value = F.coalesce(F.col(quoted(self.name)).cast("string"), F.lit(self.most_frequent))
-        position = F.array_position(array_literal(self.categories, "string"), value)
-        return (F.nullifzero(position) - 1).cast("int")
+        """The number of the row's category after filling, from 0; null for one that training never saw."""
+        return F.nullifzero(self._position()) - 1
+
+    def indicators(self, element_type: str = "int") -> Column:
+        """An array with 1 at the row's category and 0 elsewhere; all zeros for an unknown one.
+
+        It is a window on a constant array with a single 1 in its middle, which is cheap to cut.
+        """
+        width = len(self.categories)
+        template = array_literal([*[0] * width, 1, *[0] * width], element_type)
+        return F.slice(template, width + 2 - self._position(), width)
 
-    def indicators(self) -> Column:
-        """An array with 1 at the row's category and 0 elsewhere; all zeros for an unknown one."""
-        index, width, zero = self.index(), len(self.categories), F.lit(0)
-        one_hot = F.concat(F.array_repeat(zero, index), F.array(F.lit(1)), F.array_repeat(zero, width - 1 - index))
-        return F.coalesce(one_hot, F.array_repeat(zero, width))
+    def _position(self) -> Column:
+        """Counted from 1, with 0 for an unknown category."""
+        value = F.coalesce(F.col(quoted(self.name)).cast("string"), F.lit(self.most_frequent or ""))
+        return F.array_position(array_literal(self.categories, "string"), value).cast("int")
 
 
 def fit_numeric(rows: DataFrame, names: Sequence[str]) -> list[NumericFeature]:
@@ -142,9 +151,8 @@ class Preprocessing:
 
     def vector(self) -> Column:
         """The row's features as an array of doubles without gaps."""
-        numbers = F.array(*[feature.standardized() for feature in self.numeric])
-        parts = [numbers, *[feature.indicators() for feature in self.categorical]]
-        return F.concat(*[part.cast("array<double>") for part in parts])
+        numbers = F.array(*[feature.standardized() for feature in self.numeric]).cast("array<double>")
+        return F.concat(numbers, *[feature.indicators("double") for feature in self.categorical])
 
     @property
     def model_width(self) -> int:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from epitherm.functions.values import array_literal, numeric_names, quoted, small_table
-from epitherm.operators.order_statistics import as_doubles, column_moments, exact_quantiles
+from epitherm.functions.values import array_literal, as_doubles, numeric_names, quoted, small_table
+from epitherm.operators.order_statistics import column_moments, exact_quantiles
 from epitherm.operators.ranking import number_rows
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -86,7 +86,7 @@ def feature_roles(rows: DataFrame) -> DataFrame:
     numeric = set(numeric_names(rows.schema))
     roles = small_table(
         rows.sparkSession,
-        [(position, name, "numeric" if name in numeric else "categorical") for position, name in enumerate(rows.columns)],
+        [(index, name, "numeric" if name in numeric else "categorical") for index, name in enumerate(rows.columns)],
         "position int, column_name string, feature_role string",
     )
     return roles.join(F.broadcast(counts), "position", "left").selectExpr(

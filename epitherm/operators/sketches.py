@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitherm.functions.values import quoted
-from epitherm.operators.order_statistics import as_doubles
+from epitherm.functions.values import as_doubles, quoted
 from epitherm.operators.profile import row_per_column
 
 # A KLL sketch of this size misses a rank by less than 0.04 % of the values in 99 of 100 cases.

@@ -81,7 +81,9 @@ class StratifiedSplit:
     fold_starts: Sequence[Mapping[int, int]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, folds: int = 1) -> "StratifiedSplit":
+    def fit(
+        cls, rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, folds: int = 1
+    ) -> "StratifiedSplit":
         """Find the boundaries for labelled rows; fold sizes within a class differ by at most one."""
         draws = rows.select(LABEL, draw(seed).alias("draw"))
         spans = draws.groupBy(LABEL).agg(F.min("draw"), F.max("draw"), F.count("*")).collect()

@@ -75,9 +75,8 @@ def fit_numeric_preprocessing(spark: SparkSession, data_dir: str, output_dir: st
     learned = Preprocessing.fit(Inputs(spark, data_dir).read(REPORTS), REPORT_NUMBERS)
     saved = _saved_and_reloaded(learned, workspace, "numeric")
     workspace.report("numeric_preprocessing", {"dropped_features": saved.dropped})
-    return small_table(
-        spark, map(astuple, saved.numeric), "feature string, missing_count bigint, median double, mean double, scale double"
-    )
+    schema = "feature string, missing_count bigint, median double, mean double, scale double"
+    return small_table(spark, map(astuple, saved.numeric), schema)
 
 
 def impute_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:

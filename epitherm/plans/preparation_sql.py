@@ -13,7 +13,8 @@ def _with_learned(training: str, names: tuple[str, ...]) -> str:
                    median(CAST({name} AS DOUBLE)) AS median,
                    CASE WHEN min(v) = max(v) THEN min(v) ELSE avg(v) END AS mean,
                    CASE WHEN min(v) = max(v) THEN 1 ELSE stddev_pop(v) END AS scale
-            FROM (SELECT {name}, coalesce({name}, (SELECT median(CAST({name} AS DOUBLE)) FROM training)) AS v FROM training)
+            FROM (SELECT {name}, coalesce({name}, (SELECT median(CAST({name} AS DOUBLE)) FROM training)) AS v
+                  FROM training)
             HAVING count({name}) > 0"""
         for name in names
     )
@@ -35,7 +36,8 @@ def _standardized(name: str) -> str:
 _WITH_REPORT_NUMBERS = _with_learned(CLEAN_REPORTS, REPORT_NUMBERS)
 
 _FILLED_REGION = """coalesce(region, (
-    SELECT region FROM incidence_reports WHERE region IS NOT NULL GROUP BY region ORDER BY count(*) DESC, region LIMIT 1))"""
+    SELECT region FROM incidence_reports WHERE region IS NOT NULL
+    GROUP BY region ORDER BY count(*) DESC, region LIMIT 1))"""
 
 BALANCED_CLASS_WEIGHTS = f"""
 WITH totals AS (SELECT count(*) AS n, sum(outbreak) AS m, (3 * n + 9) // 10 AS t FROM ({LABELLED_REPORTS})),

@@ -3,7 +3,6 @@
 import logging
 from dataclasses import replace
 
-from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from epitherm.columns import MEASURES
@@ -28,9 +27,7 @@ def _measures(spark: SparkSession, data_dir: str) -> TrainingSet:
     return TrainingSet.learn(reports, MEASURES, class_sizes(reports))
 
 
-def _coefficients(
-    training: TrainingSet, learner: LogisticRegression | LinearSVC, workspace: Workspace, name: str
-) -> DataFrame:
+def _coefficients(training: TrainingSet, learner: linear.LinearLearner, workspace: Workspace, name: str) -> DataFrame:
     if len(training.sizes) < 2:
         raise UnusableDataError("Only one class occurs in the reports, so there is nothing to separate")
     with training.examples() as examples:

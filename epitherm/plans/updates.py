@@ -64,7 +64,8 @@ def upsert_incidence_corrections(spark: SparkSession, data_dir: str, output_dir:
     """
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, output_dir)
     corrections, originals = (
-        labelled(inputs.read(table)).withColumn("id_block", id_block()) for table in (schemas.CORRECTIONS, schemas.REPORTS)
+        labelled(inputs.read(table)).withColumn("id_block", id_block())
+        for table in (schemas.CORRECTIONS, schemas.REPORTS)
     )
     reports = KeyedTable(workspace, schemas.STORED_REPORTS, [RECORD_ID], CORRECTION_VERSION)
     reports.merge(corrections, originals)

@@ -7,7 +7,8 @@ from epitherm.sources.schemas import REPORTS
 WINNING_DELIVERIES = """
 SELECT valid_time, latitude, longitude, nullif(t2m, 'NaN') AS t2m, delivery_id FROM grid_deliveries
 WHERE valid_time IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
-QUALIFY row_number() OVER (PARTITION BY valid_time, latitude, longitude ORDER BY issued_at DESC, delivery_id DESC) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY valid_time, latitude, longitude ORDER BY issued_at DESC, delivery_id DESC) = 1"""
 
 UPDATED_GRID = f"""
 SELECT valid_time, latitude, longitude,

@@ -4,21 +4,31 @@ import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epitherm.errors import MissingInputError, require_columns
 from epitherm.functions.values import quoted, without_nan
 from epitherm.sources import storage
 from epitherm.sources.schemas import Table
 
-# Below this much input per core, a table may hold too few row groups to occupy every core.
-BYTES_PER_CORE = 128 * 1024 * 1024
+# With less input per core than the first size Spark plans too few tasks, and with more than the
+# second enough. In between, it depends on how many row groups the files have.
+SMALLEST_SPLIT = 4 * 1024 * 1024
+LARGEST_SPLIT = 128 * 1024 * 1024
 
 
-def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows read from a small ``path`` out to all cores; a large input is not shuffled."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if storage.size_in_bytes(spark, path) < cores * BYTES_PER_CORE else rows
+def occupies_all_cores(scan: DataFrame, path: str) -> bool:
+    """Whether reading ``path`` gives every core some rows."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    bytes_per_core = storage.size_in_bytes(scan.sparkSession, path) / cores
+    if SMALLEST_SPLIT <= bytes_per_core < LARGEST_SPLIT:
+        return scan.select(F.spark_partition_id()).distinct().count() >= cores
+    return bytes_per_core >= LARGEST_SPLIT
+
+
+def spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all cores, by ``keys`` if there are any, which saves a sort."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 class Inputs:
@@ -59,17 +69,18 @@ class Inputs:
         return rows.withColumns(casts) if casts else rows
 
     def spread(self, rows: DataFrame, table: Table) -> DataFrame:
-        """Prepare rows that come from ``table`` for work that costs far more than reading them."""
-        return spread_if_small(rows, self.path(table))
+        """Prepare rows from ``table`` for work that costs far more than reading; a large table is not shuffled."""
+        if occupies_all_cores(self.read(table), self.path(table)):
+            return rows
+        return spread_over_cores(rows, *[name for name in table.schema.names[:1] if name in rows.columns])
 
-    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: Table, files_per_batch: int) -> DataFrame:
         """The table's files as a stream under its declared schema; no file is too old to be read."""
         self.require(table)
-        reader = self.spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
         # A plain path must be a folder; a pattern may also match a single file.
-        return without_nan(reader.parquet(f"{self.data_dir}/{{{table.name}.parquet}}"), table.never_missing)
+        rows = reader.schema(table.schema).parquet(f"{self.data_dir}/{{{table.name}.parquet}}")
+        return without_nan(rows, table.never_missing)
 
     def stream_columns(self, table: Table) -> list[str]:
         """The declared columns that the files really have; all of them while no file has arrived."""
@@ -80,6 +91,6 @@ class Inputs:
 
     def fingerprint(self, *tables: Table) -> str:
         """A short digest of where the tables are, how large they are and when they last changed."""
-        paths = [self.path(table) for table in tables if self.has(table)]
-        state = [(path, storage.size_in_bytes(self.spark, path), storage.modified_at(self.spark, path)) for path in paths]
+        spark, paths = self.spark, [self.path(table) for table in tables if self.has(table)]
+        state = [(path, storage.size_in_bytes(spark, path), storage.modified_at(spark, path)) for path in paths]
         return hashlib.sha256(repr(state).encode()).hexdigest()[:16]

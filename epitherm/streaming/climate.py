@@ -18,7 +18,9 @@ from epitherm.streaming.pacing import UNTIL_CAUGHT_UP, Pacing
 __all__ = ["stream_gridded_yearly_means", "stream_domain_monthly_series"]
 
 LIVE_CELL_MEANS = Table(
-    "live_gridded_yearly", struct(year=INT, latitude=DOUBLE, longitude=DOUBLE, reading_count=BIGINT, t2m_c=DOUBLE), "year"
+    "live_gridded_yearly",
+    struct(year=INT, latitude=DOUBLE, longitude=DOUBLE, reading_count=BIGINT, t2m_c=DOUBLE),
+    "year",
 )
 LIVE_READINGS = replace(STORED_GRID, name="live_delivered_readings")
 LIVE_MONTHLY_SERIES = Table(
@@ -44,7 +46,8 @@ def stream_gridded_yearly_means(
             stored.merge(changed)
 
     means = cell_yearly_means(Inputs(spark, data_dir).stream(GRID, pacing.files_per_batch))
-    pacing.run(means.writeStream.outputMode("update").foreachBatch(store_changed_means), workspace, LIVE_CELL_MEANS.name)
+    writer = means.writeStream.outputMode("update").foreachBatch(store_changed_means)
+    pacing.run(writer, workspace, LIVE_CELL_MEANS.name)
     return stored.read()
 
 

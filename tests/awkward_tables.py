@@ -53,7 +53,7 @@ CASE_LINES = [
     "   ",
     "\t",
     ",",
-    ' dim_time,1',
+    " dim_time,1",
     '2015.0,047,.5,5., 1e2 ,"-3",+4,NA,2e1,"a, ""b"""',
     "2015,1,N/A,NaN,nan,NULL,null,,0e5,NA",
     "2015,1,1,1,1,1,1,1,1, NA",
@@ -127,7 +127,7 @@ def _tiles(rng: random.Random) -> list[tuple]:
         [[280.0], None],
         [[281.0, NAN, 1.0], [None, 282.0], [283.0, 284.0], [1.0, 1.0]],
     ]
-    months = [date(2008, 1, 1), date(2008, 2, 1), date(2009, 12, 1), date(2010, 1, 1), date(2012, 6, 1), date(2015, 2, 1)]
+    months = [date(*month, 1) for month in [(2008, 1), (2008, 2), (2009, 12), (2010, 1), (2012, 6), (2015, 2)]]
     tiles = [(tile_id, rng.choice(months), lats, lons, rng.choice(shapes)) for tile_id in range(24)]
     return [*tiles, (24, months[0], [], lons, [[1.0]]), (25, months[3], [7.0], [0.0], [[290.0]])]
 
@@ -157,7 +157,8 @@ def _with_repeats(rows: list, rng: random.Random) -> list:
 
 def _report_content(rng: random.Random) -> dict:
     """Humidity never has a value, density is constant, and altitude is constant wherever rainfall is known."""
-    rainfall, place = rng.choice([None, NAN, 0.0, -0.0, rng.uniform(0, 300), 1e12]), rng.choice([None, 4, 4, 4, 516, 0, 7, 8, 9, 10, 11, 12, 15, -1, 10**12])
+    rainfall = rng.choice([None, NAN, 0.0, -0.0, rng.uniform(0, 300), 1e12])
+    place = rng.choice([None, 4, 4, 4, 516, 0, 7, 8, 9, 10, 11, 12, 15, -1, 10**12])
     return {
         "dim_time": rng.choice([None, 1900, 2010, 2011, 2012, 2013, 2015, 2016]),
         "dim_geo_code_m49": place,

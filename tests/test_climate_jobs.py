@@ -98,7 +98,8 @@ def test_backfill_touches_only_archive_years_and_can_be_repeated(spark, awkward_
     gridded_yearly_means(spark, awkward_data, output)
     other_year = data_files(f"{output}/gridded_yearly/year=2011")
     for _ in range(2):
-        assert_matches_sql(backfill_archive_years(spark, awkward_data, output), awkward_data, grid_sql.BACKFILLED_CELL_MEANS)
+        means = backfill_archive_years(spark, awkward_data, output)
+        assert_matches_sql(means, awkward_data, grid_sql.BACKFILLED_CELL_MEANS)
     assert other_year and other_year == data_files(f"{output}/gridded_yearly/year=2011")
 
 

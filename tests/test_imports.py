@@ -34,12 +34,12 @@ def write_netcdf(path: Path, version: int, unlimited_time: bool, offset: float =
     def listing(tag: int, entries: list[bytes]) -> bytes:
         return count(tag if entries else 0, 4) + count(len(entries)) + b"".join(entries)
 
+    def attribute(key: str, value: str | np.ndarray) -> bytes:
+        array = np.frombuffer(value.encode(), "S1") if isinstance(value, str) else value
+        return name(key) + count(TYPE_CODES[array.dtype.str], 4) + count(array.size) + padded(array.tobytes())
+
     def attributes(entries: dict) -> bytes:
-        arrays = {key: np.frombuffer(v.encode(), "S1") if isinstance(v, str) else v for key, v in entries.items()}
-        return listing(
-            12,
-            [name(key) + count(TYPE_CODES[v.dtype.str], 4) + count(v.size) + padded(v.tobytes()) for key, v in arrays.items()],
-        )
+        return listing(12, [attribute(key, value) for key, value in entries.items()])
 
     hours = np.array([(month - date(1900, 1, 1)).days * 24 for month in MONTHS], ">i8" if version == 5 else ">i4")
     packing = {"scale_factor": np.array([0.5], ">f8"), "add_offset": np.array([offset], ">f8")}
@@ -107,7 +107,8 @@ def test_case_files_keep_their_order_and_further_columns(spark, tmp_path, data,
     (tmp_path / "cases" / "a.csv").write_text(header + '1899,004,NA,"A, b",N/A\n')
     (tmp_path / "cases" / "b.csv").write_text(header + "".join(f"{1900 + n},8,1.5,7,{n}\n" for n in range(100)))
     reports = import_case_files(spark, data, str(tmp_path / "cases"))
-    assert reports.columns == ["record_id", "dim_time", "dim_geo_code_m49", "rate_per_1000_nl", "GEO.NAME", "Upper Bound"]
+    assert reports.columns[:4] == ["record_id", "dim_time", "dim_geo_code_m49", "rate_per_1000_nl"]
+    assert reports.columns[4:] == ["GEO.NAME", "Upper Bound"]
     assert sorted(tuples(reports)) == [
         (1, 1899, 4, None, "A, b", None),
         *((n + 2, 1900 + n, 8, 1.5, "7", float(n)) for n in range(100)),

@@ -27,7 +27,8 @@ def test_nearest_cell_equals_a_full_search(spark, max_posts):
     def nearest(axis: list[float], x: float) -> float:
         return min(axis, key=lambda value: (abs(value - x), -value))
 
-    points = list(zip(range(500), rng.choices(candidates(latitudes), k=500), rng.choices(candidates(longitudes), k=500)))
+    lats, lons = (rng.choices(candidates(axis), k=500) for axis in (latitudes, longitudes))
+    points = list(zip(range(500), lats, lons))
     expected = [
         (n, lat, lon, True, nearest(latitudes, lat), nearest(longitudes, lon))
         if latitudes[0] <= lat <= latitudes[-1] and longitudes[0] <= lon <= longitudes[-1]

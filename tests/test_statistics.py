@@ -69,7 +69,8 @@ def test_grouped_medians_are_exact(spark, slots):
 def test_correlation_is_pairwise_and_survives_large_offsets(spark, settings):
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     base = RNG.normal(size=SIZE)
-    table = pd.DataFrame({"a": base, "offset": 1e9 + base + RNG.normal(size=SIZE), "gaps": np.where(base > 0, base**2, np.nan)})
+    table = pd.DataFrame({"a": base, "offset": 1e9 + base + RNG.normal(size=SIZE)})
+    table["gaps"] = np.where(base > 0, base**2, np.nan)
     table["constant beside gaps"] = np.where(base > 0, 0.1, base)
     found = correlation_matrix(from_pandas(spark, table).repartition(3), list(table)).collect()
     expected = (table - table.iloc[np.argmax(base)]).corr()
@@ -88,7 +89,8 @@ def test_ranks_and_auc_hold_across_many_slices(spark, settings):
 
     gaps = table.x[table.label == 1].to_numpy()[:, None] - table.x[table.label == 0].to_numpy()
     auc = float(np.mean((gaps > 0) + (gaps == 0) / 2))
-    assert_same_rows(class_separation(rows, ["x", "inverse"], "label"), [("x", SIZE, auc, False), ("inverse", SIZE, 0.0, True)])
+    separation = class_separation(rows, ["x", "inverse"], "label")
+    assert_same_rows(separation, [("x", SIZE, auc, False), ("inverse", SIZE, 0.0, True)])
 
     counts = sorted(table.x.value_counts().items(), key=lambda entry: (-entry[1], entry[0]))
     assert_same_rows(frequency_table(rows, "x"), [(x, n, n / SIZE, rank) for rank, (x, n) in enumerate(counts, 1)])

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql.types import StructType
 
 from epitherm.columns import CLIMATE_COLUMNS, LOCAL_MEAN, RATE
 from epitherm.errors import MissingColumnsError, UnusableDataError
@@ -52,7 +53,11 @@ def test_evaluation_agrees_with_the_training_run(spark, small_data, trained):
     sizes = report["test_rows"]
     assert result == {"test_rows": sum(sizes.values()), "test_outbreaks": sizes["1"], **report["metrics"]}
     assert result["accuracy"] >= 0.7 and result["f1"] >= 0.5
-    for job, part in [(evaluation.model_classification_report, "class_report"), (evaluation.model_confusion_matrix, "confusion_matrix")]:
+    parts = {
+        "class_report": evaluation.model_classification_report,
+        "confusion_matrix": evaluation.model_confusion_matrix,
+    }
+    for part, job in parts.items():
         assert_same_rows(job(spark, small_data, trained), [tuple(row.values()) for row in report[part]])
 
 
@@ -65,7 +70,8 @@ def test_importances_are_rolled_up_to_source_columns(spark, small_data, trained)
 
 
 def test_pooled_forest_is_a_stock_model_that_gives_the_same_probabilities(spark, small_data, output):
-    scores = training.train_without_rate(spark, small_data, output, settings=TrainingSettings(trees=32, max_depth=9, groves=3))
+    deep_groves = TrainingSettings(trees=32, max_depth=9, groves=3)
+    scores = training.train_without_rate(spark, small_data, output, settings=deep_groves)
     stock = RandomForestClassificationModel.load(f"{output}/models/without_rate/v000001/classifier")
     assert stock.getNumTrees == len(stock.trees) == 32
 
@@ -98,8 +104,8 @@ def test_the_label_source_as_a_feature_is_warned_about(spark, small_data, output
 
 
 def test_features_follow_the_schema_and_empty_ones_are_dropped(spark, awkward_data, data, output):
-    extra = schemas.struct(**{"is urban": schemas.BOOLEAN, "seen.on": schemas.DATE, "label": schemas.FLOAT, "features": schemas.STRING})
-    wider = replace(schemas.REPORTS, schema=type(extra)([*schemas.REPORTS.schema, *extra]))
+    extra = StructType.fromDDL("`is urban` boolean, `seen.on` date, label float, features string")
+    wider = replace(schemas.REPORTS, schema=StructType([*schemas.REPORTS.schema, *extra]))
     rows = [
         {**row, "is urban": n % 2 == 0, "seen.on": date(2020, 1, 1 + n % 3), "label": float(n)}
         for n, row in enumerate(read_rows(awkward_data, schemas.REPORTS))

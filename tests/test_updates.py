@@ -33,7 +33,7 @@ ISSUED = datetime(2024, 1, 1)
     ],
     ids=["grid", "reports"],
 )
-def test_a_feed_may_come_in_pieces_newest_first_and_again(spark, awkward_data, data, output, job, base, feed, statement):
+def test_a_feed_may_come_newest_first_and_again(spark, awkward_data, data, output, job, base, feed, statement):
     copy_tables(awkward_data, data, base)
     rows = sorted(read_rows(awkward_data, feed), key=lambda row: row["issued_at"], reverse=True)
     for piece in (rows[:80], [], rows[80:], rows):
@@ -101,7 +101,8 @@ def test_refresh_leaves_other_years_untouched(spark, data, output, latitude):
 @pytest.mark.usefixtures("built")
 def test_refresh_empties_a_year_whose_readings_are_all_taken_back(spark, data, output):
     cells = [row for row in read_rows(data, schemas.GRID) if row["valid_time"].year == 2015]
-    write_table(data, schemas.DELIVERIES, [{**row, "delivery_id": n, "issued_at": ISSUED, "t2m": None} for n, row in enumerate(cells)])
+    blanks = [{**row, "delivery_id": n, "issued_at": ISSUED, "t2m": None} for n, row in enumerate(cells)]
+    write_table(data, schemas.DELIVERIES, blanks)
     refresh_climate_features(spark, data, output)
     assert_tables_as_after_a_full_build(spark, data, output)
 
