@@ -9,6 +9,8 @@ import types
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
+
 from epitherm.errors import JobError
 from epitherm.plans import (
     alerts,
@@ -28,6 +30,7 @@ from epitherm.plans import (
     updates,
 )
 from epitherm.session import build_session
+from epitherm.sources.csv_files import read_exported_csv, write_csv
 from epitherm.streaming import climate as climate_streams
 from epitherm.streaming import reports as report_streams
 from epitherm.streaming import requests as request_streams
@@ -87,6 +90,15 @@ def _argument(parameter: inspect.Parameter, options: dict) -> object:
     return options[parameter.name]
 
 
+def _saved(result: DataFrame, path: str) -> DataFrame:
+    """Write the result to a new folder and read it from there, so that it is computed only once."""
+    if path.endswith("csv"):
+        write_csv(result, path)
+        return read_exported_csv(result.sparkSession, path, result.schema)
+    result.write.parquet(path, mode="errorifexists")
+    return result.sparkSession.read.parquet(path)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command per job, documented by the job's docstring."""
     parser = argparse.ArgumentParser(prog="epitherm", description="Climate features, outbreak models and scores.")
@@ -96,7 +108,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in _parameters(job):
             _add_option(command, parameter.name, parameter.annotation, parameter.default)
-        command.add_argument("--save-as", help="write the whole result as Parquet to this new folder")
+        command.add_argument("--save-as", help="new folder for the whole result; CSV if it ends in csv, else Parquet")
         command.add_argument("--show", type=int, default=25, help="result rows to print (default: 25)")
     return parser
 
@@ -113,8 +125,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(f"{options['job']} stopped: {problem}", file=sys.stderr)
         return 1
     if options["save_as"]:
-        result.write.parquet(options["save_as"], mode="errorifexists")
-        result = spark.read.parquet(options["save_as"])
+        result = _saved(result, options["save_as"])
     if options["show"]:
         result.show(options["show"])
     return 0

@@ -21,11 +21,11 @@ from pyspark.ml.classification import (
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from epitherm import storage
 from epitherm.columns import RECORD_ID
 from epitherm.operators.forest_votes import mean_vote, read_nodes
 from epitherm.operators.training_set import SMALL_FIT_TASKS, WEIGHT, TrainingSet, in_fixed_layout, task_count
 from epitherm.session import cached, run_together
-from epitherm.sources import storage
 
 TREES = 300
 MAX_DEPTH = 5
@@ -96,7 +96,6 @@ def fit_forests(
     groves = min(groves or grove_count(training.size, trees), trees)
     tasks = task_count(training.size // groves, math.ceil(SMALL_FIT_TASKS / groves))
     shard = F.pmod(F.xxhash64(F.lit("grove"), F.lit(seed), RECORD_ID), F.lit(groves))
-    example_columns = training.example_columns()
 
     def learner(grove: int, depth: int) -> _GroveLearner:
         return _GroveLearner(
@@ -112,7 +111,7 @@ def fit_forests(
 
         def fit_grove(grove: int) -> list[Forest]:
             own_rows = in_fixed_layout(rows.where(F.col("_grove") == grove), tasks)
-            with cached(own_rows.select(example_columns)) as examples:
+            with cached(training.as_examples(own_rows)) as examples:
                 return [learner(grove, depth).fit(examples) for depth in depths]
 
         by_grove = run_together(spark, *[partial(fit_grove, grove) for grove in range(groves)])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from epitherm.operators.joins import lookup_join
 from epitherm.operators.order_statistics import SLOTS
-from epitherm.sources.storage import checkpoint
+from epitherm.storage import checkpoint
 
 # The first histogram needs no bounds: each doubling of the magnitude is cut into equal steps.
 _LOG_SLOT = "signum(value) * rint(log2(1 + abs(value)) * 4)"

@@ -11,20 +11,20 @@ ROWS_PER_SALT = 200_000
 MAX_HOT_KEYS = 100_000
 
 
+def can_broadcast(row_count: int) -> bool:
+    """Whether a counted table of keys and a few numbers may be sent to every executor."""
+    return row_count <= MAX_BROADCAST_ROWS
+
+
 def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    lookup_rows: int,
-    how: str = "left",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int, how: str = "left"
 ) -> DataFrame:
     """Add the lookup's columns to ``facts``; a null key matches a null key.
 
     ``lookup_rows`` is the counted size of the lookup. A small one is broadcast, which leaves the
     facts where they are; a larger one goes through ``salted_join``.
     """
-    if lookup_rows <= max_broadcast_rows:
+    if can_broadcast(lookup_rows):
         return null_safe_join(facts, F.broadcast(lookup), keys, how)
     return salted_join(facts, lookup, keys, how)
 

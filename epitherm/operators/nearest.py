@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from epitherm.columns import CELL
 from epitherm.functions.values import array_literal
 from epitherm.operators.joins import salted_join
-from epitherm.sources.storage import checkpoint
+from epitherm.storage import checkpoint
 
 # How many axis values a query plan may carry. A global grid of 0.02 degrees has 27,000.
 MAX_POSTS = 30_000
@@ -104,7 +104,8 @@ class GridAxes:
 
 def axis_values(cells: DataFrame) -> DataFrame:
     """The distinct coordinates in one pass: ``axis`` is 0 for latitudes and 1 for longitudes."""
-    return cells.select(F.posexplode(F.array(*CELL)).alias("axis", "value")).distinct()
+    values = cells.select(F.posexplode(F.array(*CELL)).alias("axis", "value"))
+    return values.where("value IS NOT NULL AND NOT isnan(value)").distinct()
 
 
 def _long_axis(values: DataFrame, post_count: int) -> Axis:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from epitherm.columns import CELL, LOCAL_MEAN, REPORT_PLACE
 from epitherm.functions.measures import celsius
 from epitherm.operators.grid import cell_yearly_statistics, grid_year
-from epitherm.operators.joins import MAX_BROADCAST_ROWS, salted_join
+from epitherm.operators.joins import can_broadcast, salted_join
 from epitherm.operators.nearest import GridAxes
 
 MAX_PLACE_CODE = 999
@@ -75,7 +75,7 @@ def district_yearly_statistics(grid: DataFrame, districts: DataFrame, district_c
     enough to broadcast and must leave cells unused, those cells are dropped before the shuffle.
     """
     cells = axes.cells_of(districts, "district_id", "m49")
-    if district_count <= MAX_BROADCAST_ROWS and district_count < axes.min_cell_count:
+    if can_broadcast(district_count) and district_count < axes.min_cell_count:
         grid = grid.join(F.broadcast(cells.select(*CELL)), list(CELL), "left_semi")
     joined = salted_join(cells, cell_yearly_statistics(grid), CELL, "inner", DISTRICTS_PER_SALT)
     return joined.select("district_id", "year", "m49", "reading_count", "mean_c", "std_c", "min_c", "max_c")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitherm.functions.values import array_literal, quoted
-from epitherm.sources.storage import checkpoint
+from epitherm.storage import checkpoint
 
 # monotonically_increasing_id keeps the partition above these bits and the row's position below.
 _POSITION_BITS = 33

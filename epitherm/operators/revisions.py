@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitherm.columns import CELL, RECORD_ID
+from epitherm.operators.joins import can_broadcast
 
 READING_KEY = ("valid_time", *CELL)
 DELIVERY_VERSION = ("issued_at", "delivery_id")
@@ -26,19 +28,37 @@ def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Data
     return winners.select(*keys, "winner.*")
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+def apply_changes(
+    stored: DataFrame, changes: DataFrame, change_count: int, keys: Sequence[str], version: Sequence[str]
+) -> DataFrame:
     """The stored rows after ``changes``; per key the greatest version wins.
 
     Original rows, the bulk of a table, have no version and lose to any change, so an anti join
-    settles them. Only rows that were changed before compete with the new changes. Spark
-    broadcasts the changed keys while their measured size allows it, and shuffles beyond that.
+    settles them. Only rows that were changed before compete with the new changes. Few changes are
+    broadcast. Many need a shuffle, which is even because both sides hold each key once.
     """
     marker = F.col(version[-1])
-    untouched = stored.where(marker.isNull()).join(changes.select(*keys).distinct(), list(keys), "left_anti")
+    changed_keys = changes.select(*keys).distinct().hint("broadcast" if can_broadcast(change_count) else "merge")
+    untouched = stored.where(marker.isNull()).join(changed_keys, list(keys), "left_anti")
     contested = stored.where(marker.isNotNull()).unionByName(changes)
     return untouched.unionByName(latest(contested, keys, version))
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each key's row once, from a stream in which rows with the same key are copies.
+
+    Unlike its batch form, a stream's ``dropDuplicates`` shuffles every row, so a key that is
+    repeated endlessly would flood one task. Copies that lie close together are dropped first.
+    """
+
+    def thin_out(batches):
+        for batch in batches:
+            _, first_positions = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(first_positions)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def is_usable_delivery() -> Column:
     """Whether a delivery says which time and cell it is about."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in READING_KEY))

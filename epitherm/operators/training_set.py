@@ -4,7 +4,9 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ WEIGHT = "weight"
 ROWS_PER_TASK = 250_000
 MIN_ROWS_PER_TASK = 10_000
 SMALL_FIT_TASKS = 8
+SMALL_TABLE_ROWS = 10_000_000
 
 # Telling Spark ML the classes saves it a scan and keeps a model binary if one class is absent.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -60,19 +63,31 @@ class TrainingSet:
         """The feature columns with their types, in order."""
         return self.rows.drop(RECORD_ID, LABEL).schema
 
-    def example_columns(self) -> list[Column]:
-        """``features``, ``label`` and ``weight`` of a row."""
+    @cached_property
+    def _example_columns(self) -> list[Column]:
         width = {"ml_attr": {"num_attrs": self.preprocessing.model_width}}
         return [
-            array_to_vector(self.preprocessing.model_input()).alias("features", metadata=width),
+            array_to_vector(self.preprocessing.model_input()).alias("dense", metadata=width),
             F.col(LABEL).cast("double").alias("label", metadata=_BINARY_LABEL),
             by_class(balanced_weights(self.sizes)).alias(WEIGHT),
         ]
 
+    def as_examples(self, rows: DataFrame) -> DataFrame:
+        """``features``, ``label`` and ``weight`` of some of the rows; vectors of mostly zeros are kept sparse."""
+        dense = rows.select(self._example_columns)
+        if not self.preprocessing.categorical:
+            return dense.withColumnRenamed("dense", "features")
+        return VectorAssembler(inputCols=["dense"], outputCol="features").transform(dense).drop("dense")
+
     @contextmanager
     def examples(self) -> Iterator[DataFrame]:
-        """All rows as examples, cached for the length of the block."""
-        with cached(in_fixed_layout(self.rows, task_count(self.size)).select(self.example_columns())) as examples:
+        """All rows as examples, cached for the length of the block.
+
+        A small table, which may be read by a single task, is dealt out first. A large one stays
+        where it is.
+        """
+        rows = in_fixed_layout(self.rows, task_count(self.size)) if self.size <= SMALL_TABLE_ROWS else self.rows
+        with cached(self.as_examples(rows)) as examples:
             yield examples
 
 

@@ -5,6 +5,7 @@ from dataclasses import astuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitherm import storage
 from epitherm.columns import LABEL, MEASURES, RATE, RECORD_ID, REGION, REPORT_NUMBERS, REQUEST_ID, SPLIT
 from epitherm.errors import require_columns
 from epitherm.functions.values import quoted, small_table
@@ -13,7 +14,6 @@ from epitherm.operators.preprocessing import MAX_CATEGORIES, Preprocessing, fit_
 from epitherm.operators.sketches import fill_with_approximate_medians
 from epitherm.plans.training_table import case_reports, labelled, with_written_features
 from epitherm.session import run_together
-from epitherm.sources import storage
 from epitherm.sources.inputs import Inputs
 from epitherm.sources.schemas import REPORTS, REQUESTS
 from epitherm.sources.workspace import Workspace

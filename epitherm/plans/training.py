@@ -7,6 +7,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitherm import storage
 from epitherm.columns import (
     CLIMATE_COLUMNS,
     LABEL,
@@ -32,7 +33,6 @@ from epitherm.plans.exploration import table_findings
 from epitherm.plans.training_table import case_reports, labelled, with_written_features
 from epitherm.plans.updates import upsert_grid_deliveries, upsert_incidence_corrections
 from epitherm.session import run_together
-from epitherm.sources import storage
 from epitherm.sources.bundle import Bundle, current_version, load_bundle, save_and_reload, save_bundle
 from epitherm.sources.inputs import Inputs
 from epitherm.sources.schemas import CENTROIDS, GRID, ISO_CODES, REPORTS

@@ -1,7 +1,6 @@
 """The training table: incidence reports with their climate features and the outbreak label."""
 
 import logging
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +10,7 @@ from epitherm.operators.features import merge_features
 from epitherm.plans.climate import climate_of
 from epitherm.sources.csv_files import read_exported_csv, write_csv
 from epitherm.sources.inputs import Inputs
-from epitherm.sources.schemas import CLIMATE_FEATURES, GRID, REPORTS
+from epitherm.sources.schemas import CLIMATE_FEATURES, GRID, REPORTS, Table
 from epitherm.sources.workspace import Workspace
 
 __all__ = ["prepare_training_table", "first_reports_preview", "export_training_csv"]
@@ -35,7 +34,8 @@ def with_written_features(reports: DataFrame, inputs: Inputs, workspace: Workspa
     A standalone run first writes the feature table for these reports, if it has a grid.
     """
     if workspace.standalone and not workspace.has(CLIMATE_FEATURES) and inputs.has(GRID):
-        workspace.write(replace(CLIMATE_FEATURES, partition_by=None), climate_of(inputs).feature_table(reports))
+        unpartitioned = Table(CLIMATE_FEATURES.name, CLIMATE_FEATURES.schema)
+        workspace.write(unpartitioned, climate_of(inputs).feature_table(reports))
     if not workspace.has(CLIMATE_FEATURES):
         log.warning(
             "No climate features at %s, so the reports go on without climate columns; run build_climate_features",
@@ -72,5 +72,5 @@ def export_training_csv(spark: SparkSession, data_dir: str, output_dir: str | No
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, output_dir)
     rows = with_written_features(case_reports(inputs), inputs, workspace)
     folder = workspace.path("training_csv")
-    write_csv(inputs.spread(rows, REPORTS), folder)
+    write_csv(inputs.spread(rows, REPORTS), folder, mode="overwrite")
     return read_exported_csv(spark, folder, rows.schema)

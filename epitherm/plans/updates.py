@@ -76,11 +76,15 @@ def refresh_climate_features(spark: SparkSession, data_dir: str, output_dir: str
     """Take in the grid deliveries and update the written climate tables in the years they affect.
 
     The tables end up as a full build on the updated grid would leave them. ``year_delivered``
-    says whether the feed has readings for the row's year.
+    says whether the feed has readings for the row's year. The feed decides which years are
+    refreshed, so it must hold every delivery since the last refresh.
     """
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, output_dir)
     deliveries, grid = usable_deliveries(inputs.read(schemas.DELIVERIES)), _stored_grid(workspace)
-    steps = [lambda: grid.partitions_of(deliveries), lambda: upsert_grid_deliveries(spark, data_dir, workspace.root)]
+    steps = [
+        lambda: sorted(grid.partition_sizes(deliveries)),
+        lambda: upsert_grid_deliveries(spark, data_dir, workspace.root),
+    ]
     if workspace.standalone:
         steps.append(lambda: build_climate_features(spark, data_dir, workspace.root))
     years, *_ = run_together(spark, *steps)

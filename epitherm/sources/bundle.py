@@ -14,12 +14,12 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from epitherm import storage
 from epitherm.errors import JobError, MissingInputError
 from epitherm.operators.forest import Forest
 from epitherm.operators.preprocessing import Preprocessing
 from epitherm.operators.scoring import OutbreakModel
 from epitherm.operators.split import StratifiedSplit
-from epitherm.sources import storage
 
 MANIFEST = "manifest.json"
 CLASSIFIER = "classifier"

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitherm import storage
 from epitherm.errors import MissingInputError, require_columns
 from epitherm.functions.values import quoted, without_nan
-from epitherm.sources import storage
 from epitherm.sources.schemas import Table
 
 # With less input per core than the first size Spark plans too few tasks, and with more than the

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitherm import storage
+from epitherm.operators.joins import can_broadcast
 from epitherm.operators.revisions import apply_changes, latest
-from epitherm.sources import storage
 from epitherm.sources.schemas import Table
 from epitherm.sources.workspace import Workspace
 
@@ -31,9 +32,9 @@ class KeyedTable:
         """The stored rows."""
         return self.workspace.read_or_empty(self.table)
 
-    def partitions_of(self, changes: DataFrame) -> list[int]:
-        """The partitions that ``changes`` fall in."""
-        return sorted(row[0] for row in changes.select(self.table.partition_by).distinct().collect())
+    def partition_sizes(self, changes: DataFrame) -> dict[int, int]:
+        """The partitions that ``changes`` fall in, with the number of changes in each."""
+        return dict(changes.groupBy(self.table.partition_by).count().collect())
 
     def merge(self, changes: DataFrame, initial: DataFrame | None = None) -> None:
         """Take in ``changes``, rewriting only the partitions that they fall in.
@@ -41,41 +42,52 @@ class KeyedTable:
         If the table is not stored yet, it is created in one write from the ``initial`` rows and
         the changes. Merging the same changes again, or in another order, gives the same table.
         """
-        if not self.workspace.has(self.table):
-            self.workspace.write(self.table, self._merged(initial, changes))
+        if self.workspace.has(self.table):
+            self._finish_stopped_update()
+            self._update(changes)
+        elif initial is None:
+            self.workspace.write(self.table, latest(changes, self.keys, self.version))
+        else:
+            self.workspace.write(self.table, self._first_rows(initial, changes))
+
+    def _first_rows(self, initial: DataFrame, changes: DataFrame) -> DataFrame:
+        absent = [field for field in self.table.schema if field.name not in initial.columns]
+        rows = initial.select("*", *[F.lit(None).cast(field.dataType).alias(field.name) for field in absent])
+        sizes = self.partition_sizes(changes)
+        if can_broadcast(sum(sizes.values())):
+            return self._changed(rows, changes, sizes)
+
+        # The join needs a shuffle, which partitions without changes are spared.
+        touched = F.col(self.table.partition_by).isin(list(sizes))
+        return self._changed(rows.where(touched), changes, sizes).unionByName(rows.where(~touched))
+
+    def _update(self, changes: DataFrame) -> None:
+        """Swapping partitions is not atomic, so their new content is first stored in full beside the table."""
+        sizes = self.partition_sizes(changes)
+        if not sizes:
             return
-        self._finish_stopped_update()
-        touched = self.partitions_of(changes)
-        if not touched:
-            return
-        stored = self.read().where(F.col(self.table.partition_by).isin(touched))
-
-        # Swapping partitions is not atomic, so their new content is first stored in full beside
-        # the table. If the swap is cut short, the next merge repeats it from that copy.
+        stored = self.read().where(F.col(self.table.partition_by).isin(list(sizes)))
         staged = storage.StagingFolder(self.workspace.spark, self._staging_area)
-        self._merged(stored, changes).write.parquet(staged.path, partitionBy=self.table.partition_by)
+        self._changed(stored, changes, sizes).write.parquet(staged.path, partitionBy=self.table.partition_by)
         self._publish(staged.path)
         staged.discard()
 
-    @property
-    def _staging_area(self) -> str:
-        return self.workspace.path(f"staging/{self.table.name}")
+    def _finish_stopped_update(self) -> None:
+        """Repeat a swap that was cut short, from the copy it left."""
+        spark = self.workspace.spark
+        for name in storage.list_names(spark, self._staging_area):
+            staged = f"{self._staging_area}/{name}"
+            if storage.is_complete(spark, staged) and not storage.exists(spark, f"{staged}/{PUBLISHED_MARKER}"):
+                self._publish(staged)
 
-    def _merged(self, stored: DataFrame | None, changes: DataFrame) -> DataFrame:
-        if stored is None:
-            return latest(changes, self.keys, self.version)
-        absent = [field for field in self.table.schema if field.name not in stored.columns]
-        padded = stored.select("*", *[F.lit(None).cast(field.dataType).alias(field.name) for field in absent])
-        return apply_changes(padded, changes, self.keys, self.version)
+    def _changed(self, stored: DataFrame, changes: DataFrame, sizes: dict[int, int]) -> DataFrame:
+        return apply_changes(stored, changes, sum(sizes.values()), self.keys, self.version)
 
     def _publish(self, staged: str) -> None:
         spark = self.workspace.spark
         self.workspace.replace_partitions(self.table, spark.read.schema(self.table.schema).parquet(staged))
         storage.write_text(spark, f"{staged}/{PUBLISHED_MARKER}")
 
-    def _finish_stopped_update(self) -> None:
-        spark = self.workspace.spark
-        for name in storage.list_names(spark, self._staging_area):
-            staged = f"{self._staging_area}/{name}"
-            if storage.is_complete(spark, staged) and not storage.exists(spark, f"{staged}/{PUBLISHED_MARKER}"):
-                self._publish(staged)
+    @property
+    def _staging_area(self) -> str:
+        return self.workspace.path(f"staging/{self.table.name}")

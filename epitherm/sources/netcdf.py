@@ -5,9 +5,10 @@ from functools import partial
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from epitherm import storage
 from epitherm.errors import MissingInputError
 from epitherm.session import parallel_tasks
-from epitherm.sources import netcdf_slabs, storage
+from epitherm.sources import netcdf_slabs
 
 cloudpickle.register_pickle_by_value(netcdf_slabs)
 

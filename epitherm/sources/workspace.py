@@ -8,9 +8,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitherm import storage
 from epitherm.functions.values import quoted, small_table
 from epitherm.session import parallel_tasks
-from epitherm.sources import storage
 from epitherm.sources.schemas import Table
 
 log = logging.getLogger(__name__)

@@ -64,7 +64,7 @@ def stream_domain_monthly_series(
 
     def update_series(deliveries: DataFrame, _batch_id: int) -> None:
         readings.merge(deliveries)
-        touched = readings.read().where(F.col("year").isin(readings.partitions_of(deliveries)))
+        touched = readings.read().where(F.col("year").isin(list(readings.partition_sizes(deliveries))))
         series = monthly_series(touched, F.count("*").alias("cell_count"), F.count("t2m").alias("reading_count"))
         workspace.replace_partitions(LIVE_MONTHLY_SERIES, series.select("*", grid_year()))
 

@@ -14,8 +14,8 @@ from epitherm.session import cached, run_together
 from epitherm.sources.inputs import Inputs
 from epitherm.sources.keyed_table import KeyedTable
 from epitherm.sources.schemas import BIGINT, CORRECTIONS, INT, REPORTS, TIMESTAMP, Table, struct
-from epitherm.sources.storage import checkpoint
 from epitherm.sources.workspace import Workspace
+from epitherm.storage import checkpoint
 from epitherm.streaming.pacing import UNTIL_CAUGHT_UP, Pacing
 
 __all__ = ["stream_label_reports", "stream_corrected_outbreak_counts"]

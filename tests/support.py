@@ -41,7 +41,10 @@ def write_table(data_dir, table: schemas.Table, rows: Iterable[Mapping | Sequenc
     folder = Path(data_dir) / f"{table.name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     records = [row if isinstance(row, Mapping) else dict(zip(table.schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(table.schema)), folder / f"part-{part:03d}.parquet")
+
+    # A running stream must never see half a file, and Spark ignores names that start with an underscore.
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(table.schema)), folder / "_arriving")
+    (folder / "_arriving").replace(folder / f"part-{part:03d}.parquet")
 
 
 def read_rows(data_dir, table: schemas.Table) -> list[dict]:

@@ -14,7 +14,7 @@ from epitherm.plans.climate import build_climate_features
 from epitherm.plans.exploration import explore_training_table
 from epitherm.plans.grid import backfill_archive_years, domain_monthly_series, gridded_yearly_means
 from epitherm.plans.ingest import ingest_incidence_csv
-from epitherm.plans.places import build_place_reference
+from epitherm.plans.places import build_place_reference, district_yearly_features
 from epitherm.plans.preparation import assemble_feature_vectors, fit_numeric_preprocessing, one_hot_region
 from epitherm.plans.training_table import prepare_training_table
 from epitherm.sources import schemas
@@ -94,6 +94,14 @@ def test_reports_without_a_rate_are_refused(spark, data, output):
         prepare_training_table(spark, data, output)
 
 
+def test_few_districts_leave_unused_cells_out_of_the_shuffle(spark, awkward_data, data):
+    copy_tables(awkward_data, data, schemas.GRID)
+    write_table(data, schemas.DISTRICTS, [(1, 4, 0.5, 0.25, "a"), (2, 4, 0.6, 0.3, "b"), (3, None, -2.0, -10.0, "c")])
+    features = district_yearly_features(spark, data)
+    assert "LeftSemi" in physical_plan(features)
+    assert_matches_sql(features, data, places_sql.DISTRICT_YEARLY_FEATURES)
+
+
 def test_backfill_touches_only_archive_years_and_can_be_repeated(spark, awkward_data, output):
     gridded_yearly_means(spark, awkward_data, output)
     other_year = data_files(f"{output}/gridded_yearly/year=2011")

@@ -140,6 +140,6 @@ def test_command_line_passes_options_and_reports_problems(spark, awkward_data, o
     report = read_json(output, "reports/training_without_rate.json")
     assert report["settings"]["trees"] == 5 and "region" not in report["features"]
 
-    assert cli.main(["score_new_rows", *folders, "--demo", "--save-as", str(tmp_path / "demo")]) == 0
+    assert cli.main(["score_new_rows", *folders, "--demo", "--save-as", str(tmp_path / "demo.csv")]) == 0
     assert "p_outbreak" in capsys.readouterr().out
-    assert spark.read.parquet(str(tmp_path / "demo")).count() == 5
+    assert spark.read.csv(str(tmp_path / "demo.csv"), header=True, multiLine=True, escape='"').count() == 5

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epitherm.functions.values import small_table
+from epitherm.operators import joins
 from epitherm.operators.joins import lookup_join, salted_join
 from epitherm.operators.nearest import MAX_POSTS, GridAxes
 from tests.support import assert_same_rows, physical_plan
@@ -72,5 +73,5 @@ def test_salting_spreads_a_hot_key_over_tasks(facts, lookup, settings):
 
 def test_only_a_small_lookup_is_broadcast(facts, lookup, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
-    assert "SortMergeJoin" not in physical_plan(lookup_join(facts, lookup, ["key"], 41))
-    assert "SortMergeJoin" in physical_plan(lookup_join(facts, lookup, ["key"], 41, max_broadcast_rows=40))
+    assert "SortMergeJoin" not in physical_plan(lookup_join(facts, lookup, ["key"], joins.MAX_BROADCAST_ROWS))
+    assert "SortMergeJoin" in physical_plan(lookup_join(facts, lookup, ["key"], joins.MAX_BROADCAST_ROWS + 1))
