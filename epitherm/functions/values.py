@@ -4,7 +4,7 @@ import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructType
@@ -44,6 +44,12 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def running_total(name: str, within: Sequence[str], order: str) -> Column:
+    """The sum of a column up to and including each row; the groups must be of bounded size."""
+    rows_so_far = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(name).over(rows_so_far)
+
+
 def number_sql(number: float | int) -> str:
     """A number as SQL text that gives back exactly this double or bigint."""
     return f"CAST('{number!r}' AS {'BIGINT' if isinstance(number, int) else 'DOUBLE'})"

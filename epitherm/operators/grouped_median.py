@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from epitherm.functions.values import running_total
 from epitherm.operators.joins import lookup_join
 from epitherm.operators.order_statistics import SLOTS
 from epitherm.storage import checkpoint
@@ -56,7 +57,7 @@ def _middle_bracket(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     If they lie in two slots, they are the top of the first and the bottom of the second. A
     bracket is ``settled`` when its ends are the middle values themselves.
     """
-    through = F.sum("size").over(Window.partitionBy(*keys).orderBy("slot"))
+    through = running_total("size", keys, "slot")
     middle_slots = histogram.withColumn("below", F.col("below") + through - F.col("size")).where(
         "below <= total DIV 2 AND below + size > (total - 1) DIV 2"
     )

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitherm.functions.values import array_literal, quoted
+from epitherm.functions.values import array_literal, quoted, running_total
 from epitherm.storage import checkpoint
 
 # monotonically_increasing_id keeps the partition above these bits and the row's position below.
@@ -43,7 +43,7 @@ def class_separation(rows: DataFrame, features: Sequence[str], label: str) -> Da
         .agg(F.expr("sum(label) AS positives"), F.expr("sum(1 - label) AS negatives"))
     )
     sliced = tally.repartitionByRange("feature", "value").withColumn("slice", F.spark_partition_id())
-    negatives_through = F.sum("negatives").over(Window.partitionBy("feature", "slice").orderBy("value"))
+    negatives_through = running_total("negatives", ["feature", "slice"], "value")
     slices = (
         sliced.withColumn("wins", F.col("positives") * (negatives_through - F.col("negatives") / 2))
         .groupBy("feature", "slice")
@@ -55,7 +55,7 @@ def class_separation(rows: DataFrame, features: Sequence[str], label: str) -> Da
             F.expr("max(IF(negatives > 0, value, NULL)) AS negative_high"),
         )
     )
-    negatives_before = F.sum("negatives").over(Window.partitionBy("feature").orderBy("slice")) - F.col("negatives")
+    negatives_before = running_total("negatives", ["feature"], "slice") - F.col("negatives")
     totals = (
         slices.withColumn("wins", F.col("wins") + F.col("positives").cast("double") * negatives_before)
         .groupBy(F.col("feature").alias("position"))

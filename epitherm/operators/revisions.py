@@ -13,8 +13,8 @@ READING_KEY = ("valid_time", *CELL)
 DELIVERY_VERSION = ("issued_at", "delivery_id")
 CORRECTION_VERSION = ("issued_at", "correction_id")
 
-ID_BLOCK_BITS = 22
-ID_BLOCKS = 1024
+ID_BLOCK_BITS = 24
+ID_BLOCKS = 256
 
 
 def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:

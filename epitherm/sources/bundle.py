@@ -64,8 +64,10 @@ def current_version(spark: SparkSession, folder: str) -> str | None:
 
 def save_bundle(spark: SparkSession, folder: str, bundle: Bundle) -> str:
     """Save the bundle as the folder's next version and return that version's path."""
-    path = _version_path(folder, max(_version_numbers(spark, folder), default=0) + 1)
-    model = bundle.model
+    number = max(_version_numbers(spark, folder), default=0) + 1
+    while not storage.claim(spark, _version_path(folder, number)):
+        number += 1
+    path, model = _version_path(folder, number), bundle.model
     model.classifier.write().session(spark).save(f"{path}/{CLASSIFIER}")
     manifest = {
         "classifier_type": type(model.classifier).__name__,

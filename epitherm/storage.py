@@ -11,6 +11,7 @@ from epitherm.errors import JobError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_SUCCESS"
+CLAIM_MARKER = "_CLAIMED"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -59,6 +60,12 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def claim(spark: SparkSession, folder: str) -> bool:
+    """Reserve a folder for this writer; false if another has done so before."""
+    file_system, location = _locate(spark, f"{folder}/{CLAIM_MARKER}")
+    return file_system.createNewFile(location)
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small JSON document."""
     write_text(spark, path, json.dumps(content, indent=2) + "\n")

@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from epitherm import cli
-from epitherm.errors import MissingColumnsError
+from epitherm.errors import UnusableDataError
 from epitherm.plans.imports import import_case_files, import_grid_files, import_place_lists
 from epitherm.sources.netcdf import read_grid_files
 from tests.support import assert_same_rows, read_json, tuples
 
+KEY_HEADER = "dim_time,dim_geo_code_m49,rate_per_1000_nl"
 TYPE_CODES = {"|S1": 2, ">i2": 3, ">i4": 4, ">f4": 5, ">f8": 6, ">i8": 10}
 MONTHS = [date(1999, 12, 1), date(2000, 1, 1)]
 LATITUDES, LONGITUDES = [1.5, 0.0, -1.5], [10.0, 10.25, 10.5]
@@ -115,13 +116,27 @@ def test_case_files_keep_their_order_and_further_columns(spark, tmp_path, data,
     ]
 
 
-def test_a_case_file_with_a_bad_value_or_without_keys_is_refused(spark, tmp_path, data):
-    (tmp_path / "keyless.csv").write_text("RATE_PER_1000_NL\n1\n")
-    with pytest.raises(MissingColumnsError, match="dim_time, dim_geo_code_m49"):
-        import_case_files(spark, data, str(tmp_path / "keyless.csv"))
-    (tmp_path / "bad.csv").write_text("dim_time,dim_geo_code_m49,rate_per_1000_nl\n2020.5,4,1\n")
-    with pytest.raises(Exception, match="dim_time must be int but holds: 2020.5"):
-        import_case_files(spark, data, str(tmp_path / "bad.csv"))
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        # These files are damaged on purpose.
+        ("", "no readable header"),
+        ("RATE_PER_1000_NL\n1\n", "absent from .*: dim_time, dim_geo_code_m49"),
+        (f"{KEY_HEADER}\n2020.5,4,1\n", "dim_time must be int but holds: 2020.5"),
+        (f"{KEY_HEADER}\n2020,4,1,5\n", "Malformed line in .*: 2020,4,1,5"),
+        (f'{KEY_HEADER}\n2020,4,"1\n', "Malformed line"),
+    ],
+)
+def test_a_damaged_case_file_is_refused(spark, tmp_path, data, text, complaint):
+    (tmp_path / "cases.csv").write_text(text)
+    with pytest.raises((UnusableDataError, PySparkException), match=complaint):
+        import_case_files(spark, data, str(tmp_path / "cases.csv"))
+
+
+def test_byte_order_mark_short_lines_and_doubled_columns_do_no_harm(spark, tmp_path, data):
+    (tmp_path / "cases.csv").write_text(f"\ufeff{KEY_HEADER},DIM_TIME,\r\n2020,4\r\n\r\n2021,4,1,x,y\r\n", "utf-8")
+    reports = import_case_files(spark, data, str(tmp_path / "cases.csv"))
+    assert_same_rows(reports, [(1, 2020, 4, None), (2, 2021, 4, 1.0)])
 
 
 def test_place_lists_keep_the_code_na(spark, tmp_path, data):
