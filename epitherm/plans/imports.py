@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from epitherm import storage
 from epitherm.columns import RATE, RECORD_ID, REPORT_PLACE, REPORT_YEAR
 from epitherm.errors import require_columns
 from epitherm.operators.places import place_table
@@ -24,8 +25,10 @@ CENTROID_HEADERS = {"ISO": "iso", "latitude": "latitude", "longitude": "longitud
 
 
 def _create(rows: DataFrame, data_dir: str, table: Table) -> DataFrame:
+    """The empty folder that a refused import leaves behind does not stand in the way of the next."""
     inputs = Inputs(rows.sparkSession, data_dir)
-    rows.write.parquet(inputs.path(table), mode="errorifexists")
+    occupied = storage.list_names(inputs.spark, inputs.path(table))
+    rows.write.parquet(inputs.path(table), mode="errorifexists" if occupied else "append")
     return inputs.read_all_columns(table, required=[])
 
 

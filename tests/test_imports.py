@@ -127,11 +127,14 @@ def test_case_files_keep_their_order_and_further_columns(spark, tmp_path, data,
         (f'{KEY_HEADER}\n2020,4,"1\n', "Malformed line"),
     ],
 )
-def test_a_damaged_case_file_is_refused(spark, tmp_path, data, text, complaint):
+def test_a_damaged_case_file_is_refused_until_repaired(spark, tmp_path, data, text, complaint):
     (tmp_path / "cases.csv").write_text(text)
     with pytest.raises((UnusableDataError, PySparkException), match=complaint):
         import_case_files(spark, data, str(tmp_path / "cases.csv"))
 
+    (tmp_path / "cases.csv").write_text(f"{KEY_HEADER}\n2020,4,1\n")
+    assert_same_rows(import_case_files(spark, data, str(tmp_path / "cases.csv")), [(1, 2020, 4, 1.0)])
+
 
 def test_byte_order_mark_short_lines_and_doubled_columns_do_no_harm(spark, tmp_path, data):
     (tmp_path / "cases.csv").write_text(f"\ufeff{KEY_HEADER},DIM_TIME,\r\n2020,4\r\n\r\n2021,4,1,x,y\r\n", "utf-8")
