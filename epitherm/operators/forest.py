@@ -45,7 +45,10 @@ class Forest(RandomForestClassificationModel):
         return [DecisionTreeClassificationModel(tree) for tree in self._java_obj.trees()]
 
     def outbreak_probability(self, vector: Column) -> Column:
-        """The probability of class 1 for an array of features."""
+        """The probability of class 1 for an array of features.
+
+        Spark ML gives out a forest's nodes in bulk only in saved form, so a fresh fit is saved briefly.
+        """
         if self._nodes is None:
             spark = SparkSession.active()
             copy = storage.StagingFolder(spark, storage.application_folder(spark))

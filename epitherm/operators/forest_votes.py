@@ -34,10 +34,14 @@ def mean_vote(nodes: pa.Table, vector: Column) -> Column:
     """The weighted share of outbreaks in the leaves that the vector reaches, averaged over the trees."""
     feature, threshold, vote = (nodes[name].to_numpy() for name in ("feature", "threshold", "vote"))
     steps = np.stack([nodes["left_step"].to_numpy(), nodes["right_step"].to_numpy()], axis=1)
+
+    # Node k's left child is at 2k and its right child at 2k + 1.
     children = (np.arange(len(nodes))[:, None] + steps).ravel()
 
     # A tree whose bootstrap sample was empty has no vote.
     roots = np.flatnonzero((nodes["id"].to_numpy() == 0) & ~np.isnan(vote))
+
+    # Every row takes as many steps as the deepest tree has levels; one that is at a leaf stays there.
     depth, level = 0, roots
     while (inner := level[steps[level, 0] > 0]).size:
         depth, level = depth + 1, np.concatenate([children[2 * inner], children[2 * inner + 1]])

@@ -16,6 +16,11 @@ def can_broadcast(row_count: int) -> bool:
     return row_count <= MAX_BROADCAST_ROWS
 
 
+def distinct_keys(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """The keys of counted rows, for a semi or anti join: broadcast if they are few, else sorted and merged."""
+    return rows.select(*keys).distinct().hint("broadcast" if can_broadcast(row_count) else "merge")
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int, how: str = "left"
 ) -> DataFrame:

@@ -45,6 +45,8 @@ class Axis:
             inner = self._with_gap(self.values, "value").groupBy("_gap").agg(F.collect_list("value").alias("_inner"))
             located = salted_join(located, inner, ["_gap"], "left")
             candidates = F.concat(candidates, F.col("_inner"))
+
+        # The greatest pair has the least distance and, among equals, the larger value.
         ranked = F.transform(
             F.array_compact(candidates), lambda value: F.struct(-F.abs(value - F.col(name)), value.alias("value"))
         )
@@ -92,8 +94,8 @@ class GridAxes:
         located = points.select(
             "*",
             inside.alias("inside_grid"),
-            F.when(inside, F.col("lat") + 0.0).alias("latitude"),
-            F.when(inside, F.col("lon") + 0.0).alias("longitude"),
+            F.when(inside, F.col("lat").cast("double")).alias("latitude"),
+            F.when(inside, F.col("lon").cast("double")).alias("longitude"),
         )
         return self.longitude.snap(self.latitude.snap(located, "latitude"), "longitude")
 

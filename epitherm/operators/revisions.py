@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitherm.columns import CELL, RECORD_ID
-from epitherm.operators.joins import can_broadcast
+from epitherm.operators.joins import distinct_keys
 
 READING_KEY = ("valid_time", *CELL)
 DELIVERY_VERSION = ("issued_at", "delivery_id")
@@ -38,7 +38,7 @@ def apply_changes(
     broadcast. Many need a shuffle, which is even because both sides hold each key once.
     """
     marker = F.col(version[-1])
-    changed_keys = changes.select(*keys).distinct().hint("broadcast" if can_broadcast(change_count) else "merge")
+    changed_keys = distinct_keys(changes, keys, change_count)
     untouched = stored.where(marker.isNull()).join(changed_keys, list(keys), "left_anti")
     contested = stored.where(marker.isNotNull()).unionByName(changes)
     return untouched.unionByName(latest(contested, keys, version))

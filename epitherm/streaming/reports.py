@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from epitherm.columns import LABEL, RATE, RECORD_ID, REPORT_PLACE, REPORT_YEAR, YEAR_AND_PLACE
 from epitherm.functions.measures import OUTBREAK_THRESHOLD, outbreak_label
 from epitherm.operators.features import Climate, year_and_place
+from epitherm.operators.joins import distinct_keys
 from epitherm.operators.outbreaks import outbreak_counts
 from epitherm.operators.revisions import CORRECTION_VERSION, id_block, latest
 from epitherm.plans.climate import climate_of
@@ -69,7 +70,9 @@ def _ledger_entries(corrections: DataFrame, reports: DataFrame) -> DataFrame:
     effects = corrections.select(
         RECORD_ID, *CORRECTION_VERSION, F.when(F.expr("withdrawn IS NOT TRUE"), _counted_as()).alias("corrected")
     )
-    originals = reports.join(corrections.select(RECORD_ID).distinct(), RECORD_ID, "left_semi")
+    count, first_id, last_id = corrections.agg(F.count("*"), F.min(RECORD_ID), F.max(RECORD_ID)).first()
+    in_id_range = reports.where(F.col(RECORD_ID).between(F.lit(first_id), F.lit(last_id)))
+    originals = in_id_range.join(distinct_keys(corrections, [RECORD_ID], count), RECORD_ID, "left_semi")
     entries = latest(effects, [RECORD_ID], CORRECTION_VERSION).join(
         originals.select(RECORD_ID, _counted_as().alias("original")), RECORD_ID, "left"
     )
