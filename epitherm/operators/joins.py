@@ -46,9 +46,10 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that splits the facts of each frequent key over several tasks.
 
-    Only the lookup rows of those keys are copied, once per salt. The list of frequent keys is
-    broadcast and therefore bounded: a key that does not make it holds less than one part in
-    ``MAX_HOT_KEYS`` of the facts and is joined unsalted.
+    A fact's salt is a hash of all its columns, so a retried task repeats it. Only the lookup rows
+    of frequent keys are copied, once per salt. The list of those keys is broadcast and therefore
+    bounded: a key that does not make it holds less than one part in ``MAX_HOT_KEYS`` of the facts
+    and is joined unsalted.
     """
     hot_keys = F.broadcast(
         facts.groupBy(*keys)

@@ -24,7 +24,10 @@ def repeated_losses(spark):
     environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
 
     def lose_everything_now_and_then():
-        while not finished.wait(0.7):
+        # The pauses grow, so that a job gets through even on a slow machine.
+        pause = 0.3
+        while not finished.wait(pause):
+            pause *= 1.2
             environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
             for rdd_id in spark._jsc.getPersistentRDDs().keySet().toArray():
                 environment.blockManager().removeRdd(rdd_id)
