@@ -1,6 +1,6 @@
 """Results that depend on a global order, computed in range partitions rather than in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -13,13 +13,12 @@ from epitherm.storage import checkpoint
 _POSITION_BITS = 33
 
 
-def number_rows(rows: DataFrame, name: str) -> DataFrame:
+def number_rows(rows: DataFrame, name: str, store: Callable[[DataFrame], DataFrame] = checkpoint) -> DataFrame:
     """Number rows from 1 without gaps, in the order they have, for instance after ``orderBy``.
 
-    The rows are checkpointed so that their layout is fixed; only one count per partition is
-    collected.
+    The rows are stored so that their layout is fixed; only one count per partition is collected.
     """
-    placed = checkpoint(rows.withColumn(name, F.monotonically_increasing_id()))
+    placed = store(rows.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _POSITION_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
