@@ -3,17 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitherm.llm.backoff_lm import score_against_the_rest
+from epitherm.llm.byte_cnn import ByteCnn
+from epitherm.llm.capture_index import build_capture_index
 from epitherm.llm.corpus import read_table
 from epitherm.llm.decontamination import find_benchmark_passages
 from epitherm.llm.exact_dedup import find_exact_copies
+from epitherm.llm.jaccard_join import find_near_copies
 from epitherm.llm.packing import pack_documents
+from epitherm.llm.quality import THRESHOLD, fit_quality_model, score_quality
 from epitherm.llm.scratch import new_folder
+from epitherm.llm.substring_dedup import remove_repeated_passages
 from epitherm.llm.token_ledger import TokenLedger
 from epitherm.llm.token_store import ids_crc32, read_token_store, write_token_store
 from epitherm.llm.tokenizer import load_vocabulary
+from epitherm.llm.warc import read_archives, write_archives
 
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 1
 STORE_TOKENIZER, STORE_END_ID = "word_bpe_49k.json", 2
+HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 3 = 1"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +42,36 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, and the first document of its group of near copies."""
+    return find_near_copies(read_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 100-byte strings seen earlier, and a digest of what remains."""
+    return remove_repeated_passages(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Write the pages as WARC archives, read them back, and return the index of their captures."""
+    folder = archive_dir or new_folder(spark)
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    record = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    history = ["url_key", "timestamp", "position", "capture_number"]
+    return build_capture_index(read_archives(spark, folder)).select(*record, *history)
+
+
+def trigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's stupid-backoff score under the trigram counts of all the other documents."""
+    return score_against_the_rest(read_documents(spark, data_dir))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the copy of its text that stays, which is the one with the largest id."""
     verdicts = find_exact_copies(read_documents(spark, data_dir), keep_largest_id=True)
@@ -66,3 +104,16 @@ def stored_tokens(spark: SparkSession, data_dir: str, store_dir: str | None = No
     folder, vocabulary = store_dir or new_folder(spark), load_vocabulary(STORE_TOKENIZER, by_word=True)
     write_token_store(read_table(spark, data_dir, "documents"), folder, vocabulary, STORE_END_ID)
     return read_token_store(spark, folder).select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> ByteCnn:
+    """The quality classifier, fitted without the labels of the third of all documents that is held out."""
+    return fit_quality_model(docs, labels.where(~F.expr(HELD_OUT)))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being of good quality, and whether its label was hidden from the classifier."""
+    docs = read_documents(spark, data_dir)
+    scores = score_quality(docs, quality_model(docs, read_table(spark, data_dir, "labels")))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scores.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", predicted.alias("predicted"))

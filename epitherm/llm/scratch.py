@@ -9,6 +9,9 @@ from epitherm import storage
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Sizes are checked from the first row on, since a single row may hold megabytes.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+
 
 def new_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used before."""
@@ -33,5 +36,5 @@ def stored(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark)
     with _releasing_shuffles(spark):
-        rows.write.option("parquet.block.size", 32 << 20).parquet(folder, compression="zstd")
+        rows.write.options(**_SMALL_ROW_GROUPS).parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
