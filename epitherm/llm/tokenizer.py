@@ -57,11 +57,15 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # No cut may fall inside an added token such as <|endoftext|>.
+        reserved = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        signs = map(chr, range(256))
+        self._ends_word = np.array([sign.isascii() and not sign.isalpha() and sign not in reserved for sign in signs])
         self._forget()
 
     def encode(self, chunk: Texts, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by ``end_id`` if given, and the texts' offsets in them."""
-        cuts = _word_cuts(chunk) if self._by_word else np.unique(chunk.offsets)
+        cuts = _word_cuts(chunk, self._ends_word) if self._by_word else np.unique(chunk.offsets)
         pieces = binary_array(chunk.data, cuts).dictionary_encode()
         if self._by_word:
             distinct = self._recall(pieces.dictionary)
@@ -103,12 +107,12 @@ class Encoder:
         return self._known_ids.take(places)
 
 
-def _word_cuts(chunk: Texts) -> np.ndarray:
+def _word_cuts(chunk: Texts, ends_word: np.ndarray) -> np.ndarray:
     """Places where the split pattern surely starts a piece, judged by ASCII neighbours alone."""
     data = chunk.data
     printable = np.pad((data > ord(" ")) & (data <= ord("~")), 1)
     letter = ((data >= ord("a")) & (data <= ord("z"))) | ((data >= ord("A")) & (data <= ord("Z")))
     is_cut = np.append((data == ord(" ")) & (printable[:-2] | printable[2:]), True)
-    is_cut[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+    is_cut[1:-1] |= letter[:-1] & ends_word.take(data[1:])
     is_cut[chunk.offsets] = True
     return np.flatnonzero(is_cut)
