@@ -7,7 +7,7 @@ import logging
 import sys
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -99,11 +99,11 @@ def _saved(result: DataFrame, path: str) -> DataFrame:
     return result.sparkSession.read.parquet(path)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable], program: str) -> argparse.ArgumentParser:
     """One sub-command per job, documented by the job's docstring."""
-    parser = argparse.ArgumentParser(prog="epitherm", description="Climate features, outbreak models and scores.")
+    parser = argparse.ArgumentParser(prog=program, description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in _parameters(job):
@@ -113,12 +113,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, program: str = "epitherm") -> int:
     """Run the chosen job and print the start of its result; a problem with the inputs gives status 1."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs, program).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("epitherm").setLevel(logging.INFO)
-    job, spark = JOBS[options["job"]], build_session(f"epitherm {options['job']}")
+    job, spark = jobs[options["job"]], build_session(f"{program} {options['job']}")
     try:
         result = job(spark, **{parameter.name: _argument(parameter, options) for parameter in _parameters(job)})
     except JobError as problem:

@@ -7,20 +7,18 @@ from epitherm.operators.grid import cell_yearly_means
 from epitherm.operators.revisions import READING_KEY
 
 
-def flatten_tiles(tiles: DataFrame) -> DataFrame:
+def flatten_tiles(tiles: DataFrame, deal_strips: bool = True) -> DataFrame:
     """One row per tile and pair of axis positions; where the arrays fall short, ``t2m`` is null.
 
-    Tiles are first cut into one strip per latitude and the strips are shuffled while still
-    packed, so that a huge tile is unpacked by many tasks.
+    Tiles are first cut into one strip per latitude. With ``deal_strips`` these are shuffled while
+    still packed, so that a huge tile is unpacked by many tasks.
     """
     strips = tiles.select("*", F.posexplode("latitudes").alias("i", "latitude")).selectExpr(
         "tile_id", "valid_time", "latitude", "longitudes", "get(t2m, i) AS strip"
     )
-    return (
-        strips.repartition("tile_id", "latitude")
-        .select("*", F.posexplode("longitudes").alias("j", "longitude"))
-        .selectExpr("tile_id", *READING_KEY, "nanvl(get(strip, j), NULL) AS t2m")
-    )
+    dealt = strips.repartition("tile_id", "valid_time", "latitude") if deal_strips else strips
+    cells = dealt.select("*", F.posexplode("longitudes").alias("j", "longitude"))
+    return cells.selectExpr("tile_id", *READING_KEY, "nanvl(get(strip, j), NULL) AS t2m")
 
 
 def yearly_means_with_archive(grid: DataFrame, tiles: DataFrame) -> DataFrame:

@@ -1,89 +1,50 @@
-"""Pairwise-complete Pearson correlation of many columns in one scan.
-
-One ``corr`` aggregate per pair needs hundreds of buffer fields, more than Spark compiles into a
-stage. So each task sums the co-moments of its rows with NumPy, and Spark merges one small row
-per task and pair.
-"""
+"""Pairwise-complete Pearson correlation of many columns in one scan."""
 
 from collections.abc import Sequence
+from itertools import batched, combinations_with_replacement
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitherm.functions.values import as_doubles, small_table
+from epitherm.functions.values import array_literal, as_doubles, small_table
+
+# A pair needs 15 buffer fields, and Spark generates code for at most 100 in one aggregate.
+PAIRS_PER_CHUNK = 6
+
 
-_MOMENTS = ("n", "mean_a", "mean_b", "squares_a", "squares_b", "products")
+def _pearson(a: str, b: str) -> Column:
+    """Constant columns are told by their extremes, as rounding can leave them a tiny spread."""
+    spread = F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b))
+    r = F.when((F.min(a) < F.max(a)) & (F.min(b) < F.max(b)), F.try_divide(F.regr_sxy(a, b), spread))
+    return F.struct(F.regr_count(a, b).alias("pair_count"), r.alias("r"))
 
 
 def correlation_matrix(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """``pair_count`` and ``r`` for every ordered pair of columns, each over the rows that have both.
 
-    ``r`` is null below two rows and where either column is constant on those rows.
+    ``r`` is null below two rows and where either column is constant on those rows. Every row is
+    added to each chunk of pairs before the shuffle, so a task sends one row per chunk.
     """
-    pairs = [(a, b) for a in range(len(names)) for b in range(a, len(names))]
-    schema = "pair bigint, " + ", ".join(f"{name} double" for name in _MOMENTS)
-    merged = _merge(as_doubles(rows, names).mapInArrow(_moment_summer(pairs), schema))
+    pairs = list(combinations_with_replacement(range(len(names)), 2))
+    chunks = array_literal([sum(chunk, ()) for chunk in batched(pairs, PAIRS_PER_CHUNK)], "array<int>")
+    values = as_doubles(rows, names).select(F.array("*").alias("values"))
+    chunked = values.select("values", F.posexplode(chunks).alias("chunk", "places"))
+
+    sides = range(2 * PAIRS_PER_CHUNK)
+    picked = chunked.selectExpr("chunk", *[f"get(values, get(places, {side})) AS v{side}" for side in sides])
+    complete = picked.selectExpr("chunk", *[f"IF(v{side ^ 1} IS NULL, NULL, v{side}) AS v{side}" for side in sides])
+    results = F.array(*[_pearson(f"v{side}", f"v{side + 1}") for side in sides[::2]]).alias("results")
+    by_pair = (
+        complete.groupBy("chunk")
+        .agg(results)
+        .select("chunk", F.posexplode("results").alias("slot", "result"))
+        .selectExpr(f"chunk * {PAIRS_PER_CHUNK} + slot AS pair", "result.*")
+    )
     cells = sorted({(pair, names[x], names[y]) for pair, (a, b) in enumerate(pairs) for x, y in ((a, b), (b, a))})
-    matrix = small_table(rows.sparkSession, cells, "pair bigint, col_a string, col_b string")
-    return matrix.join(F.broadcast(merged), "pair", "left").selectExpr(
+    matrix = small_table(rows.sparkSession, cells, "pair int, col_a string, col_b string")
+    return matrix.join(F.broadcast(by_pair), "pair", "left").selectExpr(
         "col_a",
         "col_b",
         "coalesce(pair_count, 0) AS pair_count",
         "IF(col_a = col_b OR abs(r) > 1, signum(r), r) AS r",
     )
-
-
-def _moment_summer(pairs: Sequence[tuple[int, int]]):
-    """The task function. It is self-contained, so executors need not have this package."""
-
-    def sum_moments(batches):
-        counts = np.zeros(len(pairs))
-        means, squares, products = np.zeros((len(pairs), 2)), np.zeros((len(pairs), 2)), np.zeros(len(pairs))
-        for batch in batches:
-            columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-            present = [~np.isnan(column) for column in columns]
-            for pair, (a, b) in enumerate(pairs):
-                both = present[a] & present[b]
-                values = np.stack([columns[a][both], columns[b][both]])
-                size = values.shape[1]
-                if not size:
-                    continue
-                # Measuring from the first value keeps a constant column at exactly zero.
-                origin = values[:, 0].copy()
-                values -= origin[:, None]
-                offset = values.sum(axis=1) / size
-                values -= offset[:, None]
-
-                # Chan's update joins the batch's moments to those of the batches before it.
-                step = origin + offset - means[pair]
-                share = size / (counts[pair] + size)
-                squares[pair] += np.einsum("ij,ij->i", values, values) + step * step * counts[pair] * share
-                products[pair] += np.einsum("i,i", *values) + step[0] * step[1] * counts[pair] * share
-                means[pair] += step * share
-                counts[pair] += size
-        seen = np.flatnonzero(counts)
-        totals = [column[seen] for column in (counts, *means.T, *squares.T, products)]
-        yield pa.record_batch([seen, *totals], names=["pair", *_MOMENTS])
-
-    return sum_moments
-
-
-def _merge(partials: DataFrame) -> DataFrame:
-    """Add up the tasks' moments around each pair's overall means."""
-    pair, n = Window.partitionBy("pair"), F.col("n")
-    steps = {}
-    for side in "ab":
-        mean = F.col(f"mean_{side}")
-        overall = F.sum(n * mean).over(pair) / F.sum(n).over(pair)
-        steps[f"step_{side}"] = F.when(F.min(mean).over(pair) < F.max(mean).over(pair), mean - overall).otherwise(0.0)
-    spread_a, spread_b = (F.expr(f"sqrt(sum(squares_{side} + n * step_{side} * step_{side}))") for side in "ab")
-    return (
-        partials.withColumns(steps)
-        .groupBy("pair")
-        .agg(
-            F.sum(n).cast("bigint").alias("pair_count"),
-            F.try_divide(F.expr("sum(products + n * step_a * step_b)"), spread_a * spread_b).alias("r"),
-        )
-    )

@@ -1,124 +1,20 @@
-"""Fitting a random forest whose cost grows gently with the number of rows.
+"""The class-weighted random forest, and how much it relies on each source column."""
 
-Spark ML visits every row once per tree and level, and caches one bootstrap count per row and
-tree. With 300 trees that is over a kilobyte per row, although a tree of bounded depth stops
-improving long before it has seen them all. So the forest is grown in *groves*: rows are dealt at
-random into disjoint shards, Spark ML fits an ordinary forest with its share of the trees on each,
-and the trees are pooled. No shard is left out. This is the divide-and-conquer forest of Genuer,
-Poggi, Tuleau-Malot and Villa-Vialaneix, "Random Forests for Big Data" (2017).
-"""
-
-import math
 from collections.abc import Sequence
-from functools import partial
 
-import pyarrow as pa
-from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 
-from epitherm import storage
-from epitherm.columns import RECORD_ID
-from epitherm.operators.forest_votes import mean_vote, read_nodes
-from epitherm.operators.training_set import SMALL_FIT_TASKS, WEIGHT, TrainingSet, in_fixed_layout, task_count
-from epitherm.session import cached, run_together
+from epitherm.operators.training_set import WEIGHT
 
 TREES = 300
 MAX_DEPTH = 5
-MAX_GROVES = 30
-MIN_TREES_PER_GROVE = 5
-GROVE_ROW_UNIT = 3000
-
-
-class Forest(RandomForestClassificationModel):
-    """Spark ML's forest model with pooling and batch scoring. What is saved is the stock model."""
-
-    _nodes: pa.Table | None = None
-
-    @property
-    def trees(self) -> list[DecisionTreeClassificationModel]:
-        """The trees, wrapped only on request; PySpark would spend seconds on it whenever a model is made."""
-        return [DecisionTreeClassificationModel(tree) for tree in self._java_obj.trees()]
-
-    def outbreak_probability(self, vector: Column) -> Column:
-        """The probability of class 1 for an array of features.
-
-        Spark ML gives out a forest's nodes in bulk only in saved form, so a fresh fit is saved briefly.
-        """
-        if self._nodes is None:
-            spark = SparkSession.active()
-            copy = storage.StagingFolder(spark, storage.application_folder(spark))
-            self.save(copy.path)
-            self._nodes = read_nodes(spark, copy.path)
-            copy.discard()
-        return mean_vote(self._nodes, vector)
-
-    @classmethod
-    def load(cls, path: str) -> "Forest":
-        """Load a saved forest."""
-        spark, stock_model = SparkSession.active(), _jvm_classes().RandomForestClassificationModel
-        forest, nodes = run_together(spark, lambda: cls(stock_model.load(path)), lambda: read_nodes(spark, path))
-        forest._nodes = nodes
-        return forest
-
-    @classmethod
-    def pool(cls, forests: Sequence["Forest"]) -> "Forest":
-        """One model with the trees of all. PySpark has no call for this, so the JVM's constructor is used."""
-        first, classes = forests[0], _jvm_classes()
-        if len(forests) == 1:
-            return first
-        trees = [tree for forest in forests for tree in forest._java_obj.trees()]
-        array = cls._new_java_array(trees, classes.DecisionTreeClassificationModel)
-        pooled = classes.RandomForestClassificationModel(first.uid, array, first.numFeatures, first.numClasses)
-        return cls(pooled.copy(first._java_obj.extractParamMap().put(pooled.numTrees(), len(trees))))
-
-
-def _jvm_classes():
-    return SparkSession.active()._jvm.org.apache.spark.ml.classification
-
-
-class _GroveLearner(RandomForestClassifier):
-    def _create_model(self, java_model) -> Forest:
-        return Forest(java_model)
-
-
-def grove_count(row_count: int, trees: int) -> int:
-    """Shards grow in number and in size alike, with the square root of the rows; a small table is one shard."""
-    return max(1, min(math.isqrt(row_count // GROVE_ROW_UNIT), trees // MIN_TREES_PER_GROVE, MAX_GROVES))
-
-
-def fit_forests(
-    training: TrainingSet, depths: Sequence[int], seed: int, trees: int = TREES, groves: int | None = None
-) -> list[Forest]:
-    """Fit one class-weighted Gini forest per depth. With ``groves=1`` every tree samples from all rows."""
-    spark = training.rows.sparkSession
-    groves = min(groves or grove_count(training.size, trees), trees)
-    tasks = task_count(training.size // groves, math.ceil(SMALL_FIT_TASKS / groves))
-    shard = F.pmod(F.xxhash64(F.lit("grove"), F.lit(seed), RECORD_ID), F.lit(groves))
-
-    def learner(grove: int, depth: int) -> _GroveLearner:
-        return _GroveLearner(
-            numTrees=(trees + grove) // groves,
-            maxDepth=depth,
-            featureSubsetStrategy="sqrt",
-            weightCol=WEIGHT,
-            seed=seed + grove,
-        )
-
-    # Sorting lets each grove skip the cached batches of all the others.
-    with cached(training.rows.withColumn("_grove", shard).sortWithinPartitions("_grove")) as rows:
 
-        def fit_grove(grove: int) -> list[Forest]:
-            own_rows = in_fixed_layout(rows.where(F.col("_grove") == grove), tasks)
-            with cached(training.as_examples(own_rows)) as examples:
-                return [learner(grove, depth).fit(examples) for depth in depths]
 
-        by_grove = run_together(spark, *[partial(fit_grove, grove) for grove in range(groves)])
-    return [Forest.pool(same_depth) for same_depth in zip(*by_grove)]
+def random_forest(trees: int, max_depth: int, seed: int) -> RandomForestClassifier:
+    """A learner whose trees each draw from all rows, and try the square root of the features at each split."""
+    return RandomForestClassifier(
+        numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="sqrt", weightCol=WEIGHT, seed=seed
+    )
 
 
 def source_importances(

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from epitherm.session import run_together
 log = logging.getLogger(__name__)
 
 MAX_CATEGORIES = 10_000
+VECTOR = "_vector"
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,11 @@ class CategoricalFeature:
         """The number of the row's category after filling, from 0; null for one that training never saw."""
         return F.nullifzero(self._position()) - 1
 
+    def nominal(self, name: str) -> Column:
+        """The index with its range declared, so that an encoder needs no scan; unknown is the last, which it drops."""
+        levels = {"ml_attr": {"type": "nominal", "num_vals": len(self.categories) + 1}}
+        return F.coalesce(self.index(), F.lit(len(self.categories))).cast("double").alias(name, metadata=levels)
+
     def indicators(self, element_type: str = "int") -> Column:
         """An array with 1 at the row's category and 0 elsewhere; all zeros for an unknown one.
 
@@ -156,12 +163,20 @@ class Preprocessing:
 
     @property
     def model_width(self) -> int:
-        """The length of ``model_input``."""
+        """The length of the vector that a model takes; Spark ML refuses empty ones, so it is at least a lone zero."""
         return max(1, len(self.element_sources))
 
-    def model_input(self) -> Column:
-        """The vector, or a lone zero if no feature has values, as Spark ML refuses empty vectors."""
-        return self.vector() if self.element_sources else F.array(F.lit(0.0))
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Append the values of ``vector`` as the Spark ML vector ``VECTOR``, in which indicators stay sparse."""
+        values = [feature.standardized() for feature in self.numeric] if self.element_sources else [F.lit(0.0)]
+        numbers = {f"_number_{place}": value for place, value in enumerate(values)}
+        indexes = {f"_index_{place}": feature for place, feature in enumerate(self.categorical)}
+        indicators = [f"{name}_indicators" for name in indexes]
+        parts = rows.withColumns(numbers).select("*", *[feature.nominal(name) for name, feature in indexes.items()])
+        if indexes:
+            parts = OneHotEncoder(inputCols=list(indexes), outputCols=indicators).fit(parts).transform(parts)
+        assembled = VectorAssembler(inputCols=[*numbers, *indicators], outputCol=VECTOR).transform(parts)
+        return assembled.drop(*numbers, *indexes, *indicators)
 
     def without_scaling(self) -> "Preprocessing":
         """The same filling and encoding, with numbers left in their own units."""

@@ -1,13 +1,13 @@
 """Exact descriptions of a table's columns. Each takes all columns through the same scans."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epitherm.functions.values import array_literal, as_doubles, numeric_names, quoted, small_table
-from epitherm.operators.order_statistics import column_moments, exact_quantiles
+from epitherm.operators.order_statistics import Moments, column_moments, exact_quantiles
 from epitherm.operators.ranking import number_rows
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -34,9 +34,8 @@ def structure(rows: DataFrame) -> DataFrame:
     )
 
 
-def numeric_summary(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each named column."""
-    moments = column_moments(rows, names)
+def numeric_summary(rows: DataFrame, moments: Mapping[str, Moments]) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of the columns whose ``moments`` are given."""
     quartiles = exact_quantiles(rows, moments, QUARTILES)
     return small_table(
         rows.sparkSession,

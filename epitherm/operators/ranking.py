@@ -1,17 +1,23 @@
 """Results that depend on a global order, computed in range partitions rather than in one task."""
 
+import math
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitherm.functions.values import array_literal, quoted, running_total
+from epitherm.functions.values import array_literal, as_doubles, running_total
+from epitherm.session import parallel_tasks
 from epitherm.storage import checkpoint
 
 # monotonically_increasing_id keeps the partition above these bits and the row's position below.
 _POSITION_BITS = 33
 
+SLICES_PER_TASK = 4
+MAX_SLICES = 20_000
+
 
 def number_rows(rows: DataFrame, name: str, store: Callable[[DataFrame], DataFrame] = checkpoint) -> DataFrame:
     """Number rows from 1 without gaps, in the order they have, for instance after ``orderBy``.
@@ -26,25 +32,30 @@ def number_rows(rows: DataFrame, name: str, store: Callable[[DataFrame], DataFra
     return placed.withColumn(name, array_literal(list(starts), "bigint")[partition] + position)
 
 
-def class_separation(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """How well each feature alone orders a 0/1 label: its exact area under the ROC curve.
+def _sliced_values(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """One row per present value with its ``feature``, ``label`` and ``slice``; slices are in the values' order.
 
-    ``auc`` is the share of (positive, negative) pairs in which the positive has the larger
-    value, ties counting half; ``leaks`` says that the classes do not overlap at all. No pair is
-    formed: values are tallied, the tally is cut into sorted slices, and wins are counted first
-    within each slice and then between slices.
+    Approximate quantiles are the fences. Each is an odd slice of its own, so a heavily repeated
+    value is a fence, and the even slices between the fences are of about equal size.
     """
-    values = ", ".join(f"CAST({quoted(name)} AS DOUBLE)" for name in features)
-    tally = (
-        rows.selectExpr(f"{quoted(label)} AS label", f"posexplode(array({values})) AS (feature, value)")
-        .where("value IS NOT NULL")
-        .groupBy("feature", "value")
-        .agg(F.expr("sum(label) AS positives"), F.expr("sum(1 - label) AS negatives"))
-    )
-    sliced = tally.repartitionByRange("feature", "value").withColumn("slice", F.spark_partition_id())
+    names = [f"value_{place}" for place in range(len(features))]
+    values = as_doubles(rows, [*features, label]).toDF(*names, "label")
+    count = min(SLICES_PER_TASK * parallel_tasks(rows.sparkSession), MAX_SLICES)
+    quantiles = values.approxQuantile(names, [step / count for step in range(1, count)], 0.5 / count)
+    fences = [sorted(set(own)) or [0.0] for own in quantiles]
+    splits = [[-math.inf, *own, math.inf] for own in fences]
+    located = Bucketizer(splitsArray=splits, inputCols=names, outputCols=[f"{name}_gap" for name in names])
+    cells = F.array(*[F.struct(F.col(name).alias("value"), F.expr(f"int({name}_gap) AS gap")) for name in names])
+    present = located.transform(values).select("label", F.posexplode(cells).alias("feature", "cell"))
+    present = present.selectExpr("feature", "bigint(label) AS label", "cell.*").where("value IS NOT NULL")
+    fence = F.get(array_literal(fences, "array<double>")[F.col("feature")], F.col("gap") - 1)
+    return present.withColumn("slice", 2 * F.col("gap") - F.col("value").eqNullSafe(fence).cast("int")).drop("gap")
+
+
+def _wins_within_slices(tally: DataFrame) -> DataFrame:
     negatives_through = running_total("negatives", ["feature", "slice"], "value")
-    slices = (
-        sliced.withColumn("wins", F.col("positives") * (negatives_through - F.col("negatives") / 2))
+    return (
+        tally.withColumn("wins", F.col("positives") * (negatives_through - F.col("negatives") / 2))
         .groupBy("feature", "slice")
         .agg(
             *[F.sum(name).alias(name) for name in ("positives", "negatives", "wins")],
@@ -54,6 +65,21 @@ def class_separation(rows: DataFrame, features: Sequence[str], label: str) -> Da
             F.expr("max(IF(negatives > 0, value, NULL)) AS negative_high"),
         )
     )
+
+
+def class_separation(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """How well each feature alone orders a 0/1 label: its exact area under the ROC curve.
+
+    ``auc`` is the share of (positive, negative) pairs in which the positive has the larger
+    value, ties counting half; ``leaks`` says that the classes do not overlap at all. No pair is
+    formed: wins are counted first within slices of the values and then between them. Values on a
+    fence are tallied where they are read, and the others are shuffled once, by slice.
+    """
+    values = _sliced_values(rows, features, label)
+    counts = [F.expr("sum(label) AS positives"), F.expr("sum(1 - label) AS negatives")]
+    fences = values.where("slice % 2 = 1").groupBy("feature", "slice").agg(F.max("value").alias("value"), *counts)
+    between = values.where("slice % 2 = 0").repartition("feature", "slice").groupBy("feature", "slice", "value")
+    slices = _wins_within_slices(fences).union(_wins_within_slices(between.agg(*counts)))
     negatives_before = running_total("negatives", ["feature"], "slice") - F.col("negatives")
     totals = (
         slices.withColumn("wins", F.col("wins") + F.col("positives").cast("double") * negatives_before)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import ClassificationModel, ProbabilisticClassificationModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,8 +12,7 @@ from pyspark.sql.types import StructType
 from epitherm.columns import PREDICTION, PROBABILITY
 from epitherm.errors import require_columns
 from epitherm.functions.values import quoted, without_nan
-from epitherm.operators.forest import Forest
-from epitherm.operators.preprocessing import Preprocessing
+from epitherm.operators.preprocessing import VECTOR, Preprocessing
 
 DECISION_THRESHOLD = 0.5
 
@@ -43,18 +42,15 @@ class OutbreakModel:
 
     def score(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The aligned rows with their scores. No shuffle is involved, so streams can be scored too."""
-        aligned, vector = self.align(rows, keep), self.preprocessing.model_input()
-        if isinstance(self.classifier, Forest):
-            judged = aligned.withColumn(PROBABILITY, self.classifier.outbreak_probability(vector))
-        else:
-            judged = self._transform(aligned.withColumn("_vector", array_to_vector(vector)))
+        aligned = self.align(rows, keep)
+        judged = self._transform(self.preprocessing.with_vector(aligned))
         verdict = F.col(PROBABILITY) > DECISION_THRESHOLD if PROBABILITY in self.score_columns else F.col("_class")
         scored = judged.withColumn(PREDICTION, verdict.cast("int"))
         return scored.selectExpr(*map(quoted, aligned.columns), *self.score_columns)
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         """Spark ML's own scoring, under column names that cannot collide with a feature's."""
-        classifier = self.classifier.copy().setFeaturesCol("_vector").setPredictionCol("_class").setRawPredictionCol("")
+        classifier = self.classifier.setFeaturesCol(VECTOR).setPredictionCol("_class").setRawPredictionCol("")
         if PROBABILITY not in self.score_columns:
             return classifier.transform(rows)
         judged = classifier.setProbabilityCol("_probability").transform(rows)

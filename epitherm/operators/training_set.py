@@ -4,35 +4,32 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epitherm.columns import LABEL, RECORD_ID
 from epitherm.errors import UnusableDataError
 from epitherm.functions.values import quoted
-from epitherm.operators.preprocessing import MAX_CATEGORIES, Preprocessing
+from epitherm.operators.preprocessing import MAX_CATEGORIES, VECTOR, Preprocessing
 from epitherm.operators.split import ClassSizes, balanced_weights, by_class
 from epitherm.session import cached
+from epitherm.storage import checkpoint
 
 WEIGHT = "weight"
 
 ROWS_PER_TASK = 250_000
 MIN_ROWS_PER_TASK = 10_000
 SMALL_FIT_TASKS = 8
-SMALL_TABLE_ROWS = 10_000_000
 
 # Telling Spark ML the classes saves it a scan and keeps a model binary if one class is absent.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def task_count(row_count: int, small_fit_tasks: int = SMALL_FIT_TASKS) -> int:
+def task_count(row_count: int) -> int:
     """Partitions for a fit. Seeded sampling depends on them, so they follow from the data, not the cluster."""
-    return max(1, math.ceil(row_count / ROWS_PER_TASK), min(small_fit_tasks, row_count // MIN_ROWS_PER_TASK))
+    return max(1, math.ceil(row_count / ROWS_PER_TASK), min(SMALL_FIT_TASKS, row_count // MIN_ROWS_PER_TASK))
 
 
 @dataclass(frozen=True)
@@ -47,50 +44,29 @@ class TrainingSet:
     def learn(
         cls, rows: DataFrame, features: Sequence[str], sizes: ClassSizes, max_categories: int = MAX_CATEGORIES
     ) -> "TrainingSet":
-        """Fit the preprocessing on labelled ``rows``, whose class ``sizes`` are already counted."""
-        if not sum(sizes.values()):
+        """Fit the preprocessing on labelled ``rows``, whose class ``sizes`` are already counted.
+
+        The rows are first partitioned and ordered by key, so that a seeded fit ignores how they
+        were stored, and checkpointed, so that no later pass reads or joins the inputs again.
+        """
+        if not (size := sum(sizes.values())):
             raise UnusableDataError("There are no rows to learn from")
-        rows = rows.select(RECORD_ID, LABEL, *map(quoted, features))
+        narrow = rows.select(RECORD_ID, LABEL, *map(quoted, features))
+        rows = checkpoint(narrow.repartition(task_count(size), RECORD_ID).sortWithinPartitions(RECORD_ID))
         return cls(rows, sizes, Preprocessing.fit(rows, features, max_categories))
 
-    @property
-    def size(self) -> int:
-        """The number of rows."""
-        return sum(self.sizes.values())
-
     @property
     def features(self) -> StructType:
         """The feature columns with their types, in order."""
         return self.rows.drop(RECORD_ID, LABEL).schema
 
-    @cached_property
-    def _example_columns(self) -> list[Column]:
-        width = {"ml_attr": {"num_attrs": self.preprocessing.model_width}}
-        return [
-            array_to_vector(self.preprocessing.model_input()).alias("dense", metadata=width),
-            F.col(LABEL).cast("double").alias("label", metadata=_BINARY_LABEL),
-            by_class(balanced_weights(self.sizes)).alias(WEIGHT),
-        ]
-
-    def as_examples(self, rows: DataFrame) -> DataFrame:
-        """``features``, ``label`` and ``weight`` of some of the rows; vectors of mostly zeros are kept sparse."""
-        dense = rows.select(self._example_columns)
-        if not self.preprocessing.categorical:
-            return dense.withColumnRenamed("dense", "features")
-        return VectorAssembler(inputCols=["dense"], outputCol="features").transform(dense).drop("dense")
-
     @contextmanager
     def examples(self) -> Iterator[DataFrame]:
-        """All rows as examples, cached for the length of the block.
-
-        A small table, which may be read by a single task, is dealt out first. A large one stays
-        where it is.
-        """
-        rows = in_fixed_layout(self.rows, task_count(self.size)) if self.size <= SMALL_TABLE_ROWS else self.rows
-        with cached(self.as_examples(rows)) as examples:
+        """The ``features``, ``label`` and ``weight`` of all rows, cached for the length of the block."""
+        examples = self.preprocessing.with_vector(self.rows).select(
+            F.col(VECTOR).alias("features", metadata={"ml_attr": {"num_attrs": self.preprocessing.model_width}}),
+            F.col(LABEL).cast("double").alias("label", metadata=_BINARY_LABEL),
+            by_class(balanced_weights(self.sizes)).alias(WEIGHT),
+        )
+        with cached(examples):
             yield examples
-
-
-def in_fixed_layout(rows: DataFrame, tasks: int) -> DataFrame:
-    """Partition and order rows by key, so that a seeded fit ignores how the input was stored."""
-    return rows.repartition(tasks, RECORD_ID).sortWithinPartitions(RECORD_ID)

@@ -1,10 +1,14 @@
 """Jobs that describe the training data and the rows to score before a model depends on them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epitherm.columns import LABEL, RECORD_ID, REGION, REPORT_NUMBERS, REQUEST_ID
-from epitherm.functions.values import numeric_names
+from epitherm.functions.values import numeric_names, quoted
 from epitherm.operators import correlation, profile, sketches
+from epitherm.operators.order_statistics import Moments, column_moments
 from epitherm.operators.ranking import class_separation
 from epitherm.plans.training_table import labelled, prepare_training_table, unwritten_training_table
 from epitherm.session import run_together
@@ -31,18 +35,29 @@ def _measured_columns(table: DataFrame) -> list[str]:
     return [name for name in numeric_names(table.schema) if name != RECORD_ID]
 
 
-def table_findings(table: DataFrame) -> dict:
+def table_moments(table: DataFrame) -> dict[str, Moments]:
+    """The moments of every column from one scan; of a column that is not numeric only the counts mean anything."""
+    others = set(table.columns) - set(numeric_names(table.schema))
+    presence = {name: F.when(F.col(quoted(name)).isNotNull(), 0) for name in others}
+    return column_moments(table.withColumns(presence), table.columns)
+
+
+def table_findings(table: DataFrame, moments: Mapping[str, Moments]) -> dict:
     """Row count, column types and fill, and label balance of a training table, for a report."""
-    columns, labels = run_together(
-        table.sparkSession,
-        lambda: records(profile.structure(table)),
-        lambda: records(profile.class_shares(table, LABEL).drop("total_rows")),
-    )
+    rows, numeric = moments[LABEL].count, numeric_names(table.schema)
+    outbreaks = round(rows * (moments[LABEL].mean or 0))
     return {
-        "row_count": columns[0]["row_count"],
-        "columns": [{key: column[key] for key in ("column_name", "data_type", "non_null_count")} for column in columns],
-        "non_numeric_columns": [column["column_name"] for column in columns if not column["is_numeric"]],
-        "labels": labels,
+        "row_count": rows,
+        "columns": [
+            {"column_name": name, "data_type": data_type, "non_null_count": moments[name].count}
+            for name, data_type in table.dtypes
+        ],
+        "non_numeric_columns": [name for name in table.columns if name not in numeric],
+        "labels": [
+            {LABEL: label, "row_count": count, "share": count / rows}
+            for label, count in enumerate((rows - outbreaks, outbreaks))
+            if count
+        ],
     }
 
 
@@ -50,11 +65,13 @@ def explore_training_table(spark: SparkSession, data_dir: str, output_dir: str |
     """Report the training table's structure, label balance and correlations, and return its numeric summary."""
     table = prepare_training_table(spark, data_dir, output_dir)
     names = _measured_columns(table)
-    summary, findings, correlations = run_together(
-        spark,
-        lambda: profile.numeric_summary(table, names),
-        lambda: table_findings(table),
-        lambda: records(correlation.correlation_matrix(table, names)) if len(names) > 1 else [],
+
+    def summarise() -> tuple[dict, DataFrame]:
+        moments = table_moments(table)
+        return table_findings(table, moments), profile.numeric_summary(table, {name: moments[name] for name in names})
+
+    (findings, summary), correlations = run_together(
+        spark, summarise, lambda: records(correlation.correlation_matrix(table, names)) if len(names) > 1 else []
     )
     Workspace(spark, output_dir).report("exploration", {**findings, "correlations": correlations})
     return summary

@@ -1,8 +1,11 @@
 """Jobs that need nothing but the temperature grid and its packed archive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitherm import storage
 from epitherm.columns import CELL
 from epitherm.operators import grid as reductions
 from epitherm.operators.archive import flatten_tiles, yearly_means_with_archive
@@ -24,12 +27,23 @@ __all__ = [
     "backfill_archive_years",
 ]
 
+# Lies inside the gridded table, so that a full rebuild takes it away with the archive's readings.
+BACKFILLED_MARKER = f"{GRIDDED_YEARLY.name}/_BACKFILLED"
+
 
 def gridded_rows(grid: DataFrame) -> DataFrame:
     """Rows of the yearly gridded table that owe nothing to the archive."""
     return reductions.cell_yearly_means(grid).withColumn("archive_count", F.lit(0).cast("bigint"))
 
 
+def gridded_years(inputs: Inputs, workspace: Workspace, readings: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Rows that replace these years of the written gridded table; after a backfill the archive counts too."""
+    if not storage.exists(inputs.spark, workspace.path(BACKFILLED_MARKER)):
+        return gridded_rows(readings)
+    tiles = inputs.read(ARCHIVE).where(reductions.in_years(years))
+    return yearly_means_with_archive(readings.select(GRID.schema.names), tiles)
+
+
 def domain_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the whole grid for each month, in Kelvin and Celsius."""
     return reductions.monthly_series(Inputs(spark, data_dir).read(GRID))
@@ -91,5 +105,8 @@ def backfill_archive_years(spark: SparkSession, data_dir: str, output_dir: str |
     in_archive_years = reductions.in_years(years)
     backfilled = yearly_means_with_archive(grid.where(in_archive_years), tiles)
     if workspace.has(GRIDDED_YEARLY):
-        return workspace.replace_partitions(GRIDDED_YEARLY, backfilled, years)
-    return workspace.write(GRIDDED_YEARLY, backfilled.unionByName(gridded_rows(grid.where(~in_archive_years))))
+        workspace.replace_partitions(GRIDDED_YEARLY, backfilled, years)
+    else:
+        workspace.write(GRIDDED_YEARLY, backfilled.unionByName(gridded_rows(grid.where(~in_archive_years))))
+    storage.write_text(spark, workspace.path(BACKFILLED_MARKER))
+    return workspace.read(GRIDDED_YEARLY)

@@ -1,23 +1,37 @@
-"""Jobs that fill a data folder from files as they are published: NetCDF grids and CSV lists.
+"""Jobs that read files as they are published: NetCDF grids, CSV case files and CSV lists.
 
-They create input tables and refuse to touch one that exists.
+Where they create an input table of the data folder, they refuse to touch one that exists.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from epitherm import storage
-from epitherm.columns import RATE, RECORD_ID, REPORT_PLACE, REPORT_YEAR
-from epitherm.errors import require_columns
+from epitherm.errors import MissingInputError, require_columns
+from epitherm.operators import case_files
+from epitherm.operators.archive import flatten_tiles
+from epitherm.operators.case_files import FurtherColumn
 from epitherm.operators.places import place_table
+from epitherm.operators.ranking import number_rows
 from epitherm.operators.revisions import READING_KEY
+from epitherm.session import cached, run_together
 from epitherm.sources import csv_files
-from epitherm.sources.inputs import Inputs
-from epitherm.sources.netcdf import read_grid_files
-from epitherm.sources.schemas import CASE_LINE, CENTROIDS, GRID, ISO_CODES, REPORTS, Table
-
-__all__ = ["import_grid_files", "import_case_files", "import_place_lists"]
+from epitherm.sources.inputs import Inputs, parsing_tasks
+from epitherm.sources.netcdf import decode_file_contents, read_grid_files
+from epitherm.sources.schemas import (
+    CASE_FILES,
+    CENTROIDS,
+    DECODED_READINGS,
+    GRID,
+    GRID_FILES,
+    IMPORTED_REPORTS,
+    ISO_CODES,
+    REPORTS,
+    Table,
+)
+from epitherm.sources.workspace import Workspace
+
+__all__ = ["import_grid_files", "decode_grid_files", "import_case_files", "import_place_lists"]
 
 # Headers of the published country lists, and the names that their columns get here.
 ISO_HEADERS = {"name": "name", "alpha-2": "alpha_2", "country-code": "country_code"}
@@ -37,21 +51,79 @@ def import_grid_files(spark: SparkSession, data_dir: str, source: str, variable:
 
     Where files overlap, the one whose path sorts last wins.
     """
-    readings = read_grid_files(spark, source, variable)
-    return _create(readings.groupBy(*READING_KEY).agg(F.max_by("t2m", "path").alias("t2m")), data_dir, GRID)
+    return _create(last_release(read_grid_files(spark, source, variable), "path"), data_dir, GRID)
+
 
+def last_release(readings: DataFrame, release: str) -> DataFrame:
+    """One reading per time and cell: that with the greatest ``release``, even if it is missing."""
+    return readings.groupBy(*READING_KEY).agg(F.max_by("t2m", release).alias("t2m"))
 
-def import_case_files(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    """Create the incidence reports from CSV case files; ``record_id`` numbers their lines in order.
 
-    Year, place and rate are required, in any letter case. Further columns are kept, as numbers
-    if all their values are numbers, and become features in training.
+def decode_grid_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Decode the NetCDF files of the table grid_files, and write one reading per file, time and cell.
+
+    Packed values are unpacked and fill values become null. A file that is no classic NetCDF, is
+    cut off or has no temperatures is quarantined as a whole, with the reason.
+    """
+    inputs, workspace = Inputs(spark, data_dir), Workspace(spark, output_dir)
+    with cached(decode_file_contents(inputs.spread(inputs.read(GRID_FILES), GRID_FILES))) as tiles:
+        problems = tiles.where("problem IS NOT NULL").selectExpr("tile_id AS file_id", "problem AS reason")
+        refused = workspace.write_result("refused_grid_files", problems)
+        readings = workspace.write(DECODED_READINGS, flatten_tiles(tiles).withColumnRenamed("tile_id", "file_id"))
+    workspace.report("grid_files", {"refused_files": refused.count(), "readings": readings.count()})
+    return readings
+
+
+def _files_below(spark: SparkSession, source: str) -> DataFrame:
+    """The files at ``source`` in the form of the table case_files, numbered in the order of their paths."""
+    if not storage.exists(spark, source):
+        raise MissingInputError(f"Case files not found at {source}")
+    files = spark.read.format("binaryFile").load(source)
+    ids = number_rows(files.select("path").orderBy("path"), "file_id")
+    return files.join(ids, "path").selectExpr("file_id", "path AS file_name", "CAST(content AS STRING) AS csv_text")
+
+
+def write_imported_reports(
+    inputs: Inputs, workspace: Workspace, source: str | None = None
+) -> tuple[DataFrame, list[FurtherColumn]]:
+    """Replace the imported reports and both quarantine tables; returns the reports and their further columns."""
+    spark = inputs.spark
+    files = _files_below(spark, source) if source else inputs.read(CASE_FILES)
+    with cached(case_files.parse_records(files, parsing_tasks(spark, source or inputs.path(CASE_FILES)))) as parsed:
+        named = files.select("file_id", "file_name").join(case_files.refused_files(parsed), "file_id")
+        refused_files = workspace.write_result("refused_case_files", named)
+        records = case_files.of_usable_files(parsed, refused_files)
+        good = records.where("problem IS NULL")
+        bad = records.where("problem IS NOT NULL").selectExpr("file_id", "row_no", "raw_record", "problem AS reason")
+        further, refused_records = run_together(
+            spark, lambda: case_files.further_columns(good), lambda: workspace.write_result("refused_case_records", bad)
+        )
+        reports = workspace.write_result(IMPORTED_REPORTS.name, case_files.numbered_reports(good, further))
+    findings = {
+        "reports": reports.count(),
+        "refused_files": dict(refused_files.groupBy("reason").count().collect()),
+        "refused_records": dict(refused_records.groupBy("reason").count().collect()),
+        "further_columns": {column.stored_as: "number" if column.is_numeric else "text" for column in further},
+    }
+    workspace.report("case_files", findings)
+    return reports, further
+
+
+def import_case_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, source: str | None = None, as_input: bool = False
+) -> DataFrame:
+    """Read CSV case files, from ``source`` or the table case_files, into numbered and typed reports.
+
+    Headers count in lower case and must name year, place and rate. A file with broken quoting, and
+    a record with too many fields or a bad number, is quarantined with the reason. In the written
+    table each further column is a column of its own, numeric if all its values are numbers; the
+    result lists them instead, so its schema is fixed. ``as_input`` also makes the reports the data
+    folder's incidence_reports. A single file must be smaller than 2 GB.
     """
-    texts = csv_files.respelled(csv_files.read_text_columns(spark, source), CASE_LINE.names)
-    require_columns(texts.columns, [REPORT_YEAR, REPORT_PLACE, RATE], source)
-    further = csv_files.inferred_schema(texts.drop(RECORD_ID, *CASE_LINE.names))
-    numbered = csv_files.numbered_in_file_order(texts, RECORD_ID)
-    return _create(csv_files.with_types(numbered, StructType([*CASE_LINE, *further])), data_dir, REPORTS)
+    reports, further = write_imported_reports(Inputs(spark, data_dir), Workspace(spark, output_dir), source)
+    if as_input:
+        _create(reports.drop("file_id"), data_dir, REPORTS)
+    return case_files.with_listed_columns(reports, further)
 
 
 def import_place_lists(spark: SparkSession, data_dir: str, iso_source: str, centroid_source: str) -> DataFrame:
@@ -61,7 +133,7 @@ def import_place_lists(spark: SparkSession, data_dir: str, iso_source: str, cent
     """
 
     def read_list(source: str, headers: dict[str, str]) -> DataFrame:
-        texts = csv_files.read_text_columns(spark, source)
+        texts = csv_files.read_text_columns(spark, source, list(headers), one_record_per_line=True)
         require_columns(texts.columns, headers, source)
         numbered = csv_files.numbered_in_file_order(texts, "line_no")
         return numbered.select("line_no", *[F.col(header).alias(name) for header, name in headers.items()])

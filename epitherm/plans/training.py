@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from epitherm import storage
 from epitherm.columns import (
     CLIMATE_COLUMNS,
+    DOMAIN_MEAN,
     LABEL,
     LOCAL_MEAN,
     PREDICTION,
@@ -29,16 +30,35 @@ from epitherm.operators.scoring import OutbreakModel
 from epitherm.operators.split import SEED, TEST_SHARE, StratifiedSplit, balanced_weights
 from epitherm.operators.training_set import TrainingSet
 from epitherm.plans.climate import build_climate_features, write_climate_tables
-from epitherm.plans.exploration import table_findings
+from epitherm.plans.exploration import table_findings, table_moments
+from epitherm.plans.imports import decode_grid_files, last_release, write_imported_reports
 from epitherm.plans.training_table import case_reports, labelled, with_written_features
 from epitherm.plans.updates import upsert_grid_deliveries, upsert_incidence_corrections
-from epitherm.session import run_together
+from epitherm.session import parallel_tasks, run_together
 from epitherm.sources.bundle import Bundle, current_version, load_bundle, save_and_reload, save_bundle
+from epitherm.sources.corrected_reports import CorrectedReports
 from epitherm.sources.inputs import Inputs
-from epitherm.sources.schemas import CENTROIDS, GRID, ISO_CODES, REPORTS
+from epitherm.sources.schemas import (
+    CASE_FILES,
+    CASE_LINE,
+    CENTROIDS,
+    GRID,
+    GRID_FILES,
+    IMPORTED_REPORTS,
+    ISO_CODES,
+    REPORTS,
+    STORED_REPORTS,
+    Table,
+)
 from epitherm.sources.workspace import Workspace, records
 
-__all__ = ["train_outbreak_model", "train_without_rate", "extract_train_predict", "retrain_after_updates"]
+__all__ = [
+    "train_outbreak_model",
+    "train_without_rate",
+    "extract_train_predict",
+    "retrain_after_updates",
+    "retrain_from_raw_files",
+]
 
 log = logging.getLogger(__name__)
 
@@ -50,14 +70,13 @@ DEFAULT_EXCLUSIONS = {FULL_MODEL: (), RATE_FREE_MODEL: (RATE,)}
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """How reports are labelled, split and learned from. ``groves`` is explained in ``operators.forest``."""
+    """How reports are labelled, split and learned from."""
 
     threshold: float = OUTBREAK_THRESHOLD
     test_share: float = TEST_SHARE
     seed: int = SEED
     trees: int = forest.TREES
     max_depth: int = forest.MAX_DEPTH
-    groves: int | None = None
     max_categories: int = MAX_CATEGORIES
 
 
@@ -73,6 +92,21 @@ def feature_names(table: DataFrame, exclude: Sequence[str]) -> list[str]:
     return names
 
 
+def reports_of(source: str, inputs: Inputs, workspace: Workspace) -> DataFrame:
+    """The reports, further columns included, of the named table: the input, the corrected or the imported one.
+
+    Corrections hold the declared columns only, so a corrected report keeps its original further ones.
+    """
+    if source == IMPORTED_REPORTS.name:
+        return inputs.spark.read.parquet(workspace.path(source)).drop("file_id")
+    originals = case_reports(inputs)
+    if source == REPORTS.name:
+        return originals
+    corrected = CorrectedReports(workspace).read().select(REPORTS.schema.names)
+    further = originals.drop(*CASE_LINE.names)
+    return corrected.join(further, RECORD_ID, "left") if len(further.columns) > 1 else corrected
+
+
 def split_table(
     reports: DataFrame, inputs: Inputs, workspace: Workspace, settings: TrainingSettings, folds: int = 1
 ) -> tuple[DataFrame, StratifiedSplit]:
@@ -95,7 +129,8 @@ def train_part(
 
 def forest_models(training: TrainingSet, settings: TrainingSettings, depths: Sequence[int]) -> list[OutbreakModel]:
     """Fit one forest per depth on a training set."""
-    forests = forest.fit_forests(training, depths, settings.seed, settings.trees, settings.groves)
+    with training.examples() as examples:
+        forests = [forest.random_forest(settings.trees, depth, settings.seed).fit(examples) for depth in depths]
     return [OutbreakModel(training.features, training.preprocessing, fitted) for fitted in forests]
 
 
@@ -120,11 +155,16 @@ def saved_bundle(inputs: Inputs, workspace: Workspace, name: str = RATE_FREE_MOD
     """Load the named model. If there is none, a standalone run trains it and any other run stops."""
     folder = model_folder(inputs, workspace, name)
     if workspace.standalone and name in DEFAULT_EXCLUSIONS and current_version(inputs.spark, folder) is None:
-        _, bundle = _fit(case_reports(inputs), inputs, workspace, DEFAULT_EXCLUSIONS[name], DEFAULT_SETTINGS)
+        _, bundle = _fit(REPORTS, inputs, workspace, DEFAULT_EXCLUSIONS[name], DEFAULT_SETTINGS)
         save_bundle(inputs.spark, folder, bundle)
     return load_bundle(inputs.spark, folder)
 
 
+def dealt_for_scoring(table: DataFrame) -> DataFrame:
+    """Scoring a row costs hundreds of times as much as moving it, so reports are first dealt out evenly."""
+    return table.repartition(parallel_tasks(table.sparkSession), RECORD_ID)
+
+
 def quality_findings(counts: DataFrame) -> dict:
     """Metrics, class report and confusion matrix from one row of confusion counts, for a report."""
     return {
@@ -135,12 +175,12 @@ def quality_findings(counts: DataFrame) -> dict:
 
 
 def _fit(
-    reports: DataFrame, inputs: Inputs, workspace: Workspace, exclude: Sequence[str], settings: TrainingSettings
+    source: Table, inputs: Inputs, workspace: Workspace, exclude: Sequence[str], settings: TrainingSettings
 ) -> tuple[DataFrame, Bundle]:
     """The training table and the bundle learned from its train rows."""
-    table, split = split_table(reports, inputs, workspace, settings)
+    table, split = split_table(reports_of(source.name, inputs, workspace), inputs, workspace, settings)
     model = forest_model(train_part(table, split, exclude, settings), settings)
-    return table, Bundle(model, settings.threshold, split)
+    return table, Bundle(model, settings.threshold, split, source.name)
 
 
 def _report_training(
@@ -149,6 +189,8 @@ def _report_training(
     findings = {
         "settings": asdict(settings),
         "features": bundle.model.features.names,
+        "numeric_features": [feature.name for feature in bundle.model.preprocessing.numeric],
+        "categorical_features": [feature.name for feature in bundle.model.preprocessing.categorical],
         "dropped_features": bundle.model.preprocessing.dropped,
         "label_source_is_feature": RATE in bundle.model.features.names,
         "train_rows": bundle.split.train_sizes,
@@ -160,7 +202,7 @@ def _report_training(
 
 
 def _train_and_score(
-    reports: DataFrame,
+    source: Table,
     inputs: Inputs,
     workspace: Workspace,
     name: str,
@@ -169,10 +211,10 @@ def _train_and_score(
     also_return: Sequence[str] = (),
 ) -> DataFrame:
     """Fit, save and reload, write the reloaded model's score for every report, and report on the test rows."""
-    table, fitted = _fit(reports, inputs, workspace, exclude, settings)
-    bundle = save_and_reload(inputs.spark, model_folder(inputs, workspace, name), fitted)
+    table, fitted = _fit(source, inputs, workspace, exclude, settings)
+    bundle = save_and_reload(inputs.spark, model_folder(inputs, workspace, name), fitted, table)
     shown = [RECORD_ID, LABEL, *also_return]
-    scored = bundle.model.score(inputs.spread(table, REPORTS), keep=shown).withColumn(SPLIT, bundle.split.side())
+    scored = bundle.model.score(dealt_for_scoring(table), keep=shown).withColumn(SPLIT, bundle.split.side())
     written = workspace.write_result(f"report_scores_{name}", scored.select(*shown, SPLIT, PREDICTION, PROBABILITY))
     _report_training(written.where(F.col(SPLIT) == "test"), bundle, workspace, name, settings)
     return written
@@ -187,7 +229,7 @@ def train_outbreak_model(
     known rate already says. ``train_without_rate`` trains the one that can predict.
     """
     inputs = Inputs(spark, data_dir)
-    return _train_and_score(case_reports(inputs), inputs, Workspace(spark, output_dir), FULL_MODEL, (), settings)
+    return _train_and_score(REPORTS, inputs, Workspace(spark, output_dir), FULL_MODEL, (), settings)
 
 
 def train_without_rate(
@@ -199,7 +241,7 @@ def train_without_rate(
 ) -> DataFrame:
     """Train, judge and save the forest that works without a known rate, and score all reports with it."""
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, output_dir)
-    return _train_and_score(case_reports(inputs), inputs, workspace, RATE_FREE_MODEL, exclude, settings)
+    return _train_and_score(REPORTS, inputs, workspace, RATE_FREE_MODEL, exclude, settings)
 
 
 def retrain_after_updates(
@@ -215,10 +257,35 @@ def retrain_after_updates(
         lambda: upsert_incidence_corrections(spark, data_dir, workspace.root),
         lambda: upsert_grid_deliveries(spark, data_dir, workspace.root),
     )
-    reports = corrected.select(REPORTS.schema.names)
-    write_climate_tables(inputs, workspace, grid, reports)
+    write_climate_tables(inputs, workspace, grid, corrected)
     exclude = DEFAULT_EXCLUSIONS[RATE_FREE_MODEL]
-    return _train_and_score(reports, inputs, workspace, RATE_FREE_MODEL, exclude, settings, also_return=[LOCAL_MEAN])
+    return _train_and_score(STORED_REPORTS, inputs, workspace, RATE_FREE_MODEL, exclude, settings, [LOCAL_MEAN])
+
+
+def retrain_from_raw_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Go from raw NetCDF and CSV case files to a new rate-free model that learns from further case columns too.
+
+    A further column is a feature if some report has a value in it and it is not named like a
+    column of the training table. The earlier model stays in service until the new one is saved.
+    """
+    inputs, workspace = Inputs(spark, data_dir), Workspace(spark, output_dir).for_whole_chain()
+    for table in (CASE_FILES, GRID_FILES):
+        inputs.require(table)
+    (reports, further), grid = run_together(
+        spark,
+        lambda: write_imported_reports(inputs, workspace),
+        lambda: storage.checkpoint(last_release(decode_grid_files(spark, data_dir, workspace.root), "file_id")),
+    )
+    write_climate_tables(inputs, workspace, grid, reports)
+
+    taken = (RECORD_ID, LABEL, *CLIMATE_COLUMNS)
+    exclude = [RATE, *(column.stored_as for column in further if column.name in taken or not column.has_values)]
+    feature_count = F.lit(len(CASE_LINE) + len(further) + len(CLIMATE_COLUMNS) - len(exclude)).alias("feature_count")
+    climate = [DOMAIN_MEAN, LOCAL_MEAN]
+    scores = _train_and_score(IMPORTED_REPORTS, inputs, workspace, RATE_FREE_MODEL, exclude, settings, climate)
+    return scores.select(RECORD_ID, LABEL, *climate, feature_count, SPLIT, PREDICTION, PROBABILITY)
 
 
 def extract_train_predict(
@@ -226,21 +293,20 @@ def extract_train_predict(
 ) -> DataFrame:
     """Go from raw grid and reports to a saved model, and predict the first report with the reloaded model."""
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, output_dir).for_whole_chain()
-    reports = case_reports(inputs)
     if inputs.has(GRID):
         build_climate_features(spark, data_dir, workspace.root)
     else:
         log.warning("No grid at %s; climate features of an earlier run are used if there are any", inputs.path(GRID))
 
-    table, fitted = _fit(reports, inputs, workspace, (), settings)
+    table, fitted = _fit(REPORTS, inputs, workspace, (), settings)
     bundle, findings = run_together(
         spark,
-        lambda: save_and_reload(spark, model_folder(inputs, workspace, FULL_MODEL), fitted),
-        lambda: table_findings(table),
+        lambda: save_and_reload(spark, model_folder(inputs, workspace, FULL_MODEL), fitted, table),
+        lambda: table_findings(table, table_moments(table)),
     )
     workspace.report("training_table", findings)
     model, split = bundle.model, bundle.split
-    test_scores = model.score(inputs.spread(table.where(split.is_test()), REPORTS), keep=[LABEL])
+    test_scores = model.score(dealt_for_scoring(table.where(split.is_test())), keep=[LABEL])
     prediction = model.score(table.orderBy(RECORD_ID).limit(1), keep=[RECORD_ID, LABEL]).select(
         *[name for name in (RECORD_ID, REPORT_YEAR, REPORT_PLACE, *CLIMATE_COLUMNS) if name in table.columns],
         LABEL,

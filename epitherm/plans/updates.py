@@ -9,25 +9,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitherm.columns import LABEL, RECORD_ID, REPORT_YEAR
+from epitherm.columns import LABEL, REPORT_YEAR
 from epitherm.operators.features import Climate
 from epitherm.operators.grid import grid_year, yearly_features
 from epitherm.operators.nearest import GridAxes, axis_values
 from epitherm.operators.places import local_means_from_cells, local_yearly_means
-from epitherm.operators.revisions import (
-    CORRECTION_VERSION,
-    DELIVERY_VERSION,
-    READING_KEY,
-    id_block,
-    is_usable_delivery,
-    usable_deliveries,
-)
+from epitherm.operators.revisions import DELIVERY_VERSION, READING_KEY, is_usable_delivery, usable_deliveries
 from epitherm.plans.climate import CLIMATE_TABLES, build_climate_features, monthly_rows, write_climate_tables
-from epitherm.plans.grid import gridded_rows
+from epitherm.plans.grid import gridded_years
 from epitherm.plans.places import stored_places
 from epitherm.plans.training_table import labelled
 from epitherm.session import run_together
 from epitherm.sources import schemas
+from epitherm.sources.corrected_reports import CorrectedReports
 from epitherm.sources.inputs import Inputs
 from epitherm.sources.keyed_table import KeyedTable
 from epitherm.sources.workspace import Workspace
@@ -56,28 +50,27 @@ def upsert_grid_deliveries(spark: SparkSession, data_dir: str, output_dir: str |
     return grid.read().select(*schemas.GRID.schema.names, "delivery_id")
 
 
-def upsert_incidence_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_incidence_corrections(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compact: bool = False
+) -> DataFrame:
     """Apply corrections, late reports and withdrawals to the stored reports, and label them anew.
 
-    The first run stores the reports. A withdrawn record stays behind as a marked row with its
-    version, so that an older correction that arrives late cannot bring it back.
+    The first run stores the reports. After that a run only appends its winning corrections to a
+    log that is merged on reading; ``compact`` folds the log into a new copy of the table.
     """
-    inputs, workspace = Inputs(spark, data_dir), Workspace(spark, output_dir)
-    corrections, originals = (
-        labelled(inputs.read(table)).withColumn("id_block", id_block())
-        for table in (schemas.CORRECTIONS, schemas.REPORTS)
-    )
-    reports = KeyedTable(workspace, schemas.STORED_REPORTS, [RECORD_ID], CORRECTION_VERSION)
-    reports.merge(corrections, originals)
-    return reports.read().where("withdrawn IS NOT TRUE").select(*schemas.REPORTS.schema.names, LABEL, "correction_id")
+    inputs, reports = Inputs(spark, data_dir), CorrectedReports(Workspace(spark, output_dir))
+    reports.take_in(inputs.read(schemas.CORRECTIONS), inputs.read(schemas.REPORTS))
+    if compact:
+        reports.compact()
+    return labelled(reports.read()).select(*schemas.REPORTS.schema.names, LABEL, "correction_id")
 
 
 def refresh_climate_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take in the grid deliveries and update the written climate tables in the years they affect.
 
-    The tables end up as a full build on the updated grid would leave them. ``year_delivered``
-    says whether the feed has readings for the row's year. The feed decides which years are
-    refreshed, so it must hold every delivery since the last refresh.
+    The tables end up as a full build on the updated grid would leave them, followed by a backfill
+    if there was one. ``year_delivered`` says whether the feed has readings for the row's year. The
+    feed decides which years are refreshed, so it must hold every delivery since the last refresh.
     """
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, output_dir)
     deliveries, grid = usable_deliveries(inputs.read(schemas.DELIVERIES)), _stored_grid(workspace)
@@ -116,7 +109,7 @@ def _refresh_years(
     domain, cell_means, old_axes, same_axes = run_together(
         inputs.spark,
         replace_domain_tables,
-        lambda: replace(schemas.GRIDDED_YEARLY, gridded_rows(readings)),
+        lambda: replace(schemas.GRIDDED_YEARLY, gridded_years(inputs, workspace, readings, years)),
         lambda: GridAxes.of_values(known_values),
         new_values.isEmpty,
     )

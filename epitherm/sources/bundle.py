@@ -8,29 +8,26 @@ at a single moment and a stop while saving leaves the old one in service.
 import re
 from dataclasses import asdict, dataclass
 
-import numpy as np
 from pyspark.ml import classification
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from epitherm import storage
 from epitherm.errors import JobError, MissingInputError
-from epitherm.operators.forest import Forest
 from epitherm.operators.preprocessing import Preprocessing
 from epitherm.operators.scoring import OutbreakModel
 from epitherm.operators.split import StratifiedSplit
+from epitherm.session import run_together
 
 MANIFEST = "manifest.json"
 CLASSIFIER = "classifier"
-MANIFEST_PARTS = ("classifier_type", "features", "preprocessing", "threshold", "split")
+MANIFEST_PARTS = ("classifier_type", "features", "preprocessing", "threshold", "split", "source")
 
-PROBE_COUNT = 16
+PROBE_ROWS = 200
 
 CLASSIFIER_TYPES = {
     model_type.__name__: model_type
     for model_type in (
-        Forest,
         classification.RandomForestClassificationModel,
         classification.DecisionTreeClassificationModel,
         classification.LogisticRegressionModel,
@@ -41,11 +38,12 @@ CLASSIFIER_TYPES = {
 
 @dataclass(frozen=True)
 class Bundle:
-    """A model, the outbreak threshold it was trained for, and the split that says which reports it never saw."""
+    """A model, its outbreak threshold, and the split that says which reports of the table ``source`` it never saw."""
 
     model: OutbreakModel
     threshold: float
     split: StratifiedSplit
+    source: str
 
 
 def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
@@ -75,6 +73,7 @@ def save_bundle(spark: SparkSession, folder: str, bundle: Bundle) -> str:
         "preprocessing": model.preprocessing.to_dict(),
         "threshold": bundle.threshold,
         "split": asdict(bundle.split),
+        "source": bundle.source,
     }
     storage.write_json(spark, f"{path}/{MANIFEST}", manifest)
     storage.write_text(spark, f"{path}/{storage.COMPLETE_MARKER}")
@@ -98,20 +97,13 @@ def load_bundle(spark: SparkSession, folder: str) -> Bundle:
         Preprocessing.from_dict(manifest["preprocessing"]),
         CLASSIFIER_TYPES[manifest["classifier_type"]].load(f"{path}/{CLASSIFIER}"),
     )
-    return Bundle(model, manifest["threshold"], StratifiedSplit.from_dict(manifest["split"]))
+    return Bundle(model, manifest["threshold"], StratifiedSplit.from_dict(manifest["split"]), manifest["source"])
 
 
-def save_and_reload(spark: SparkSession, folder: str, bundle: Bundle) -> Bundle:
-    """Save the bundle and return it as read back, after checking that it still gives the same scores."""
-    save_bundle(spark, folder, bundle)
-    reloaded = load_bundle(spark, folder)
-    if _behaviour(reloaded.model) != _behaviour(bundle.model):
+def save_and_reload(spark: SparkSession, folder: str, bundle: Bundle, rows: DataFrame) -> Bundle:
+    """Save the bundle and return it as read back, after checking on some of ``rows`` that it scores as before."""
+    _, probes = run_together(spark, lambda: save_bundle(spark, folder, bundle), rows.limit(PROBE_ROWS).toArrow)
+    reloaded, probes = load_bundle(spark, folder), spark.createDataFrame(probes, rows.schema)
+    if reloaded.model.score(probes).collect() != bundle.model.score(probes).collect():
         raise JobError(f"The model reloaded from {folder} does not score as it did before it was saved")
     return reloaded
-
-
-def _behaviour(model: OutbreakModel) -> tuple:
-    """How rows become vectors, and what the classifier makes of vectors spread over the standardized range."""
-    probes = np.random.default_rng(0).normal(size=(PROBE_COUNT, model.preprocessing.model_width))
-    scores = [model.classifier.predictRaw(Vectors.dense(probe)).toArray().tolist() for probe in probes]
-    return model.features, model.preprocessing, scores

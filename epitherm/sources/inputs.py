@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from epitherm import storage
 from epitherm.errors import MissingInputError, require_columns
 from epitherm.functions.values import quoted, without_nan
+from epitherm.session import parallel_tasks
 from epitherm.sources.schemas import Table
 
 # With less input per core than the first size Spark plans too few tasks, and with more than the
@@ -16,6 +17,8 @@ from epitherm.sources.schemas import Table
 SMALLEST_SPLIT = 4 * 1024 * 1024
 LARGEST_SPLIT = 128 * 1024 * 1024
 
+RAW_BYTES_PER_TASK = 32 * 1024 * 1024
+
 
 def occupies_all_cores(scan: DataFrame, path: str) -> bool:
     """Whether reading ``path`` gives every core some rows."""
@@ -26,6 +29,11 @@ def occupies_all_cores(scan: DataFrame, path: str) -> bool:
     return bytes_per_core >= LARGEST_SPLIT
 
 
+def parsing_tasks(spark: SparkSession, path: str) -> int:
+    """Partitions for parsing the raw text stored at ``path``; their number grows with it."""
+    return max(parallel_tasks(spark), storage.size_in_bytes(spark, path) // RAW_BYTES_PER_TASK)
+
+
 def spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores, by ``keys`` if there are any, which saves a sort."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

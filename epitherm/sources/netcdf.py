@@ -1,14 +1,19 @@
 """NetCDF climate files as the long-form temperature grid."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from epitherm import storage
 from epitherm.errors import MissingInputError
+from epitherm.operators.archive import flatten_tiles
 from epitherm.session import parallel_tasks
 from epitherm.sources import netcdf_slabs
+from epitherm.sources.schemas import ARCHIVE, STRING, struct
 
 cloudpickle.register_pickle_by_value(netcdf_slabs)
 
@@ -27,9 +32,24 @@ def read_grid_files(
     if not storage.exists(spark, path):
         raise MissingInputError(f"Grid files not found at {path}")
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.nc", recursiveFileLookup=True).load(path)
+    tasks, slab_schema = parallel_tasks(spark), StructType.fromDDL(netcdf_slabs.SLAB_SCHEMA)
     lister = partial(netcdf_slabs.list_slabs, name=variable, values_per_slab=values_per_slab)
-    tasks = parallel_tasks(spark)
-    slabs = files.select("path").coalesce(tasks).mapInArrow(lister, netcdf_slabs.SLAB_SCHEMA)
-    return slabs.repartition(tasks, "path", "step", "first_row").mapInArrow(
-        partial(netcdf_slabs.decode_slabs, name=variable), netcdf_slabs.READING_SCHEMA
-    )
+    slabs = _expanded(files.select("path").coalesce(tasks), lister, slab_schema)
+    dealt = slabs.repartition(tasks, "path", "step", "first_row")
+    tile_schema = StructType([*struct(tile_id=STRING), *ARCHIVE.schema[1:]])
+    tiles = _expanded(dealt, partial(netcdf_slabs.decode_slab, name=variable), tile_schema)
+    return flatten_tiles(tiles, deal_strips=False).withColumnRenamed("tile_id", "path")
+
+
+def decode_file_contents(files: DataFrame, variable: str = "t2m", values_per_slab: int = VALUES_PER_SLAB) -> DataFrame:
+    """Files that are held in a table (``file_id``, ``content``) as tiles of bounded size, like those of the archive.
+
+    ``tile_id`` is the file's id. A file that cannot be read to its end gives no tile, but one row
+    with its ``problem``.
+    """
+    decode = partial(netcdf_slabs.decode_content, name=variable, values_per_slab=values_per_slab)
+    return _expanded(files.select("file_id", "content"), decode, StructType([*ARCHIVE.schema, *struct(problem=STRING)]))
+
+
+def _expanded(rows: DataFrame, expand: Callable, schema: StructType) -> DataFrame:
+    return rows.mapInArrow(partial(netcdf_slabs.expand_rows, expand=expand, schema=to_arrow_schema(schema)), schema)

@@ -1,4 +1,4 @@
-"""What a task does with a NetCDF file: list its slabs, or decode one of them.
+"""What a task does with a NetCDF file: list its slabs, or decode them as tiles.
 
 The classic formats (CDF-1, CDF-2 and CDF-5) store arrays uncompressed at offsets given in the
 header, so any part can be fetched with a range read. This module travels to the executors by
@@ -23,9 +23,8 @@ CLASSIC_SIGNATURES = (b"CDF\x01", b"CDF\x02", b"CDF\x05")
 GREGORIAN_CALENDARS = ("standard", "gregorian", "proleptic_gregorian")
 SECONDS_PER_UNIT = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
-MIN_ROWS_PER_BATCH = 10_000
+VALUES_PER_BATCH = 250_000
 SLAB_SCHEMA = "path string, step bigint, first_row bigint, row_count bigint"
-READING_SCHEMA = "path string, valid_time date, latitude double, longitude double, t2m float"
 
 # ``lengths`` maps dimension names to sizes; the unlimited dimension has size 0.
 Variable = namedtuple("Variable", "lengths attributes dtype begin")
@@ -75,7 +74,7 @@ class ClassicFile:
         return math.prod(list(variable.lengths.values())[1:]) * variable.dtype.itemsize
 
     def _integer(self, width: int | None = None) -> int:
-        return int.from_bytes(self._stream.read(width or self._count_width), "big")
+        return int(np.frombuffer(self._stream.read(width := width or self._count_width), f">u{width}", 1)[0])
 
     def _entries(self) -> range:
         self._integer(4)
@@ -120,49 +119,64 @@ def _day(grid_file: ClassicFile, axis: str, step: int) -> date:
     return (pd.Timestamp(origin).to_pydatetime() + timedelta(seconds=round(seconds))).date()
 
 
-def list_slabs(batches, name: str, values_per_slab: int):
-    """For each file path, the runs of latitude rows into which its time steps are cut."""
-    for batch in batches:
-        slabs = []
-        for path in batch["path"].to_pylist():
-            with _opened(path) as grid_file:
-                _axes(grid_file, name)
-                steps, rows, columns = grid_file.shape(name)
-            height = max(1, values_per_slab // columns)
-            for step in range(steps):
-                slabs += [
-                    {"path": path, "step": step, "first_row": first, "row_count": min(height, rows - first)}
-                    for first in range(0, rows, height)
-                ]
-        if slabs:
-            yield pa.RecordBatch.from_pylist(slabs)
-
-
-def decode_slabs(batches, name: str):
-    """For each slab, one row per cell. Small slabs are handed to Spark together."""
-    waiting, row_count = [], 0
-    for batch in batches:
-        for slab in batch.to_pylist():
-            waiting.append(_decode(name, **slab))
-            row_count += waiting[-1].num_rows
-            if row_count >= MIN_ROWS_PER_BATCH:
-                yield pa.concat_batches(waiting)
-                waiting, row_count = [], 0
-    if waiting:
-        yield pa.concat_batches(waiting)
-
-
-def _decode(name: str, path: str, step: int, first_row: int, row_count: int) -> pa.RecordBatch:
+def _slabs(grid_file: ClassicFile, name: str, values_per_slab: int) -> list[dict]:
+    """The runs of latitude rows into which the time steps are cut. A file that ends too early is refused."""
+    _axes(grid_file, name)
+    for variable in grid_file.variables:
+        steps, *inner = grid_file.shape(variable) or [1]
+        grid_file.read(variable, max(steps - 1, 0), math.prod(inner) - 1, min(steps, 1))
+    steps, rows, columns = grid_file.shape(name)
+    height = max(1, values_per_slab // columns)
+    return [
+        {"step": step, "first_row": first, "row_count": min(height, rows - first)}
+        for step in range(steps)
+        for first in range(0, rows, height)
+    ]
+
+
+def _tile(grid_file: ClassicFile, name: str, step: int, first_row: int, row_count: int) -> dict:
+    time, latitude, longitude = _axes(grid_file, name)
+    width = grid_file.shape(name)[2]
+    readings = grid_file.read(name, step, first_row * width, row_count * width).astype(np.float32)
+    return {
+        "valid_time": _day(grid_file, time, step),
+        "latitudes": grid_file.read(latitude, first_row, 0, row_count),
+        "longitudes": grid_file.read(longitude, 0, 0, width),
+        "t2m": list(readings.reshape(row_count, width)),
+    }
+
+
+def list_slabs(path: str, name: str, values_per_slab: int):
+    """The slabs of the file at ``path``."""
     with _opened(path) as grid_file:
-        time, latitude, longitude = _axes(grid_file, name)
-        width = grid_file.shape(name)[2]
-        readings = grid_file.read(name, step, first_row * width, row_count * width)
-        return pa.record_batch(
-            {
-                "path": pa.repeat(pa.scalar(path, pa.string()), len(readings)),
-                "valid_time": pa.repeat(pa.scalar(_day(grid_file, time, step), pa.date32()), len(readings)),
-                "latitude": np.repeat(grid_file.read(latitude, first_row, 0, row_count), width),
-                "longitude": np.tile(grid_file.read(longitude, 0, 0, width), row_count),
-                "t2m": pa.array(readings.astype(np.float32), from_pandas=True),
-            }
-        )
+        return [{"path": path, **slab} for slab in _slabs(grid_file, name, values_per_slab)]
+
+
+def decode_slab(path: str, name: str, **slab: int):
+    """One slab of the file at ``path`` as a tile, fetched by range reads."""
+    with _opened(path) as grid_file:
+        return [{"tile_id": path, **_tile(grid_file, name, **slab)}]
+
+
+def decode_content(file_id: int, content: bytes | None, name: str, values_per_slab: int):
+    """The tiles of a file that is given as bytes, or one row with the ``problem`` that rules it out."""
+    try:
+        grid_file = ClassicFile(io.BytesIO(content))
+        slabs = _slabs(grid_file, name, values_per_slab)
+        for slab in slabs:
+            _day(grid_file, _axes(grid_file, name)[0], slab["step"])
+    except (LookupError, ValueError, ArithmeticError) as problem:
+        return [{"tile_id": file_id, "problem": repr(problem)}]
+    return ({"tile_id": file_id, **_tile(grid_file, name, **slab)} for slab in slabs)
+
+
+def expand_rows(batches, expand, schema: pa.Schema):
+    """Call ``expand`` with the columns of each row, and hand the rows that it gives to Spark in bounded batches."""
+    waiting, values = [], 0
+    for row in (row for batch in batches for source in batch.to_pylist() for row in expand(**source)):
+        waiting.append(row)
+        values += 100 + sum(map(len, row.get("t2m", ())))
+        if values >= VALUES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(waiting, schema)
+            waiting, values = [], 0
+    yield pa.RecordBatch.from_pylist(waiting, schema)

@@ -92,6 +92,8 @@ REQUESTS = Table(
     ),
 )
 UPLOADS = Table("scoring_uploads", struct(upload_id=BIGINT, uploaded_at=TIMESTAMP, file_name=STRING, csv_text=STRING))
+CASE_FILES = Table("case_files", struct(file_id=BIGINT, file_name=STRING, csv_text=STRING))
+GRID_FILES = Table("grid_files", struct(file_id=BIGINT, file_name=STRING, content=T.BinaryType()))
 
 # Outputs that later jobs read again, found as <output folder>/<name>.
 PLACES = Table("place_reference", struct(m49=BIGINT, lat=DOUBLE, lon=DOUBLE, name=STRING))
@@ -111,16 +113,8 @@ QUARANTINED_DELIVERIES = Table(
     "quarantined_deliveries", struct(delivery_id=BIGINT, issued_at=TIMESTAMP, **_READING, issue_year=INT), "issue_year"
 )
 UPLOAD_COUNTS = Table("upload_prediction_counts", struct(upload_id=BIGINT, prediction_outbreak=INT, row_count=BIGINT))
-STORED_REPORTS = Table(
-    "stored_reports",
-    struct(
-        record_id=BIGINT,
-        **_REPORT,
-        outbreak=INT,
-        withdrawn=BOOLEAN,
-        issued_at=TIMESTAMP,
-        correction_id=BIGINT,
-        id_block=INT,
-    ),
-    "id_block",
-)
+STORED_REPORTS = Table("stored_reports", CORRECTIONS.schema)
+DECODED_READINGS = Table("decoded_readings", struct(file_id=BIGINT, **_READING))
+
+# Its further columns depend on the case files.
+IMPORTED_REPORTS = Table("imported_reports", struct(record_id=BIGINT, file_id=BIGINT, **_REPORT))

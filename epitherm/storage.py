@@ -19,6 +19,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, with the scheme of the cluster's default file system if it names none."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)
@@ -113,9 +119,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 class StagingFolder:
     """A new, uniquely named folder below ``parent``; the only kind that the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
         self._spark = spark
-        self.path = f"{parent}/{uuid.uuid4().hex}"
+        self.path = f"{parent}/{prefix}{uuid.uuid4().hex}"
 
     def discard(self) -> None:
         """Remove the folder, marker first, so that a half-removed one never looks complete."""

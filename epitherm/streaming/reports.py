@@ -7,39 +7,25 @@ from epitherm.columns import LABEL, RATE, RECORD_ID, REPORT_PLACE, REPORT_YEAR,
 from epitherm.functions.measures import OUTBREAK_THRESHOLD, outbreak_label
 from epitherm.operators.features import Climate, year_and_place
 from epitherm.operators.joins import distinct_keys
-from epitherm.operators.outbreaks import outbreak_counts
-from epitherm.operators.revisions import CORRECTION_VERSION, id_block, latest
+from epitherm.operators.revisions import CORRECTION_VERSION
 from epitherm.plans.climate import climate_of
 from epitherm.plans.training_table import labelled
-from epitherm.session import cached, run_together
+from epitherm.session import run_together
 from epitherm.sources.inputs import Inputs
-from epitherm.sources.keyed_table import KeyedTable
-from epitherm.sources.schemas import BIGINT, CORRECTIONS, INT, REPORTS, TIMESTAMP, Table, struct
+from epitherm.sources.schemas import BIGINT, CORRECTIONS, INT, REPORTS, Table, struct
+from epitherm.sources.versioned_table import VersionedTable
 from epitherm.sources.workspace import Workspace
 from epitherm.storage import checkpoint
 from epitherm.streaming.pacing import UNTIL_CAUGHT_UP, Pacing
 
 __all__ = ["stream_label_reports", "stream_corrected_outbreak_counts"]
 
-_COUNTS = struct(year=INT, m49=BIGINT, report_count=BIGINT, outbreak_count=BIGINT)
-_COUNTED_AS = struct(year=INT, m49=BIGINT, outbreak=INT)
+_COUNTS = {"report_count": BIGINT, "outbreak_count": BIGINT}
 
-UNCORRECTED_COUNTS = Table("uncorrected_outbreak_counts", _COUNTS)
-LIVE_COUNTS = Table("live_outbreak_counts", _COUNTS)
+LIVE_COUNTS = Table("live_outbreak_counts", struct(year=INT, m49=BIGINT, **_COUNTS))
 
-# For each corrected record, how it was counted at first and how it counts now; null is "not at all".
-CORRECTION_LEDGER = Table(
-    "correction_ledger",
-    struct(
-        record_id=BIGINT,
-        issued_at=TIMESTAMP,
-        correction_id=BIGINT,
-        original=_COUNTED_AS,
-        corrected=_COUNTED_AS,
-        id_block=INT,
-    ),
-    "id_block",
-)
+# What the corrections of each batch have added to and taken from the counts, record by record.
+MOVES = Table("correction_moves", struct(record_id=BIGINT, year=INT, m49=BIGINT, **_COUNTS, batch=BIGINT), "batch")
 
 
 def stream_label_reports(
@@ -65,33 +51,38 @@ def _counted_as() -> Column:
     return F.struct(*year_and_place(), outbreak_label().alias(LABEL))
 
 
-def _ledger_entries(corrections: DataFrame, reports: DataFrame) -> DataFrame:
-    """The batch's winning correction of each record, beside the report it corrects, if there is one."""
-    effects = corrections.select(
-        RECORD_ID, *CORRECTION_VERSION, F.when(F.expr("withdrawn IS NOT TRUE"), _counted_as()).alias("corrected")
-    )
-    count, first_id, last_id = corrections.agg(F.count("*"), F.min(RECORD_ID), F.max(RECORD_ID)).first()
-    in_id_range = reports.where(F.col(RECORD_ID).between(F.lit(first_id), F.lit(last_id)))
-    originals = in_id_range.join(distinct_keys(corrections, [RECORD_ID], count), RECORD_ID, "left_semi")
-    entries = latest(effects, [RECORD_ID], CORRECTION_VERSION).join(
-        originals.select(RECORD_ID, _counted_as().alias("original")), RECORD_ID, "left"
-    )
-    return entries.withColumn("id_block", id_block())
-
-
-def _corrected_counts(uncorrected: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Take each corrected record out of its first group and put it into its present one."""
-    moves = (
-        ledger.selectExpr("stack(2, original, -1L, corrected, 1L) AS (counted, sign)")
-        .where("counted IS NOT NULL")
-        .selectExpr("counted.year", "counted.m49", "sign AS report_count", f"sign * counted.{LABEL} AS outbreak_count")
-    )
-    totals = (
-        uncorrected.unionByName(moves)
-        .groupBy(*YEAR_AND_PLACE)
-        .agg(F.sum("report_count").alias("report_count"), F.sum("outbreak_count").alias("outbreak_count"))
-    )
-    return totals.where("report_count > 0")
+def _record_states(reports: DataFrame, corrections: DataFrame) -> DataFrame:
+    """For each record that a batch touches, how it was first reported and what its winning correction says.
+
+    The state store holds both, so a correction finds its report by key. In a stream the current
+    time is that of the batch, also when it is replayed, and so tells which reports have just come.
+    """
+    corrected = F.when(F.expr("withdrawn IS NOT TRUE"), _counted_as()).alias("counted")
+    changes = corrections.select(RECORD_ID, F.struct(*CORRECTION_VERSION, corrected).alias("correction"))
+    events = reports.select(RECORD_ID, _counted_as().alias("original")).unionByName(changes, allowMissingColumns=True)
+    is_new = F.expr("min(IF(original IS NOT NULL, seen_at, NULL)) = max(seen_at) AS is_new")
+    by_record = events.withColumn("seen_at", F.current_timestamp()).groupBy(RECORD_ID)
+    return by_record.agg(F.max("original").alias("original"), F.max("correction").alias("correction"), is_new)
+
+
+def _counted(records: DataFrame, how: str, sign: int) -> DataFrame:
+    """Rows that add each record to the group in column ``how``, or take it away."""
+    counts = [f"{sign}L AS report_count", f"{sign}L * {how}.{LABEL} AS outbreak_count"]
+    return records.where(f"{how} IS NOT NULL").selectExpr(RECORD_ID, f"{how}.year", f"{how}.m49", *counts)
+
+
+def _net(signed: DataFrame, *keys: str) -> DataFrame:
+    totals = signed.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _COUNTS])
+    return totals.where("report_count != 0 OR outbreak_count != 0")
+
+
+def _new_moves(records: DataFrame, earlier_moves: DataFrame) -> DataFrame:
+    """What is still to be moved so that each record counts as corrected rather than as first reported."""
+    corrected = records.where("correction IS NOT NULL")
+    made = earlier_moves.join(distinct_keys(corrected, [RECORD_ID], corrected.count()), RECORD_ID, "left_semi")
+    undone = made.drop("batch").withColumns({name: -F.col(name) for name in _COUNTS})
+    due = _counted(corrected, "correction.counted", 1).union(_counted(corrected, "original", -1))
+    return _net(due.unionByName(undone), RECORD_ID, *YEAR_AND_PLACE)
 
 
 def stream_corrected_outbreak_counts(
@@ -99,25 +90,20 @@ def stream_corrected_outbreak_counts(
 ) -> DataFrame:
     """Keep outbreak counts per year and place current while corrections change, move and withdraw reports.
 
-    The reports are a fixed starting point and are counted once. After that only a ledger of the
-    corrected records is kept, and the counts are the starting counts plus the ledger's moves.
+    Every report is read once, into the stream's state. Each batch publishes the next version of
+    the counts: the one before, plus the reports that are new, plus the moves of its corrections.
     """
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, output_dir)
-    reports = inputs.read(REPORTS)
-    ledger = KeyedTable(workspace, CORRECTION_LEDGER, [RECORD_ID], CORRECTION_VERSION)
-    if not workspace.has(UNCORRECTED_COUNTS):
-        workspace.write(UNCORRECTED_COUNTS, outbreak_counts(reports))
-
-    def publish_counts() -> None:
-        workspace.write(LIVE_COUNTS, _corrected_counts(workspace.read(UNCORRECTED_COUNTS), ledger.read()))
-
-    def take_in(corrections: DataFrame, _batch_id: int) -> None:
-        with cached(_ledger_entries(corrections, reports)) as entries:
-            ledger.merge(entries)
-        publish_counts()
-
-    feed = inputs.stream(CORRECTIONS, pacing.files_per_batch)
-    pacing.run(feed.writeStream.foreachBatch(take_in), workspace, LIVE_COUNTS.name)
-    if not workspace.has(LIVE_COUNTS):
-        publish_counts()
-    return workspace.read(LIVE_COUNTS)
+    counts = VersionedTable(workspace, LIVE_COUNTS)
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        records = checkpoint(batch)
+        if counts.version() != batch_id:
+            moves = _new_moves(records, workspace.read_or_empty(MOVES).where(F.col("batch") < batch_id))
+            moves = workspace.write_result(f"{MOVES.name}/batch={batch_id}", moves)
+            deltas = moves.union(_counted(records.where("is_new"), "original", 1)).drop(RECORD_ID)
+            counts.publish(batch_id, _net(counts.read().union(deltas), *YEAR_AND_PLACE))
+
+    states = _record_states(*(inputs.stream(table, pacing.files_per_batch) for table in (REPORTS, CORRECTIONS)))
+    pacing.run(states.writeStream.outputMode("update").foreachBatch(take_in), workspace, LIVE_COUNTS.name)
+    return counts.read()

@@ -2,7 +2,9 @@
 
 import json
 import math
+import threading
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -16,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from epitherm.sources import schemas
 
 NAN = float("nan")
+PYTHON_STEPS = "BatchEvalPython|ArrowEvalPython|MapInArrow|MapInPandas"
 
 INPUT_TABLES = (
     schemas.REPORTS,
@@ -134,3 +137,25 @@ def roc_auc(labels: pd.Series, scores: pd.Series) -> float:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def repeated_losses(spark):
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose_everything_now_and_then():
+        # The pauses grow, so that a job gets through even on a slow machine.
+        pause = 0.3
+        while not finished.wait(pause):
+            pause *= 1.2
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for rdd_id in spark._jsc.getPersistentRDDs().keySet().toArray():
+                environment.blockManager().removeRdd(rdd_id)
+
+    thread = threading.Thread(target=lose_everything_now_and_then)
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()

@@ -8,12 +8,11 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from epitherm import cli
-from epitherm.errors import UnusableDataError
-from epitherm.plans.imports import import_case_files, import_grid_files, import_place_lists
+from epitherm.plans.imports import decode_grid_files, import_grid_files, import_place_lists
+from epitherm.sources import schemas
 from epitherm.sources.netcdf import read_grid_files
-from tests.support import assert_same_rows, read_json, tuples
+from tests.support import assert_same_rows, read_json, write_table
 
-KEY_HEADER = "dim_time,dim_geo_code_m49,rate_per_1000_nl"
 TYPE_CODES = {"|S1": 2, ">i2": 3, ">i4": 4, ">f4": 5, ">f8": 6, ">i8": 10}
 MONTHS = [date(1999, 12, 1), date(2000, 1, 1)]
 LATITUDES, LONGITUDES = [1.5, 0.0, -1.5], [10.0, 10.25, 10.5]
@@ -101,45 +100,14 @@ def test_the_later_of_two_grid_files_wins_and_no_input_is_overwritten(spark, tmp
         import_grid_files(spark, data, str(tmp_path / "grids"))
 
 
-def test_case_files_keep_their_order_and_further_columns(spark, tmp_path, data, settings):
-    settings("spark.sql.files.maxPartitionBytes", "500")
-    header = "DIM_TIME,DIM_GEO_CODE_M49,RATE_PER_1000_NL,GEO.NAME,Upper Bound\n"
-    (tmp_path / "cases").mkdir()
-    (tmp_path / "cases" / "a.csv").write_text(header + '1899,004,NA,"A, b",N/A\n')
-    (tmp_path / "cases" / "b.csv").write_text(header + "".join(f"{1900 + n},8,1.5,7,{n}\n" for n in range(100)))
-    reports = import_case_files(spark, data, str(tmp_path / "cases"))
-    assert reports.columns[:4] == ["record_id", "dim_time", "dim_geo_code_m49", "rate_per_1000_nl"]
-    assert reports.columns[4:] == ["GEO.NAME", "Upper Bound"]
-    assert sorted(tuples(reports)) == [
-        (1, 1899, 4, None, "A, b", None),
-        *((n + 2, 1900 + n, 8, 1.5, "7", float(n)) for n in range(100)),
-    ]
-
-
-@pytest.mark.parametrize(
-    ("text", "complaint"),
-    [
-        # These files are damaged on purpose.
-        ("", "no readable header"),
-        ("RATE_PER_1000_NL\n1\n", "absent from .*: dim_time, dim_geo_code_m49"),
-        (f"{KEY_HEADER}\n2020.5,4,1\n", "dim_time must be int but holds: 2020.5"),
-        (f"{KEY_HEADER}\n2020,4,1,5\n", "Malformed line in .*: 2020,4,1,5"),
-        (f'{KEY_HEADER}\n2020,4,"1\n', "Malformed line"),
-    ],
-)
-def test_a_damaged_case_file_is_refused_until_repaired(spark, tmp_path, data, text, complaint):
-    (tmp_path / "cases.csv").write_text(text)
-    with pytest.raises((UnusableDataError, PySparkException), match=complaint):
-        import_case_files(spark, data, str(tmp_path / "cases.csv"))
-
-    (tmp_path / "cases.csv").write_text(f"{KEY_HEADER}\n2020,4,1\n")
-    assert_same_rows(import_case_files(spark, data, str(tmp_path / "cases.csv")), [(1, 2020, 4, 1.0)])
-
-
-def test_byte_order_mark_short_lines_and_doubled_columns_do_no_harm(spark, tmp_path, data):
-    (tmp_path / "cases.csv").write_text(f"\ufeff{KEY_HEADER},DIM_TIME,\r\n2020,4\r\n\r\n2021,4,1,x,y\r\n", "utf-8")
-    reports = import_case_files(spark, data, str(tmp_path / "cases.csv"))
-    assert_same_rows(reports, [(1, 2020, 4, None), (2, 2021, 4, 1.0)])
+def test_files_in_a_table_are_decoded_or_quarantined_whole(spark, tmp_path, data, output):
+    write_netcdf(tmp_path / "grid.nc", 1, True)
+    content = (tmp_path / "grid.nc").read_bytes()
+    # All files but the first are damaged on purpose.
+    contents = [content, None, b"", b"text", content[:90], content[:-3], content.replace(b"t2m", b"sst")]
+    write_table(data, schemas.GRID_FILES, [(file_id, None, file) for file_id, file in enumerate(contents)])
+    assert_same_rows(decode_grid_files(spark, data, output), [(0, *reading) for reading in expected_readings()])
+    assert sorted(row.file_id for row in spark.read.parquet(f"{output}/refused_grid_files").collect()) == [*range(1, 7)]
 
 
 def test_place_lists_keep_the_code_na(spark, tmp_path, data):

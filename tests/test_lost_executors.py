@@ -1,7 +1,5 @@
 """Results stay the same when shuffle files and cached partitions keep vanishing, as with a lost executor."""
 
-import threading
-from contextlib import contextmanager
 from functools import partial
 
 import pytest
@@ -9,38 +7,16 @@ import pytest
 from epitherm.plans.exploration import label_leak_check, region_value_counts
 from epitherm.plans.outbreaks import place_year_outbreak_summary
 from epitherm.plans.training import TrainingSettings, train_without_rate
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, repeated_losses
 
 JOBS = {
     "range slices": label_leak_check,
     "row numbers": region_value_counts,
     "checkpointed medians": place_year_outbreak_summary,
-    "cached training": partial(train_without_rate, settings=TrainingSettings(trees=10, groves=2)),
+    "cached training": partial(train_without_rate, settings=TrainingSettings(trees=10)),
 }
 
 
-@contextmanager
-def repeated_losses(spark):
-    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
-
-    def lose_everything_now_and_then():
-        # The pauses grow, so that a job gets through even on a slow machine.
-        pause = 0.3
-        while not finished.wait(pause):
-            pause *= 1.2
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for rdd_id in spark._jsc.getPersistentRDDs().keySet().toArray():
-                environment.blockManager().removeRdd(rdd_id)
-
-    thread = threading.Thread(target=lose_everything_now_and_then)
-    thread.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        thread.join()
-
-
 @pytest.mark.parametrize("name", JOBS)
 def test_job_recomputes_what_was_lost(spark, awkward_data, name):
     expected = JOBS[name](spark, awkward_data).toArrow()

@@ -2,23 +2,37 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epitherm.columns import CLIMATE_COLUMNS, LOCAL_MEAN, RATE
 from epitherm.errors import MissingColumnsError, UnusableDataError
-from epitherm.operators.forest import grove_count
+from epitherm.operators.forest import MAX_DEPTH
+from epitherm.operators.training_set import task_count
 from epitherm.plans import evaluation, training, training_table_sql, updates_sql
 from epitherm.plans.climate import build_climate_features
+from epitherm.plans.readable_models import fit_decision_tree
 from epitherm.plans.training import TrainingSettings
 from epitherm.plans.training_table import prepare_training_table
 from epitherm.sources import schemas
 from epitherm.sources.bundle import load_bundle
-from tests.support import assert_same_rows, copy_tables, read_json, read_rows, roc_auc, run_sql, tuples, write_table
+from tests.support import (
+    INPUT_TABLES,
+    assert_same_rows,
+    copy_tables,
+    read_json,
+    read_rows,
+    roc_auc,
+    run_sql,
+    tuples,
+    write_table,
+)
 
 QUICK = TrainingSettings(trees=20)
 
@@ -69,31 +83,38 @@ def test_importances_are_rolled_up_to_source_columns(spark, small_data, trained)
     assert {"rainfall_mm", "temperature_c"} <= set(ranking.feature[:3])
 
 
-def test_pooled_forest_is_a_stock_model_that_gives_the_same_probabilities(spark, small_data, output):
-    deep_groves = TrainingSettings(trees=32, max_depth=9, groves=3)
-    scores = training.train_without_rate(spark, small_data, output, settings=deep_groves)
-    stock = RandomForestClassificationModel.load(f"{output}/models/without_rate/v000001/classifier")
-    assert stock.getNumTrees == len(stock.trees) == 32
-
+def test_the_forest_is_one_plain_spark_ml_fit_on_all_train_rows(spark, small_data, data, output):
+    copy_tables(Path(small_data).with_name("sf0.01"), data, schemas.REPORTS)
+    scores = training.train_without_rate(spark, data, output, settings=TrainingSettings(trees=12))
     vector = load_bundle(spark, f"{output}/models/without_rate").model.preprocessing.vector()
-    rows = prepare_training_table(spark, small_data, output).withColumn("features", array_to_vector(vector))
-    expected = stock.transform(rows).select("record_id", vector_to_array("probability")[1])
-    assert_same_rows(scores.select("record_id", "p_outbreak"), expected)
+    rows = prepare_training_table(spark, data, output).withColumn("features", array_to_vector(vector))
+    train_rows = rows.join(scores.where("split = 'train'"), "record_id", "left_semi")
+    sizes = dict(train_rows.groupBy("outbreak").count().collect())
+    assert (total := sum(sizes.values())) > 20_000
+
+    weight = F.when(F.col("outbreak") == 1, total / (2 * sizes[1])).otherwise(total / (2 * sizes[0]))
+    laid_out = train_rows.repartition(task_count(total), "record_id").sortWithinPartitions("record_id")
+    learner = RandomForestClassifier(labelCol="outbreak", weightCol="weight", numTrees=12, maxDepth=MAX_DEPTH, seed=42)
+    expected = learner.fit(laid_out.withColumn("weight", weight)).transform(rows)
+    assert_same_rows(
+        scores.select("record_id", "p_outbreak"), expected.select("record_id", vector_to_array("probability")[1])
+    )
 
 
-def test_groves_grow_with_the_data_but_keep_enough_trees():
-    assert [grove_count(rows, 300) for rows in (0, 5_000, 300_000, 10**12)] == [1, 1, 10, 30]
-    assert grove_count(10**12, 5) == 1
+def test_the_default_model_is_a_stock_forest_of_300_trees(spark, trained):
+    stock = RandomForestClassificationModel.load(f"{trained}/models/without_rate/v000001/classifier")
+    assert (stock.getNumTrees, stock.getSeed()) == (300, 42)
 
 
 def test_training_ignores_how_reports_are_stored(spark, small_data, data, tmp_path):
-    reports, settings = read_rows(small_data, schemas.REPORTS), replace(QUICK, groves=2)
+    reports = read_rows(small_data, schemas.REPORTS)
     for part in range(3):
         write_table(data, schemas.REPORTS, reports[part::3][::-1], part)
     assert_same_rows(
-        training.train_without_rate(spark, data, tmp_path / "a", settings=settings),
-        training.train_without_rate(spark, small_data, tmp_path / "b", settings=settings),
+        training.train_without_rate(spark, data, tmp_path / "a", settings=QUICK),
+        training.train_without_rate(spark, small_data, tmp_path / "b", settings=QUICK),
     )
+    assert_same_rows(fit_decision_tree(spark, data), fit_decision_tree(spark, small_data))
 
 
 def test_the_label_source_as_a_feature_is_warned_about(spark, small_data, output, caplog):
@@ -166,6 +187,21 @@ def test_retraining_uses_corrected_reports_and_the_updated_grid(spark, awkward_d
     assert load_bundle(spark, f"{output}/models/without_rate").model.features.names == schemas.UPLOAD_FEATURES.names
 
 
+def test_retraining_keeps_further_columns_and_is_judged_on_its_own_test_rows(spark, awkward_data, data, output):
+    copy_tables(awkward_data, data, *INPUT_TABLES)
+    wider = replace(schemas.REPORTS, schema=StructType([*schemas.REPORTS.schema, *StructType.fromDDL("nets int")]))
+    write_table(data, wider, [{**row, "nets": n % 7} for n, row in enumerate(read_rows(data, schemas.REPORTS))])
+    training.retrain_after_updates(spark, data, output, QUICK)
+    report = read_json(output, "reports/training_without_rate.json")
+    assert "nets" in report["numeric_features"]
+    assert evaluation.evaluate_saved_model(spark, data, output).first().asDict().items() >= report["metrics"].items()
+
+
+def test_a_model_is_not_judged_on_other_reports_than_it_was_split_on(spark, awkward_data, trained):
+    with pytest.raises(UnusableDataError, match="incidence_reports has changed"):
+        evaluation.evaluate_saved_model(spark, awkward_data, trained)
+
+
 def test_four_models_are_compared_on_one_split(spark, small_data, output):
     table = evaluation.compare_models(spark, small_data, output, QUICK).toPandas()
     assert sorted(table.model) == ["Decision Tree", "Logistic Regression", "Random Forest", "Support Vector Machine"]

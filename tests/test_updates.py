@@ -7,6 +7,7 @@ import pytest
 
 from epitherm.plans import climate_sql, grid_sql, updates_sql
 from epitherm.plans.climate import build_climate_features
+from epitherm.plans.grid import backfill_archive_years
 from epitherm.plans.updates import refresh_climate_features, upsert_grid_deliveries, upsert_incidence_corrections
 from epitherm.sources import schemas
 from epitherm.sources.workspace import Workspace
@@ -44,6 +45,21 @@ def test_a_feed_may_come_newest_first_and_again(spark, awkward_data, data, outpu
     assert not data_files(f"{output}/staging")
 
 
+def test_one_correction_adds_one_stored_row_and_compaction_changes_no_result(spark, awkward_data, data, output):
+    copy_tables(awkward_data, data, schemas.REPORTS, schemas.CORRECTIONS)
+    record_id = upsert_incidence_corrections(spark, data, output).first().record_id
+    before = data_files(output)
+    withdrawal = {"correction_id": -1, "issued_at": datetime(2030, 1, 1), "record_id": record_id, "withdrawn": True}
+    write_table(data, schemas.CORRECTIONS, [withdrawal], part=1)
+    assert_matches_sql(upsert_incidence_corrections(spark, data, output), data, updates_sql.CORRECTED_REPORTS)
+    assert before < data_files(output) and spark.read.parquet(*data_files(output) - before).count() == 1
+
+    expected = run_sql(data, updates_sql.CORRECTED_REPORTS)
+    assert_same_rows(upsert_incidence_corrections(spark, data, output, compact=True), expected)
+    write_table(data, schemas.CORRECTIONS, [{"correction_id": -2, "issued_at": ISSUED, "record_id": record_id}], part=1)
+    assert_same_rows(upsert_incidence_corrections(spark, data, output), expected)
+
+
 def test_unusable_deliveries_are_quarantined_once(spark, awkward_data, output):
     for _ in range(2):
         upsert_grid_deliveries(spark, awkward_data, output)
@@ -123,6 +139,16 @@ def test_refresh_recovers_from_a_stop_and_can_be_repeated(spark, awkward_data, d
         assert_tables_as_after_a_full_build(spark, data, output)
 
 
+@pytest.mark.usefixtures("built")
+def test_refresh_after_a_backfill_keeps_the_archives_readings(spark, data, output):
+    write_table(data, schemas.ARCHIVE, [(1, date(1990, 1, 1), [1.0], [0.5, 1.5], [[280.0, 290.0]])])
+    backfill_archive_years(spark, data, output)
+    write_table(data, schemas.DELIVERIES, [(1, ISSUED, date(1990, 2, 1), 1.0, 0.5, 284.0)])
+    refresh_climate_features(spark, data, output)
+    expected = [(1990, 1.0, 0.5, 2, 1, 282 - 273.15), (1990, 1.0, 1.5, 1, 1, 290 - 273.15)]
+    assert_same_rows(Workspace(spark, output).read(schemas.GRIDDED_YEARLY).where("year = 1990"), expected)
+
+
 def test_refresh_builds_everything_if_there_is_nothing_to_start_from(spark, awkward_data, output):
     refreshed = refresh_climate_features(spark, awkward_data, output)
     assert_matches_sql(refreshed, awkward_data, updates_sql.REFRESHED_CLIMATE_FEATURES)
