@@ -39,8 +39,8 @@ _RECORDS = (
 )
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
 def _head(first_line: str, fields: dict) -> bytes:
@@ -129,7 +129,8 @@ def write_archives(
     placed, marks = (side.repartitionById(archives, "archive") for side in sides)
     records = placed.join(marks, ["archive", "page_id"], "left").withColumn("sha1", F.unhex(F.sha1("payload")))
     ordered = records.sortWithinPartitions("archive", "page_id")
-    written = ordered.mapInArrow(partial(_write_files, folder=folder), "records long").agg(F.sum("records")).first()
+    write = partial(_write_files, folder=storage.uri_of(spark, folder))
+    written = ordered.mapInArrow(write, "records long").agg(F.sum("records")).first()
     storage.write_text(spark, f"{folder}/{storage.COMPLETE_MARKER}")
     return written[0] or 0
 
