@@ -11,8 +11,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The linear program rounds lengths up to this many leading bits, which costs at most one part in 32.
-CLASS_BITS = 6
+# The linear program rounds a length up by less than one part in 32 of it, and one part in 256 of a sequence.
+STEPS_PER_LENGTH = 32
+STEPS_PER_SEQUENCE = 256
 OPTIMALITY_GAP = 1e-3
 PRICING_ROUNDS = 200
 EPSILON = 1e-7
@@ -38,14 +39,27 @@ def price_columns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
     return filling[capacity - sizes] + np.eye(len(sizes))
 
 
+def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
+    """Columns filled longest first. Each is repeated until it uses up a size, so together they are triangular."""
+    left, available, basis = demand.copy(), np.ones(len(sizes), bool), np.zeros((len(sizes), len(sizes)))
+    for column in basis.T:
+        room = capacity
+        while len(fitting := np.flatnonzero(available & (sizes <= room))):
+            column[fitting[-1]], room = divmod(room, sizes[fitting[-1]])
+        used = np.flatnonzero(column)
+        scarcest = used[np.argmin(left[used] / column[used])]
+        left, available[scarcest] = left - left[scarcest] / column[scarcest] * column, False
+    return basis
+
+
 def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Columns of piece counts, and their fractional repeats, that meet the demand with the fewest sequences.
 
-    A revised simplex starts from one column per size, which must ascend. Each round prices new
+    A revised simplex starts from a greedy basis; the sizes must ascend. Each round prices new
     columns at the current duals and pivots them in while any pays. The basis is feasible
     throughout, and the search ends once a lower bound shows it to be within ``OPTIMALITY_GAP``.
     """
-    basis = np.diag(capacity // sizes).astype(float)
+    basis = _first_basis(sizes, demand, capacity)
     for _ in range(PRICING_ROUNDS):
         inverse = np.linalg.inv(basis)
         repeats, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
@@ -69,7 +83,7 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tu
 
 
 def _length_class(length: int, capacity: int) -> int:
-    step = 1 << max(0, (length - 1).bit_length() - CLASS_BITS)
+    step = 1 << (min(length // STEPS_PER_LENGTH, capacity // STEPS_PER_SEQUENCE) // 2).bit_length()
     return min(capacity, -(-length // step) * step)
 
 
