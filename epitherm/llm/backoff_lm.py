@@ -32,7 +32,7 @@ from epitherm.llm.arrays import (
 )
 from epitherm.llm.corpus import texts
 from epitherm.llm.parcels import PARCEL_SCHEMA, PARCELS, Route, plan_route
-from epitherm.llm.scratch import stored
+from epitherm.llm.scratch import stored, tidies_up
 from epitherm.operators.ranking import number_rows
 
 ORDER = 3
@@ -212,6 +212,7 @@ def score_documents(
     return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "n_words")))
 
 
+@tidies_up
 def score_against_the_rest(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF) -> DataFrame:
     """Score each document, as ``score_documents`` does, by the counts of all the other documents.
 

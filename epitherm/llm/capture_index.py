@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitherm.llm.arrays import runs
-from epitherm.llm.scratch import stored
+from epitherm.llm.scratch import stored, tidies_up
 from epitherm.operators.ranking import number_rows
 from epitherm.session import parallel_tasks
 
@@ -61,6 +61,7 @@ def _merge_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from captures.take(np.array([entry[-1] for entry in merge_runs(slices)], np.int64)).to_batches()
 
 
+@tidies_up
 def build_capture_index(records: DataFrame, captures_per_range: int = CAPTURES_PER_RANGE) -> DataFrame:
     """The captures among the rows of ``read_archives``, without payloads, as ordered histories.
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitherm.llm.scratch import stored
+from epitherm.llm.scratch import stored, tidies_up
 
 EDGES_PER_TASK = 1_000_000
 
@@ -44,6 +44,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return smallest.union(others).toDF("node", "root").distinct()
 
 
+@tidies_up
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For every ``node`` but the smallest of each component, that smallest as its ``root``.
 

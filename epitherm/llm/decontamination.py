@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from epitherm.errors import require_columns
 from epitherm.llm.arrays import Texts, covered_spans, offsets_of, ranges, text_chunks
 from epitherm.llm.corpus import one_per_id, texts, without
-from epitherm.llm.scratch import stored
+from epitherm.llm.scratch import stored, tidies_up
 from epitherm.llm.wu_manber import ShiftTable, shift_tables
 
 WINDOW_WORDS = 10
@@ -78,6 +78,7 @@ def _search_shard(corpus: DataFrame, windows: DataFrame) -> DataFrame:
     return corpus.mapInArrow(partial(_search, tables=shift_tables(items_of), items_of=items_of), _HITS)
 
 
+@tidies_up
 def find_benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:

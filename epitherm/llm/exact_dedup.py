@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitherm.llm.corpus import one_per_id, sized_for_join, texts, without
-from epitherm.llm.scratch import stored
+from epitherm.llm.scratch import stored, tidies_up
 from epitherm.operators.joins import lookup_join
 from epitherm.session import parallel_tasks
 
@@ -92,6 +92,7 @@ def _confirm_bytes(corpus: DataFrame, copies: DataFrame) -> None:
         raise RuntimeError(f"Document {mixed.keep_id} shares its SHA-256 digest with a different text")
 
 
+@tidies_up
 def find_exact_copies(docs: DataFrame, keep_largest_id: bool = False, rounds: int = 3) -> DataFrame:
     """Every document with the one that stays for its text: that with the smallest id, or the largest.
 

@@ -4,7 +4,7 @@
 2. Sketch cells are joined within size bands. By the pigeonhole principle linked documents share a
    cell even after each has left out its most common ones, which is where boilerplate ends up.
 3. Documents that share a cell are neighbours. Neighbourhoods are cut into tiles of bounded size,
-   in which links are verified. A tile returns merged classes, never pairs.
+   in which links are verified. To find groups, a tile returns merged classes and never pairs.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epitherm.llm.arrays import mix, offsets_of, small_batches, text_chunks, texts_of
+from epitherm.llm.arrays import Texts, mix, offsets_of, small_batches, text_chunks, texts_of
 from epitherm.llm.components import connected_components
 from epitherm.llm.corpus import one_per_id, sized_for_join, texts, without
-from epitherm.llm.parity_sketch import Similarity, cell_postings, link_classes
-from epitherm.llm.scratch import stored
+from epitherm.llm.parity_sketch import Similarity, cell_postings, links_in_tile
+from epitherm.llm.scratch import stored, tidies_up
 from epitherm.llm.shared_keys import shared_postings
 from epitherm.operators.joins import lookup_join
 from epitherm.session import parallel_tasks
@@ -35,6 +35,7 @@ BYTES_PER_DOCUMENT = 2_000
 
 _SET = ["n_shingles", "digest_low", "digest_high"]
 _TILE = ["pivot", "row", "column"]
+_LINK = ["doc_id", "other_id", "jaccard"]
 
 
 def _describe_sets(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -55,13 +56,15 @@ def _distinct_sets(corpus: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _neighbourhoods(corpus: DataFrame, shingles: int, similarity: Similarity) -> DataFrame:
-    """Rows of ``pivot`` and ``doc_id`` in which any two linked documents have a pivot in common.
+def _neighbourhoods(corpus: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows of ``pivot`` and ``doc_id`` in which any two linked representatives of sets have a pivot in common.
 
     The pivot is the first document that has a cell, so the many cells that a group shares make
     one neighbourhood.
     """
-    cells = shared_postings(corpus, partial(cell_postings, similarity=similarity), ["band", "spare"], shingles)
+    representatives = without(corpus, sets.where("class_id != doc_id"))
+    shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    cells = shared_postings(representatives, partial(cell_postings, similarity=similarity), ["band", "spare"], shingles)
     common = stored(cells.groupBy("key").count().where(F.col("count") > RARE_CELL))
     commonest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc_nulls_last("count"), "key")
     counted = lookup_join(cells, common, ["key"], common.count())
@@ -72,23 +75,49 @@ def _neighbourhoods(corpus: DataFrame, shingles: int, similarity: Similarity) ->
     return stored(needed.join(pivots, "key").select("pivot", "doc_id").distinct())
 
 
-def _link_tiles(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+def _candidates(corpus: DataFrame, members: DataFrame) -> DataFrame:
+    """The documents that have neighbours, with their text, its ``weight`` and their first ``pivot``."""
+    homes = stored(members.groupBy("doc_id").agg(F.min("pivot").alias("pivot")))
+    weight = F.octet_length("text").cast("long") + BYTES_PER_DOCUMENT
+    return stored(corpus.join(sized_for_join(homes), "doc_id").withColumn("weight", weight))
+
+
+def _tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Texts, np.ndarray, int]]:
+    """Each tile that holds several classes: its texts, their classes, and how many of them come from its row."""
     rows = (row for batch in small_batches(batches) for row in batch.to_pylist())
     for _, members in groupby(rows, itemgetter(*_TILE)):
         tile = pa.RecordBatch.from_pylist(list(members))
-        before, probes = tile["class_id"].to_numpy(), tile["probes"].true_count
-        if before.min() < before.max():
-            after = link_classes(texts_of(tile), before, probes, similarity)
-            if len(merged := np.unique(np.column_stack([before, after])[before != after], axis=0)):
-                yield pa.record_batch(list(merged.T), names=["node", "root"])
+        if len(tile["class_id"].unique()) > 1:
+            yield texts_of(tile), tile["class_id"].to_numpy(), tile["probes"].true_count
 
 
-def _merges(placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verify tiles. The documents of slice ``row`` meet those of slice ``column``; returns the classes that merge."""
+def _merge_classes(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    for tile, before, probes in _tiles(batches):
+        after = before.copy()
+        for doc, other, _ in links_in_tile(tile, after, probes, similarity):
+            smaller, larger = sorted(after[[doc, other]])
+            after[after == larger] = smaller
+        if len(merged := np.unique(np.column_stack([before, after])[before != after], axis=0)):
+            yield pa.record_batch(list(merged.T), names=["node", "root"])
+
+
+def _list_links(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    for tile, classes, probes in _tiles(batches):
+        if links := list(links_in_tile(tile, classes, probes, similarity)):
+            *places, shares = zip(*links)
+            yield pa.record_batch([*np.sort(tile.ids[np.array(places)], axis=0), list(shares)], names=_LINK)
+
+
+def _dealt(placed: DataFrame) -> DataFrame:
+    """Bring each tile together, in which the documents of slice ``row`` meet those of slice ``column``."""
     tiles = placed.select(*_TILE, (F.col("slice") == F.col("row")).alias("probes"), "doc_id", "class_id", "text")
     dealt = tiles.repartition(parallel_tasks(placed.sparkSession), *_TILE)
-    ordered = dealt.sortWithinPartitions(*_TILE, F.desc("probes"), "doc_id")
-    return stored(ordered.mapInArrow(partial(_link_tiles, similarity=similarity), "node long, root long"))
+    return dealt.sortWithinPartitions(*_TILE, F.desc("probes"), "doc_id")
+
+
+def _merges(placed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each class that a tile links to a smaller one, with the smallest of these."""
+    return stored(_dealt(placed).mapInArrow(partial(_merge_classes, similarity=similarity), "node long, root long"))
 
 
 def _renamed(rows: DataFrame, merges: DataFrame) -> DataFrame:
@@ -96,6 +125,10 @@ def _renamed(rows: DataFrame, merges: DataFrame) -> DataFrame:
     return rows.join(renames, "class_id", "left").withColumn("class_id", F.coalesce("root", "class_id")).drop("root")
 
 
+def _singletons(candidates: DataFrame) -> DataFrame:
+    return candidates.selectExpr("doc_id", "weight", "doc_id AS class_id")
+
+
 def _slice(slices: Column | str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), slices)
 
@@ -106,7 +139,7 @@ def _likely_classes(candidates: DataFrame, similarity: Similarity, slice_bytes:
     One document per class goes on, for as long as that halves a neighbourhood of several slices.
     A huge group of near copies so becomes one class in a logarithmic number of steps.
     """
-    classes = candidates.selectExpr("doc_id", "weight", "doc_id AS class_id")
+    classes = _singletons(candidates)
     slices_needed = F.ceil(F.sum("weight") / slice_bytes).alias("slices")
     plan = stored(candidates.groupBy("pivot").agg(slices_needed))
     while True:
@@ -121,10 +154,8 @@ def _likely_classes(candidates: DataFrame, similarity: Similarity, slice_bytes:
         plan = stored(remaining.where("2 * slices <= before").drop("before"))
 
 
-def _remaining_links(
-    members: DataFrame, classes: DataFrame, candidates: DataFrame, similarity: Similarity, slice_bytes: int
-) -> DataFrame:
-    """Links between classes, from all pairs of neighbours except those within a neighbourhood's largest class."""
+def _all_tiles(members: DataFrame, classes: DataFrame, candidates: DataFrame, slice_bytes: int) -> DataFrame:
+    """Tiles in which all neighbours meet, except those within their neighbourhood's largest class."""
     members = members.join(classes, "doc_id")
     weights = members.groupBy("pivot", "class_id").agg(F.sum("weight").alias("weight"))
     plan = weights.groupBy("pivot").agg(
@@ -135,16 +166,16 @@ def _remaining_links(
     in_main, own = F.col("class_id") == F.col("main_class"), F.col("slice")
     own_slice = F.when(in_main, F.col("other_slices") + _slice("main_slices")).otherwise(_slice("other_slices"))
     slices_to_meet = F.col("other_slices") + F.when(in_main, 0).otherwise(F.col("main_slices"))
-    placed = (
+    return (
         members.join(stored(plan.where("other_slices > 0")), "pivot")
         .join(candidates.select("doc_id", "text"), "doc_id")
         .withColumn("slice", own_slice)
         .withColumn("met", F.explode(F.sequence(F.lit(0), slices_to_meet - 1)))
         .withColumns({"row": F.least(own, "met"), "column": F.greatest(own, "met")})
     )
-    return _merges(placed, similarity)
 
 
+@tidies_up
 def find_near_copies(docs: DataFrame, similarity: Similarity = NEAR_COPY, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Every document's ``n_shingles`` and ``component_id``, the smallest id that it reaches through links.
 
@@ -155,14 +186,10 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = NEAR_COPY, slice_
     """
     corpus = texts(docs)
     sets = _distinct_sets(corpus, similarity)
-    representatives = without(corpus, sets.where("class_id != doc_id"))
-    members = _neighbourhoods(representatives, sets.agg(F.sum("n_shingles")).first()[0] or 0, similarity)
-
-    homes = stored(members.groupBy("doc_id").agg(F.min("pivot").alias("pivot")))
-    weight = F.octet_length("text").cast("long") + BYTES_PER_DOCUMENT
-    candidates = stored(corpus.join(sized_for_join(homes), "doc_id").withColumn("weight", weight))
+    members = _neighbourhoods(corpus, sets, similarity)
+    candidates = _candidates(corpus, members)
     classes = _likely_classes(candidates, similarity, slice_bytes)
-    components = connected_components(_remaining_links(members, classes, candidates, similarity, slice_bytes))
+    components = connected_components(_merges(_all_tiles(members, classes, candidates, slice_bytes), similarity))
 
     renames = stored(_renamed(classes, components).where("class_id != doc_id").select("doc_id", "class_id"))
     return lookup_join(sets, renames.toDF("class_id", "root"), ["class_id"], renames.count()).selectExpr(
@@ -170,6 +197,26 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = NEAR_COPY, slice_
     )
 
 
+def find_links(
+    docs: DataFrame, similarity: Similarity = NEAR_COPY, slice_bytes: int = SLICE_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """The join itself, for documents read as by ``find_near_copies``: who stands for whom, and all links.
+
+    In the first table each ``doc_id`` has its ``n_shingles`` and a ``class_id``, the first document
+    with the same set. The second has each linked pair of such documents once, as ``doc_id``, the
+    larger ``other_id`` and their ``jaccard`` similarity. It grows with the square of a group of
+    near copies, so use ``find_near_copies`` where the groups are all that matters.
+    """
+    corpus = texts(docs)
+    sets = _distinct_sets(corpus, similarity)
+    members = _neighbourhoods(corpus, sets, similarity)
+    candidates = _candidates(corpus, members)
+    tiles = _all_tiles(members, _singletons(candidates), candidates, slice_bytes)
+    links = partial(_list_links, similarity=similarity)
+    return sets, _dealt(tiles).mapInArrow(links, "doc_id long, other_id long, jaccard double").distinct()
+
+
+@tidies_up
 def drop_near_copies(docs: DataFrame, similarity: Similarity = NEAR_COPY) -> DataFrame:
     """The row of ``docs`` with the smallest id in each group of near copies."""
     later = find_near_copies(docs, similarity).where("component_id != doc_id")

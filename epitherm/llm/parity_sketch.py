@@ -8,6 +8,7 @@ Sketches come in two widths. Those with one bit per position are cheap to compar
 64-bit cell per position are for the pigeonhole join, where a cell must be selective as a key.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from itertools import pairwise
@@ -98,11 +99,12 @@ def bit_sketches(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return sketches
 
 
-def link_classes(tile: Texts, classes: np.ndarray, probes: int, similarity: Similarity) -> np.ndarray:
-    """The documents' classes once each of the first ``probes`` has met the rest, or all have met if none is left.
+def links_in_tile(tile: Texts, classes: np.ndarray, probes: int, similarity: Similarity) -> Iterator[tuple]:
+    """Links between the first ``probes`` documents and the rest, or among all if there is no rest.
 
-    Documents of one class need no comparison, the bit sketches rule out most other pairs, and what
-    remains is decided on the shingles themselves. Linked classes take the smaller name.
+    Yields both documents' places in the tile and their Jaccard similarity. Documents of one class
+    are not compared, and the caller may merge ``classes`` between links. The bit sketches rule out
+    most other pairs, and what remains is decided on the shingles themselves.
     """
 
     @cache
@@ -110,7 +112,7 @@ def link_classes(tile: Texts, classes: np.ndarray, probes: int, similarity: Simi
         return similarity.shingles(tile.data[tile.offsets[doc] : tile.offsets[doc + 1]].tobytes())
 
     hashes, sizes = similarity.shingle_hashes(tile)
-    sketches, classes = bit_sketches(hashes, sizes), classes.copy()
+    sketches = bit_sketches(hashes, sizes)
     for doc in range(probes):
         first = probes if probes < len(classes) else doc + 1
         others = first + np.flatnonzero(classes[first:] != classes[doc])
@@ -118,7 +120,6 @@ def link_classes(tile: Texts, classes: np.ndarray, probes: int, similarity: Simi
         for other in others[distances <= similarity.allowed_difference(sizes[doc], sizes[others])].tolist():
             if classes[other] != classes[doc]:
                 common = len(shingles(doc) & shingles(other))
-                if 100 * common >= similarity.percent * (len(shingles(doc)) + len(shingles(other)) - common):
-                    smaller, larger = sorted(classes[[doc, other]])
-                    classes[classes == larger] = smaller
-    return classes
+                union = len(shingles(doc)) + len(shingles(other)) - common
+                if 100 * common >= similarity.percent * union:
+                    yield doc, other, common / union

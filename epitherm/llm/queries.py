@@ -19,6 +19,19 @@ from epitherm.llm.token_store import ids_crc32, read_token_store, write_token_st
 from epitherm.llm.tokenizer import load_vocabulary
 from epitherm.llm.warc import read_archives, write_archives
 
+__all__ = [
+    "benchmark_overlap",
+    "near_copy_groups",
+    "repeated_passages",
+    "archived_pages",
+    "trigram_scores",
+    "exact_copies",
+    "packing_plan",
+    "token_totals",
+    "stored_tokens",
+    "quality_scores",
+]
+
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 1
 STORE_TOKENIZER, STORE_END_ID = "word_bpe_49k.json", 2
 HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 3 = 1"

@@ -1,7 +1,9 @@
 """Intermediate tables in the folder that all machines share."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,8 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 # Sizes are checked from the first row on, since a single row may hold megabytes.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
+_tables_made: ContextVar[list[storage.StagingFolder]] = ContextVar("tables_made")
+
 
 def new_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used before."""
@@ -20,12 +24,13 @@ def new_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    was_off = spark.conf.get(SHUFFLE_CLEANUP_SETTING) != "true"
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        if was_off:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -34,7 +39,29 @@ def stored(rows: DataFrame) -> DataFrame:
     The shuffle files that led to the table are of no more use, so Spark is asked to release them.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark)
+    table = storage.StagingFolder(spark, storage.application_folder(spark))
+    _tables_made.get([]).append(table)
     with _releasing_shuffles(spark):
-        rows.write.options(**_SMALL_ROW_GROUPS).parquet(folder, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder)
+        rows.write.options(**_SMALL_ROW_GROUPS).parquet(table.path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(table.path)
+
+
+def tidies_up[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Let an operator remove the tables that it stored on its way, except those that its result reads."""
+
+    @wraps(operator)
+    def tidily(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        scope, still_read = _tables_made.set(tables := []), set()
+        try:
+            result = operator(*arguments, **options)
+            still_read = {file.split("/")[-2] for file in result.inputFiles()}
+            return result
+        finally:
+            _tables_made.reset(scope)
+            for table in tables:
+                if table.path.split("/")[-1] in still_read:
+                    _tables_made.get([]).append(table)
+                else:
+                    table.discard()
+
+    return tidily

@@ -33,7 +33,7 @@ from epitherm.llm.corpus import texts, total_bytes, without
 from epitherm.llm.exact_dedup import find_exact_copies
 from epitherm.llm.parcels import PARCELS, Route, plan_route
 from epitherm.llm.prefix_free_parse import TRIGGER_BYTES, rolling_hashes, suffix_order
-from epitherm.llm.scratch import stored
+from epitherm.llm.scratch import stored, tidies_up
 from epitherm.llm.shared_keys import shared_postings
 from epitherm.operators.joins import lookup_join
 
@@ -209,6 +209,7 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+@tidies_up
 def remove_repeated_passages(
     docs: DataFrame, min_bytes: int = MIN_BYTES, segments_per_shard: int = SEGMENTS_PER_SHARD
 ) -> DataFrame:

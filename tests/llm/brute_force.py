@@ -34,10 +34,13 @@ def spaced_words(text: str) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", lowered(text))
 
 
+def shingles(text: str, size: int = 5) -> set[tuple]:
+    words = spaced_words(text)
+    return {tuple(words[start : start + size]) for start in range(max(len(words) - size + 1, bool(words)))}
+
+
 def near_copies(texts: dict[int, str], size: int = 5, percent: int = 75) -> list[tuple]:
-    sets = {}
-    for doc_id, words in zip(texts, map(spaced_words, texts.values())):
-        sets[doc_id] = {tuple(words[start : start + size]) for start in range(max(len(words) - size + 1, bool(words)))}
+    sets = {doc_id: shingles(text, size) for doc_id, text in texts.items()}
     component = {doc_id: doc_id for doc_id in sets}
     for one, other in combinations(sets, 2):
         common = len(sets[one] & sets[other])

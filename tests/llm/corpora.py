@@ -30,7 +30,7 @@ ODD_ROWS = [
     (-6, " \t\n "),
     (-5, "one"),
     (-4, "ONE"),
-    (-3, "nul\x00byte no break 漢字 🙂 é İ <|endoftext|> it's"),
+    (-3, "nul\x00byte no\u00a0break 漢字 🙂 e\u0301 İ <|endoftext|> it's"),
     (-2, prose(-2, 30)),
     (-2, prose(-2, 30)),
     (-1, "the smaller text of a repeated id"),

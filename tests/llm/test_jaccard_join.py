@@ -10,7 +10,7 @@ import pytest
 from epitherm.llm import parity_sketch
 from epitherm.llm.arrays import texts_of
 from epitherm.llm.components import connected_components
-from epitherm.llm.jaccard_join import find_near_copies
+from epitherm.llm.jaccard_join import find_links, find_near_copies
 from epitherm.llm.parity_sketch import Similarity, bit_sketches, cell_postings
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, by_id, documents, edited, prose, rows_of
@@ -21,7 +21,8 @@ def numbered(first: int, count: int) -> str:
 
 
 def related_texts() -> list[str]:
-    families = [edited(prose(size, size), seed, seed % 4 * size // 70) for size in (36, 67, 140, 270) for seed in range(9)]
+    sizes = (36, 67, 140, 270)
+    families = [edited(prose(size, size), seed, seed % 4 * size // 70) for size in sizes for seed in range(9)]
     around_a_passage = [f"{prose(seed, seed % 25)} {prose(500, 60)}" for seed in range(600, 660)]
     chain = [numbered(1000 + 10 * step, 104) for step in range(12)]
     at_the_threshold = [numbered(0, 79), numbered(0, 104), numbered(200, 78), numbered(200, 104)]
@@ -43,6 +44,16 @@ def test_components_are_those_of_all_pairs(spark, words, percent, slice_bytes):
     assert rows_of(found) == brute_force.near_copies(by_id(rows), words, percent)
 
 
+def test_links_are_all_pairs_of_distinct_sets_that_are_similar_enough(spark):
+    rows, first_with = list(enumerate(related_texts())), {}
+    sets = {doc_id: frozenset(brute_force.shingles(text)) for doc_id, text in rows}
+    members = [(doc_id, len(own), first_with.setdefault(own, doc_id)) for doc_id, own in sets.items()]
+    pairs = [(first_with[a], first_with[b], len(a & b) / len(a | b)) for a, b in combinations(first_with, 2)]
+    membership, links = find_links(documents(spark, rows), slice_bytes=20_000)
+    assert rows_of(membership) == members
+    assert rows_of(links) == [pair for pair in pairs if pair[2] >= 0.75]
+
+
 def test_hamming_distance_never_exceeds_the_symmetric_difference():
     texts, similarity = related_texts(), Similarity()
     sketches = bit_sketches(*similarity.shingle_hashes(as_chunk(texts)))
@@ -67,7 +78,7 @@ def test_components_of_a_path_and_a_star_that_span_many_tasks(spark):
     path = random.Random(1).sample(range(100, 110), 10)
     edges = [*zip(path, path[1:]), *((500, leaf) for leaf in range(400, 410))]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"), edges_per_task=7)
-    assert rows_of(found) == [*((node, 100) for node in range(101, 110)), *((node, 400) for node in (*range(401, 410), 500))]
+    assert rows_of(found) == [(node, 100 if node < 400 else 400) for node in (*range(101, 110), *range(401, 410), 500)]
 
 
 def test_a_similarity_that_sketches_cannot_bound_is_refused():

@@ -22,7 +22,8 @@ from epitherm.llm.tokenizer import Encoder, load_vocabulary
 from tests.llm.corpora import ODD_ROWS, by_id, documents, prose, rows_of
 from tests.support import Stop, physical_plan
 
-PARTS = [*"  \n\t'.,asT7éΣİ漢́  \x00\x1f", "'ll", "<|endoftext|>", "<|startoftext|>", " the", "\r\n"]
+CHARACTERS = "  \n\t'.,asT7éΣİ漢\u0301\u00a0\u2003\x00\x1f"
+PARTS = [*CHARACTERS, "'ll", "<|endoftext|>", "<|startoftext|>", " the", "\r\n"]
 CHANGES = "doc_id long, text string, source string, lang string, gone boolean, n_tokens string"
 
 
@@ -36,7 +37,8 @@ def test_ids_are_those_of_the_whole_texts(plain_ids, file_name, by_word):
     @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=40).map("".join) | st.text(), min_size=1, max_size=9))
     def check(texts):
         ids, offsets = encoder.encode(texts_of(pa.record_batch({"doc_id": np.arange(len(texts)), "text": texts})), 1)
-        assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == [[*plain_ids(vocabulary, text), 1] for text in texts]
+        found = [ids[start:end].tolist() for start, end in pairwise(offsets)]
+        assert found == [[*plain_ids(vocabulary, text), 1] for text in texts]
 
     check()
 
@@ -83,7 +85,7 @@ def test_an_unfinished_store_or_an_absent_tokenizer_is_named(spark, output):
         load_vocabulary("absent.json")
 
 
-def test_totals_equal_a_recount_after_changes_repeats_and_a_stop(spark, byte_bpe, word_bpe, plain_ids, output, monkeypatch):
+def test_totals_survive_changes_repeats_and_a_stop(spark, byte_bpe, word_bpe, plain_ids, output, monkeypatch):
     def recount(vocabulary, docs: list[tuple]) -> set[tuple]:
         totals = Counter()
         for text, *group in docs:
@@ -101,13 +103,14 @@ def test_totals_equal_a_recount_after_changes_repeats_and_a_stop(spark, byte_bpe
         raise Stop
 
     first = [(prose(1, 30_000), "web", "en"), (prose(2, 9), "web", "en"), ("é", "books", "fr"), ("", None, None)]
-    odd = [(1, *first[1], False), (1, "shorter", "x", "y", None), (3, None, None, None, None), (None, "a", "b", "c", None)]
+    odd = [(1, *first[1], False), (1, "shorter", "x", "y", None)]
+    odd += [(3, None, None, None, None), (None, "no id", "x", "y", None)]
     assert totals() == set()
     assert apply("first", [*((n, *doc, False) for n, doc in enumerate(first)), *odd])
     assert totals() == recount(byte_bpe, first)
 
     revised = ("revised and moved", "news", "en")
-    changes = [(0, *revised, False), (2, *first[2], False), (2, None, None, None, True), (99, "unknown", "a", "b", True)]
+    changes = [(0, *revised, False), (2, *first[2], False), (2, None, None, None, True), (99, *revised, True)]
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(storage, "write_json", stop)
         apply("second", changes)
