@@ -8,7 +8,7 @@ from epitherm.llm.exact_dedup import drop_exact_copies
 from epitherm.llm.jaccard_join import drop_near_copies
 from epitherm.llm.quality import drop_low_quality
 from epitherm.llm.queries import packed_pieces, quality_model, read_documents
-from epitherm.llm.scratch import stored
+from epitherm.llm.scratch import stored, tidies_up
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,6 +45,7 @@ STAGES = [
 ]
 
 
+@tidies_up
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents; each reads what the one before it wrote as Parquet."""
     docs = read_documents(spark, sf_dir)

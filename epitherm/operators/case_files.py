@@ -22,7 +22,7 @@ from epitherm.columns import (
     SPLIT,
 )
 from epitherm.errors import UnusableDataError
-from epitherm.functions.csv_text import csv_fields, csv_records, parse_number, unless_missing
+from epitherm.functions.csv_text import csv_records, parse_number, unless_missing
 from epitherm.functions.values import array_literal, quoted
 from epitherm.operators.csv_records import BAD_NUMBER, MALFORMED, header_chunks, typed_records
 from epitherm.operators.joins import distinct_keys
