@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitherm.functions.values import running_total
-from epitherm.llm.arrays import binary_array, byte_buffer, text_chunks
+from epitherm.llm.arrays import binary_array, byte_buffer, owners, ranges, text_chunks
 from epitherm.llm.corpus import sized_for_join, texts
 from epitherm.llm.cutting_stock import Pattern, plan_patterns
 from epitherm.llm.scratch import stored
@@ -116,13 +116,19 @@ def place_pieces(sizes: DataFrame, capacity: int = SEQUENCE_TOKENS, max_padding:
     return _ranked(pieces).mapInArrow(partial(_place_pieces, layout=layout), schema)
 
 
-def _encode(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, end_id: int) -> Iterator[pa.RecordBatch]:
+def _encode(
+    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, end_id: int, capacity: int
+) -> Iterator[pa.RecordBatch]:
+    """Each document's ids in rows of at most ``capacity``, so that no row grows with a long document."""
     encoder = None
     for chunk in text_chunks(batches):
         encoder = encoder or Encoder(vocabulary)
         ids, offsets = encoder.encode(chunk, end_id)
-        packed = binary_array(ids.astype("<u4"), offsets)
-        yield pa.record_batch({"doc_id": chunk.ids, "doc_tokens": np.diff(offsets), "ids": packed})
+        sizes = np.diff(offsets)
+        parts = -(-sizes // capacity)
+        docs, bases = owners(parts), ranges(0, parts) * capacity
+        packed = binary_array(ids.astype("<u4"), np.append(offsets[docs] + bases, len(ids)))
+        yield pa.record_batch({"doc_id": chunk.ids[docs], "doc_tokens": sizes[docs], "base": bases, "ids": packed})
 
 
 def pack_documents(
@@ -138,11 +144,13 @@ def pack_documents(
     An empty or null text is the end id alone, and pieces of equal length are ranked by a hash of
     their document's id. Other odd rows are read as the package describes.
     """
-    encode = partial(_encode, vocabulary=vocabulary, end_id=end_id)
-    encoded = stored(texts(docs).mapInArrow(encode, "doc_id long, doc_tokens long, ids binary"))
-    places = stored(place_pieces(encoded.select("doc_id", "doc_tokens"), capacity, max_padding))
-    ids = F.substring("ids", (F.col("start") * ID_BYTES + 1).cast("int"), (F.col("length") * ID_BYTES).cast("int"))
-    return encoded.join(sized_for_join(places), "doc_id").select(*_PLACE, "doc_tokens", ids.alias("ids"))
+    encode = partial(_encode, vocabulary=vocabulary, end_id=end_id, capacity=capacity)
+    encoded = stored(texts(docs).mapInArrow(encode, "doc_id long, doc_tokens long, base long, ids binary"))
+    places = stored(place_pieces(encoded.where("base = 0").select("doc_id", "doc_tokens"), capacity, max_padding))
+    skipped = F.col("start") % capacity
+    pieces = encoded.join(sized_for_join(places.withColumn("base", F.col("start") - skipped)), ["doc_id", "base"])
+    ids = F.substring("ids", (skipped * ID_BYTES + 1).cast("int"), (F.col("length") * ID_BYTES).cast("int"))
+    return pieces.select(*_PLACE, "doc_tokens", ids.alias("ids"))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -103,12 +103,17 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_pieces(read_documents(spark, data_dir)).drop("ids")
 
 
-def token_totals(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
-    """Documents, tokens and bytes by source, language and tokenizer, after committing the documents to a ledger."""
+def token_totals(
+    spark: SparkSession, data_dir: str, ledger_dir: str | None = None, batch_id: str | None = None
+) -> DataFrame:
+    """Documents, tokens and bytes by source, language and tokenizer, after committing the documents to a ledger.
+
+    A ledger takes in each ``batch_id``, by default the data folder's path, only once.
+    """
     ledger, docs = TokenLedger(spark, ledger_dir or new_folder(spark)), read_documents(spark, data_dir)
     for file_name in (PACKING_TOKENIZER, STORE_TOKENIZER):
         vocabulary = load_vocabulary(file_name, by_word=True)
-        ledger.apply(f"{data_dir} by {vocabulary.version}", docs, vocabulary)
+        ledger.apply(f"{batch_id or data_dir} by {vocabulary.version}", docs, vocabulary)
     return ledger.totals()
 
 

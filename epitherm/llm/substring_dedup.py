@@ -48,9 +48,18 @@ def _anchor_bytes(min_bytes: int) -> int:
     return 1 << (min_bytes // 4).bit_length()
 
 
+def _anchor_choices(min_bytes: int) -> int:
+    """The places that an anchor can have in a string, which is also how many strings can share one."""
+    return min_bytes - _anchor_bytes(min_bytes) + 1
+
+
 def _anchored_segments(chunk: Texts, min_bytes: int) -> dict[str, np.ndarray]:
-    """The runs of ``count`` strings, from ``start`` in their document, that share one occurrence of an anchor."""
-    choices = min_bytes - _anchor_bytes(min_bytes) + 1
+    """The runs of ``count`` strings, from ``start`` in their document, that share one occurrence of an anchor.
+
+    In periodic text one anchor follows itself every few bytes. From its second occurrence on, which
+    shows that it repeats, all are one run.
+    """
+    choices = _anchor_choices(min_bytes)
     sizes = np.diff(chunk.offsets)
     tails = np.minimum(sizes, min_bytes - 1)
     starts_a_string = np.ones(len(chunk.data), bool)
@@ -65,7 +74,10 @@ def _anchored_segments(chunk: Texts, min_bytes: int) -> dict[str, np.ndarray]:
         valid = starts_a_string[base : base + len(least)]
         firsts, counts = runs(least, valid)
         firsts, counts = firsts[valid[firsts]], counts[valid[firsts]]
-        found.append((mix(hashes[least[firsts].astype(np.uint32)]), base + firsts, counts))
+        keys = mix(hashes[least[firsts].astype(np.uint32)])
+        is_first = changes(keys, firsts - offsets_of(counts)[:-1])
+        opens = np.flatnonzero(is_first | np.roll(is_first, 1))
+        found.append((keys[opens], base + firsts[opens], np.add.reduceat(counts, opens)))
     keys, firsts, counts = map(np.concatenate, zip(*found))
     docs = np.searchsorted(chunk.offsets, firsts, "right") - 1
     return {"key": keys, "doc_id": chunk.ids[docs], "start": firsts - chunk.offsets[docs], "count": counts}
@@ -119,11 +131,16 @@ class _Sender:
 def _send_segments(batches: Iterable[pa.RecordBatch], route: Route, min_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         chunk = texts_of(batch)
-        starts, *details = (field.to_numpy(zero_copy_only=False) for field in batch["segments"].flatten().flatten())
+        fields = batch["segments"].flatten().flatten()
+        starts, counts, keys, crowded = (field.to_numpy(zero_copy_only=False) for field in fields)
         firsts = np.repeat(chunk.offsets[:-1], batch["segments"].value_lengths().to_numpy()) + starts
+        # The long runs of periodic text are cut to the size of a record.
+        parts = -(-counts // (most := _anchor_choices(min_bytes)))
+        run, skipped = owners(parts), ranges(0, parts) * most
+        columns = (firsts[run] + skipped, np.minimum(counts[run] - skipped, most), keys[run], crowded[run])
         sender = _Sender(chunk, route, min_bytes)
-        for base in range(0, len(firsts), STEP):
-            for records in sender.records(*(column[base : base + STEP] for column in (firsts, *details))):
+        for base in range(0, len(run), STEP):
+            for records in sender.records(*(column[base : base + STEP] for column in columns)):
                 yield from route.pack(records)
 
 
@@ -162,7 +179,7 @@ def _search_shards(batches: Iterable[pa.RecordBatch], route: Route, min_bytes: i
 
 def _repeated_runs(corpus: DataFrame, min_bytes: int, segments_per_shard: int) -> DataFrame:
     """Rows of ``doc_id``, ``start`` and ``count``: so many strings in a row that each start earlier too."""
-    choices = min_bytes - _anchor_bytes(min_bytes) + 1
+    choices = _anchor_choices(min_bytes)
     anchored = partial(_anchored_segments, min_bytes=min_bytes)
     shared = shared_postings(corpus, anchored, ["start", "count"], 2 * total_bytes(corpus) // choices)
 

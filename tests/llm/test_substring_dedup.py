@@ -21,7 +21,7 @@ def repetitive_rows() -> list[tuple]:
         *(edited(prose(3, 300), seed, 6) for seed in range(6)),
         *[prose(4, 40), "short copy", "a" * 100, "a" * 101, "ab" * 3_000, "\x00" * 250, "é" * 77] * 2,
         *(f"<{hundred}>", f"({hundred})", f"[{hundred[:99]}]", hundred[:50], hundred[50:]),
-        prose(5, 30) * 3,
+        *(prose(5, 30) * 3, "z" * 200_000, f"{prose(6, 20)} {'again ' * 90}{prose(7, 20)}", "again " * 17),
         ODD_ROWS[-1][1][60_000:140_000],
     ]
     return [*ODD_ROWS, *reversed(list(enumerate(texts)))]
