@@ -29,7 +29,8 @@ def test_records_and_files_are_accepted_or_quarantined_with_their_reason(spark,
         4: f'{KEY_HEADER}\n2020,4,1"x"\n',
         5: f"{KEY_HEADER},size\n2020.5,4,1,large\n2020,4,1,5,6\n2019,047,NA, 1e1 ",
         6: KEY_HEADER,
-        9: f'\ufeff"Note",{KEY_HEADER.upper()},dim_time,OUTBREAK,\r\n"a\r\n\n""b""",2020,4\r\n\r\n7,2021,4,1,x,0,\\\r\n',
+        9: f'\ufeff"Note",{KEY_HEADER.upper()},dim_time,OUTBREAK,\r\n'
+        '"a\r\n\n""b""",2020,4\r\n\r\n7,2021,4,1,x,0,\\\r\n',
     }
     write_table(data, schemas.CASE_FILES, [(file_id, None, text) for file_id, text in reversed(texts.items())])
     for _ in range(2):
