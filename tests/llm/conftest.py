@@ -1,12 +1,19 @@
-"""Tokenizers, each with a plain way to encode one text."""
+"""Tokenizers, a plain way to encode one text, and repeatable generated examples."""
 
 from functools import cache
 
 import pytest
+from hypothesis import HealthCheck
+from hypothesis import settings as example_settings
 from tokenizers import Tokenizer
 
 from epitherm.llm.tokenizer import Vocabulary, load_vocabulary
 
+example_settings.register_profile(
+    "repeatable", deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
+example_settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def byte_bpe() -> Vocabulary:

@@ -2,7 +2,7 @@
 
 from itertools import product
 
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from epitherm.llm.decontamination import drop_contaminated, find_benchmark_passages
@@ -51,7 +51,6 @@ def test_an_empty_benchmark_hits_nothing(spark):
     assert rows_of(find_benchmark_passages(documents(spark, [(1, TEN)]), benchmark)) == [(1, 10, [], [])]
 
 
-@settings(deadline=None, database=None)
 @given(st.text("ab", min_size=1, max_size=60), st.lists(st.tuples(st.integers(0, 39), st.integers(1, 90))))
 def test_skips_never_pass_an_occurrence(unit, cuts):
     text = (unit * 40 + "c" + unit[::-1] * 3).encode()

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from epitherm.llm.cutting_stock import plan_patterns, solve_relaxation
@@ -42,7 +42,6 @@ def test_realistic_lengths_are_packed_whole_with_little_padding():
     assert sum(histogram.elements()) / (2048 * sequences) > 0.98
 
 
-@settings(deadline=None, database=None)
 @given(st.dictionaries(st.integers(1, 200), st.integers(1, 40), max_size=12), st.sampled_from([0, 6, 200]))
 def test_every_token_has_one_place(histogram, tolerated_gap):
     layout, sequences = Layout(plan_patterns(histogram, 200), 200, tolerated_gap), defaultdict(list)

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from epitherm.llm import parcels, substring_dedup
@@ -38,7 +38,6 @@ def test_exactly_the_bytes_of_later_occurrences_go(spark, monkeypatch, min_bytes
     assert rows_of(found) == brute_force.without_repeats(by_id(rows), min_bytes)
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from([b"\x00" * 5, b"ab", b"\xff", prose(1, 9).encode()]), min_size=1), st.integers(1, 120))
 def test_dictionary_and_parse_combine_into_the_order_of_the_suffixes(parts, depth):
     data = b"".join(parts) * 2 + b"." * depth

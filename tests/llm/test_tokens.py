@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyarrow import orc
 
@@ -33,7 +33,6 @@ def test_ids_are_those_of_the_whole_texts(plain_ids, file_name, by_word):
     vocabulary = load_vocabulary(file_name, by_word=by_word)
     encoder = Encoder(vocabulary)
 
-    @settings(deadline=None, database=None)
     @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=40).map("".join) | st.text(), min_size=1, max_size=9))
     def check(texts):
         ids, offsets = encoder.encode(texts_of(pa.record_batch({"doc_id": np.arange(len(texts)), "text": texts})), 1)

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -84,7 +84,6 @@ def test_a_damaged_archive_is_named(spark, tmp_path, complaint):
         read_archives(spark, str(tmp_path)).collect()
 
 
-@settings(database=None)
 @given(st.lists(st.lists(st.tuples(st.integers(0, 20))).map(sorted)))
 def test_the_loser_tree_merges_any_number_of_runs(runs):
     assert list(merge_runs(runs)) == sorted(entry for run in runs for entry in run)
