@@ -59,9 +59,9 @@ def _record_states(reports: DataFrame, corrections: DataFrame) -> DataFrame:
     """
     corrected = F.when(F.expr("withdrawn IS NOT TRUE"), _counted_as()).alias("counted")
     changes = corrections.select(RECORD_ID, F.struct(*CORRECTION_VERSION, corrected).alias("correction"))
-    events = reports.select(RECORD_ID, _counted_as().alias("original")).unionByName(changes, allowMissingColumns=True)
-    is_new = F.expr("min(IF(original IS NOT NULL, seen_at, NULL)) = max(seen_at) AS is_new")
-    by_record = events.withColumn("seen_at", F.current_timestamp()).groupBy(RECORD_ID)
+    arrivals = reports.select(RECORD_ID, _counted_as().alias("original"), F.current_timestamp().alias("arrived_at"))
+    by_record = arrivals.unionByName(changes, allowMissingColumns=True).groupBy(RECORD_ID)
+    is_new = (F.min("arrived_at") == F.current_timestamp()).alias("is_new")
     return by_record.agg(F.max("original").alias("original"), F.max("correction").alias("correction"), is_new)
 
 
