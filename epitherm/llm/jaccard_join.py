@@ -30,6 +30,7 @@ NEAR_COPY = Similarity(shingle_words=5, percent=75)
 # Cells in at most this many sketches all count as equally rare.
 RARE_CELL = 8
 SLICE_BYTES = 2 << 20
+SMALLEST_USEFUL_SLICE = 256 << 10
 # Added to the size of each text, so that a slice also holds a bounded number of documents.
 BYTES_PER_DOCUMENT = 2_000
 
@@ -129,6 +130,12 @@ def _singletons(candidates: DataFrame) -> DataFrame:
     return candidates.selectExpr("doc_id", "weight", "doc_id AS class_id")
 
 
+def _even_slice_bytes(candidates: DataFrame, most: int) -> int:
+    """Slices are smaller than allowed where there would otherwise be too few to occupy all tasks."""
+    share = (candidates.agg(F.sum("weight")).first()[0] or 0) // parallel_tasks(candidates.sparkSession)
+    return min(most, max(share, SMALLEST_USEFUL_SLICE))
+
+
 def _slice(slices: Column | str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), slices)
 
@@ -155,8 +162,12 @@ def _likely_classes(candidates: DataFrame, similarity: Similarity, slice_bytes:
 
 
 def _all_tiles(members: DataFrame, classes: DataFrame, candidates: DataFrame, slice_bytes: int) -> DataFrame:
-    """Tiles in which all neighbours meet, except those within their neighbourhood's largest class."""
-    members = members.join(classes, "doc_id")
+    """Tiles in which all neighbours meet, except those within their neighbourhood's largest class.
+
+    A large group has many overlapping neighbourhoods, so each first joins that of its pivot's pivot.
+    """
+    moved = members.join(candidates.selectExpr("doc_id AS pivot", "pivot AS home"), "pivot")
+    members = stored(moved.selectExpr("home AS pivot", "doc_id").distinct().join(classes, "doc_id"))
     weights = members.groupBy("pivot", "class_id").agg(F.sum("weight").alias("weight"))
     plan = weights.groupBy("pivot").agg(
         F.max(F.struct("weight", "class_id")).class_id.alias("main_class"),
@@ -182,12 +193,13 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = NEAR_COPY, slice_
     Words lie between ASCII white space, with A-Z lowered. A text with fewer words than a shingle
     is one shingle; a null text, or one without words, has none and links with nothing. Other odd
     rows are read as the package describes. No link is missed, and each is confirmed on the words
-    themselves. A task holds two slices of about ``slice_bytes`` at a time.
+    themselves. A task holds two slices of up to about ``slice_bytes`` at a time.
     """
     corpus = texts(docs)
     sets = _distinct_sets(corpus, similarity)
     members = _neighbourhoods(corpus, sets, similarity)
     candidates = _candidates(corpus, members)
+    slice_bytes = _even_slice_bytes(candidates, slice_bytes)
     classes = _likely_classes(candidates, similarity, slice_bytes)
     components = connected_components(_merges(_all_tiles(members, classes, candidates, slice_bytes), similarity))
 
