@@ -49,6 +49,8 @@ def small_batches(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) ->
             parts = offsets[-1] // size + 1
             for first, count in zip(*runs(offsets[:-1] * parts // (offsets[-1] + 1))):
                 yield batch.slice(first, count)
+                # Workers are reused, and Arrow would hold on to what it has freed.
+                pa.default_memory_pool().release_unused()
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[Texts]:

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -16,6 +17,7 @@ from epitherm.llm.arrays import Texts, binary_array
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_LISTS = pa.list_(pa.int32())
+LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 REMEMBERED_WORDS = 1_000_000
 REMEMBERED_BYTES = 64 << 20
 
@@ -61,6 +63,9 @@ class Encoder:
         reserved = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         signs = map(chr, range(256))
         self._ends_word = np.array([sign.isascii() and not sign.isalpha() and sign not in reserved for sign in signs])
+        if self._by_word:
+            self._spellings = {ord(letter): self._spelling(letter) for letter in LATIN_LETTERS}
+            self._spellings[ord(" ")] = self._spelling(" a").removesuffix("a")
         self._forget()
 
     def encode(self, chunk: Texts, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -81,13 +86,17 @@ class Encoder:
     def _text_ids(self, text: bytes) -> list[int]:
         return self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids
 
+    def _spelling(self, text: str) -> str:
+        """How the tokenizer's model gets to see a text that is one piece."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        return splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer is not None else text)[0][0]
+
     def _word_ids(self, words: list[bytes]) -> Iterator[list[int]]:
-        """A space and letters a-z need no normalising or splitting, so they go straight to the tokenizer's model."""
-        tokenize = self._tokenizer.model.tokenize
-        space = self._tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0].removesuffix("a")
+        """A word of Latin letters is one piece and is normalised letter by letter, so it goes straight to the model."""
+        tokenize, is_plain = self._tokenizer.model.tokenize, re.compile(f" ?[{LATIN_LETTERS}]+").fullmatch
         for word in words:
-            if word.startswith(b" ") and word[1:].isalpha() and word.islower():
-                yield [token.id for token in tokenize(space + word[1:].decode())]
+            if is_plain(text := word.decode(errors="replace")):
+                yield [token.id for token in tokenize(text.translate(self._spellings))]
             else:
                 yield self._text_ids(word)
 

@@ -22,7 +22,7 @@ from epitherm.llm.tokenizer import Encoder, load_vocabulary
 from tests.llm.corpora import ODD_ROWS, by_id, documents, prose, rows_of
 from tests.support import Stop, physical_plan
 
-CHARACTERS = "  \n\t'.,asT7éΣİ漢\u0301\u00a0\u2003\x00\x1f"
+CHARACTERS = "  \n\t'.,asT7éÉßµªÿ×Σİ漢\u0301\u00a0\u2003\x00\x1f"
 PARTS = [*CHARACTERS, "'ll", "<|endoftext|>", "<|startoftext|>", " the", "\r\n"]
 CHANGES = "doc_id long, text string, source string, lang string, gone boolean, n_tokens string"
 
