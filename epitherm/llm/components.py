@@ -52,7 +52,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     Large-star and small-star steps (Kiveris et al., 2014) then join what the shares left apart;
     they aggregate before they shuffle, and Spark splits the joins of a node with very many edges.
     """
-    shares = edges.toDF("node", "root").repartition(edges.count() // edges_per_task + 1, "node", "root")
+    shares = edges.toDF("node", "root").distinct().repartition(edges.count() // edges_per_task + 1, "node", "root")
     edges = stored(shares.mapInArrow(_contract, "node long, root long"))
     while not _are_stars(edges):
         edges = stored(_small_star(stored(_large_star(edges))))

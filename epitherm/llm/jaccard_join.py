@@ -77,8 +77,13 @@ def _neighbourhoods(corpus: DataFrame, sets: DataFrame, similarity: Similarity)
 
 
 def _candidates(corpus: DataFrame, members: DataFrame) -> DataFrame:
-    """The documents that have neighbours, with their text, its ``weight`` and their first ``pivot``."""
-    homes = stored(members.groupBy("doc_id").agg(F.min("pivot").alias("pivot")))
+    """The documents that have neighbours, with their text, its ``weight`` and their first ``pivot``.
+
+    ``origin`` is two pivots further up, where nearly all of a group of near copies have the same.
+    """
+    firsts = stored(members.groupBy("doc_id").agg(F.min("pivot").alias("pivot")))
+    climbed = firsts.join(firsts.toDF("pivot", "above"), "pivot").join(firsts.toDF("above", "origin"), "above")
+    homes = stored(climbed.drop("above"))
     weight = F.octet_length("text").cast("long") + BYTES_PER_DOCUMENT
     return stored(corpus.join(sized_for_join(homes), "doc_id").withColumn("weight", weight))
 
@@ -141,12 +146,12 @@ def _slice(slices: Column | str) -> Column:
 
 
 def _likely_classes(candidates: DataFrame, similarity: Similarity, slice_bytes: int) -> DataFrame:
-    """Classes of linked documents found at linear cost: each document meets one slice of its first neighbourhood.
+    """Classes of linked documents found at linear cost: each document meets one slice of those with its origin.
 
-    One document per class goes on, for as long as that halves a neighbourhood of several slices.
+    One document per class goes on, for as long as that halves an origin of several slices.
     A huge group of near copies so becomes one class in a logarithmic number of steps.
     """
-    classes = _singletons(candidates)
+    classes, candidates = _singletons(candidates), candidates.withColumn("pivot", F.col("origin"))
     slices_needed = F.ceil(F.sum("weight") / slice_bytes).alias("slices")
     plan = stored(candidates.groupBy("pivot").agg(slices_needed))
     while True:
