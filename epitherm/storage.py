@@ -123,6 +123,22 @@ class StagingFolder:
         self._spark = spark
         self.path = f"{parent}/{prefix}{uuid.uuid4().hex}"
 
+    def publish(self, target: str) -> bool:
+        """Give the filled folder the name ``target``; false, and the folder is discarded, if another has that name.
+
+        Where the file system renames in one step, as HDFS does, exactly one of several writers succeeds.
+        """
+        file_system, source = _locate(self._spark, self.path)
+        destination = _locate(self._spark, target)[1]
+        file_system.mkdirs(destination.getParent())
+        renamed = file_system.rename(source, destination)
+        # Hadoop moves a folder into a target that is already there.
+        if exists(self._spark, nested := f"{target}/{source.getName()}"):
+            self.path, renamed = nested, False
+        if not renamed:
+            self.discard()
+        return renamed
+
     def discard(self) -> None:
         """Remove the folder, marker first, so that a half-removed one never looks complete."""
         for path in (f"{self.path}/{COMPLETE_MARKER}", self.path):

@@ -62,3 +62,13 @@ def test_concurrent_actions_keep_order_job_properties_and_errors(spark):
     assert run_together(spark, lambda: context.getLocalProperty("epitherm.test"), lambda: 2) == ["inherited", 2]
     with pytest.raises(Stop):
         run_together(spark, lambda: 1, fail)
+
+
+def test_only_the_first_folder_is_published_under_a_name(spark, output):
+    folders = [storage.StagingFolder(spark, f"{output}/pending") for _ in range(2)]
+    for number, folder in enumerate(folders):
+        storage.write_json(spark, f"{folder.path}/writer.json", number)
+    assert [folder.publish(f"{output}/log/entry") for folder in folders] == [True, False]
+    assert storage.read_json(spark, f"{output}/log/entry/writer.json") == 0
+    assert storage.list_names(spark, f"{output}/log/entry") == ["writer.json"]
+    assert storage.list_names(spark, f"{output}/pending") == []
