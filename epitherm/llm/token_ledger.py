@@ -1,5 +1,6 @@
 """Token totals by source, language and tokenizer version, kept current by signed deltas."""
 
+import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -12,7 +13,7 @@ from epitherm import storage
 from epitherm.errors import JobError, require_columns
 from epitherm.llm.arrays import small_batches, texts_of
 from epitherm.llm.corpus import only
-from epitherm.llm.scratch import stored
+from epitherm.llm.scratch import stored, tidies_up
 from epitherm.llm.tokenizer import Encoder, Vocabulary
 
 GROUPS = ["source", "lang", "tokenizer_version"]
@@ -53,35 +54,50 @@ def _net(signed: DataFrame, keys: list[str]) -> DataFrame:
     return sums.where(" OR ".join(f"{name} != 0" for name in MEASURES))
 
 
+def _new_commit(batch_id: str | None, vocabulary: Vocabulary) -> dict:
+    return {"batch_id": batch_id, "tokenizer_version": vocabulary.version, "folder": uuid.uuid4().hex}
+
+
 class TokenLedger:
     """Document, token and byte totals in ``folder``, to which batches of changes are applied one at a time.
 
     A batch tokenizes only its own documents. For each it records minus what the ledger held and
     plus what is new, and adds the rollup of these deltas to the previous totals. Both tables go to
-    a new folder, and the batch counts from the moment that its commit record is complete. So a
-    batch that was cut short leaves the totals as they were, and can simply be sent again.
+    a new folder, and the batch counts from the moment that its commit record is renamed into the
+    log. So a batch that was cut short, or overtaken by another, leaves the totals as they were and
+    can simply be sent again. A store that cannot rename in one step allows only one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder.rstrip("/")
 
-    def _commits(self) -> list[dict]:
+    def _log(self) -> tuple[list[dict], str]:
+        """The commits, oldest first, and the path of the next. That of a compaction has no batch id."""
         log = f"{self._folder}/commits"
         entries = [f"{log}/{name}" for name in storage.list_names(self._spark, log)]
         complete = [entry for entry in entries if storage.is_complete(self._spark, entry)]
-        return [storage.read_json(self._spark, f"{entry}/commit.json") for entry in complete]
+        commits = [storage.read_json(self._spark, f"{entry}/commit.json") for entry in complete]
+        return commits, f"{log}/{len(entries):010d}"
+
+    def _path(self, commit: dict, table: str) -> str:
+        return f"{self._folder}/batches/{commit['folder']}/{table}"
 
     def _read(self, commits: list[dict], table: str, schema: str) -> DataFrame:
-        paths = [f"{self._folder}/batches/{commit['folder']}/{table}" for commit in commits]
-        return self._spark.read.schema(schema).parquet(*paths)
+        return self._spark.read.schema(schema).parquet(*[self._path(commit, table) for commit in commits])
+
+    def _held(self, commits: list[dict], version: str) -> DataFrame:
+        """Signed rows that add up to each document's counts: the last compaction and the deltas since."""
+        own = [commit for commit in commits if commit["tokenizer_version"] == version]
+        compacted = max((place for place, commit in enumerate(own) if commit["batch_id"] is None), default=0)
+        return self._read(own[compacted:], "deltas", _DELTAS)
 
     def batch_ids(self) -> list[str]:
         """The committed batches, oldest first."""
-        return [commit["batch_id"] for commit in self._commits()]
+        return [commit["batch_id"] for commit in self._log()[0] if commit["batch_id"] is not None]
 
     def totals(self) -> DataFrame:
         """``n_docs``, ``n_tokens`` and ``n_bytes`` by ``source``, ``lang`` and ``tokenizer_version``."""
-        return self._read(self._commits()[-1:], "totals", _TOTALS)
+        return self._read(self._log()[0][-1:], "totals", _TOTALS)
 
     def apply(
         self, batch_id: str, changes: DataFrame, vocabulary: Vocabulary, deleted_column: str | None = None
@@ -94,27 +110,40 @@ class TokenLedger:
         wins, else that with the most tokens. A null text has no tokens, a null source or language
         is a group of its own, rows without an id are left out, and an empty batch is committed.
         """
-        commits = self._commits()
+        commits, entry = self._log()
         if any(commit["batch_id"] == batch_id for commit in commits):
             return False
-        counted = stored(_counted_changes(changes, vocabulary, deleted_column))
-        earlier = [commit for commit in commits if commit["tokenizer_version"] == vocabulary.version]
-        held = only(self._read(earlier, "deltas", _DELTAS), counted)
-        retracted = held.withColumns({name: -F.col(name) for name in MEASURES})
-        constants = {"tokenizer_version": F.lit(vocabulary.version), "n_docs": F.lit(1)}
-        added = counted.where("NOT deleted").drop("deleted").withColumns(constants)
-
-        target = storage.StagingFolder(self._spark, f"{self._folder}/batches").path
-        commit = {"batch_id": batch_id, "tokenizer_version": vocabulary.version, "folder": target.rpartition("/")[2]}
-        _net(retracted.unionByName(added), ["doc_id", *GROUPS]).write.parquet(f"{target}/deltas")
-        deltas = self._read([commit], "deltas", _DELTAS).drop("doc_id")
-        _net(self._read(commits[-1:], "totals", _TOTALS).unionByName(deltas), GROUPS).write.parquet(f"{target}/totals")
-        self._commit(len(commits), commit)
+        commit, counted = _new_commit(batch_id, vocabulary), _counted_changes(changes, vocabulary, deleted_column)
+        deltas = self._write_deltas(commit, counted, self._held(commits, vocabulary.version))
+        totals = self._read(commits[-1:], "totals", _TOTALS).unionByName(deltas.drop("doc_id"))
+        self._commit(entry, commit, _net(totals, GROUPS))
         return True
 
-    def _commit(self, number: int, commit: dict) -> None:
-        entry = f"{self._folder}/commits/{number:010d}"
-        if storage.is_complete(self._spark, entry):
-            raise JobError(f"Another batch was committed meanwhile; apply batch {commit['batch_id']} again")
-        storage.write_json(self._spark, f"{entry}/commit.json", commit)
-        storage.write_text(self._spark, f"{entry}/{storage.COMPLETE_MARKER}")
+    def compact(self, vocabulary: Vocabulary) -> None:
+        """Fold the deltas of one tokenizer version into one row per document, so that later batches read less.
+
+        The rows are ordered by id, so a batch skips the files outside its own range of ids. The
+        totals and the committed batch ids stay as they are, and no file is removed.
+        """
+        (commits, entry), commit = self._log(), _new_commit(None, vocabulary)
+        held = _net(self._held(commits, vocabulary.version), ["doc_id", *GROUPS])
+        held.orderBy("doc_id").write.parquet(self._path(commit, "deltas"))
+        self._commit(entry, commit, self._read(commits[-1:], "totals", _TOTALS))
+
+    @tidies_up
+    def _write_deltas(self, commit: dict, counted: DataFrame, held: DataFrame) -> DataFrame:
+        counted = stored(counted)
+        in_range = F.col("doc_id").between(*map(F.lit, counted.agg(F.min("doc_id"), F.max("doc_id")).first()))
+        retracted = only(held.where(in_range), counted).withColumns({name: -F.col(name) for name in MEASURES})
+        constants = {"tokenizer_version": F.lit(commit["tokenizer_version"]), "n_docs": F.lit(1)}
+        added = counted.where("NOT deleted").drop("deleted").withColumns(constants)
+        _net(retracted.unionByName(added), ["doc_id", *GROUPS]).write.parquet(self._path(commit, "deltas"))
+        return self._read([commit], "deltas", _DELTAS)
+
+    def _commit(self, entry: str, commit: dict, totals: DataFrame) -> None:
+        totals.write.parquet(self._path(commit, "totals"))
+        record = storage.StagingFolder(self._spark, f"{self._folder}/pending")
+        storage.write_json(self._spark, f"{record.path}/commit.json", commit)
+        storage.write_text(self._spark, f"{record.path}/{storage.COMPLETE_MARKER}")
+        if not record.publish(entry):
+            raise JobError(f"Another batch was committed meanwhile to {self._folder}; try again")

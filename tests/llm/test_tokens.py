@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyarrow import orc
 
 from epitherm import storage
-from epitherm.errors import MissingInputError
+from epitherm.errors import JobError, MissingInputError
 from epitherm.llm.arrays import texts_of
 from epitherm.llm.token_ledger import TokenLedger
 from epitherm.llm.token_store import ids_crc32, read_token_store, write_token_store
@@ -118,3 +118,45 @@ def test_totals_survive_changes_repeats_and_a_stop(spark, byte_bpe, word_bpe, pl
     assert apply("other version", [(0, *revised, False)], word_bpe)
     assert totals() == recount(byte_bpe, [revised, first[1], first[3]]) | recount(word_bpe, [revised])
     assert TokenLedger(spark, output).batch_ids() == ["first", "second", "other version"]
+
+
+def web_changes(spark, *docs: tuple[int, str | None]):
+    """Changes of one source and language, in which a document without a text is deleted."""
+    rows = [(doc_id, text, "web", "en", text is None, "extra") for doc_id, text in docs]
+    return spark.createDataFrame(rows, CHANGES).coalesce(1)
+
+
+def test_of_two_batches_that_commit_at_once_neither_is_lost(spark, byte_bpe, output, monkeypatch):
+    ledger = TokenLedger(spark, output)
+
+    def write_after_a_rival(*arguments):
+        monkeypatch.undo()
+        assert TokenLedger(spark, output).apply("rival", web_changes(spark, (1, "a")), byte_bpe)
+        storage.write_json(*arguments)
+
+    monkeypatch.setattr(storage, "write_json", write_after_a_rival)
+    with pytest.raises(JobError, match="committed meanwhile"):
+        ledger.apply("own", web_changes(spark, (2, "a a")), byte_bpe)
+    assert ledger.apply("own", web_changes(spark, (2, "a a")), byte_bpe)
+    assert ledger.batch_ids() == ["rival", "own"]
+    assert rows_of(ledger.totals(), "n_docs", "n_tokens") == [(2, 3)]
+
+
+def test_a_compacted_ledger_no_longer_reads_the_deltas_before(spark, byte_bpe, word_bpe, output):
+    ledger = TokenLedger(spark, output)
+    ledger.apply("first", web_changes(spark, (1, "a"), (2, "a a"), (3, "a a a")), byte_bpe, "gone")
+    ledger.apply("second", web_changes(spark, (1, None), (2, "a a a a")), byte_bpe, "gone")
+    folded = list(Path(output).glob("batches/*/deltas/*.parquet"))
+    ledger.apply("other version", web_changes(spark, (2, "a")), word_bpe)
+    before = rows_of(ledger.totals())
+    ledger.compact(byte_bpe)
+    assert rows_of(ledger.totals()) == before and folded
+
+    # The folded files are spoilt on purpose, so that reading one would fail.
+    for file in folded:
+        file.write_bytes(b"spoilt")
+    assert not ledger.apply("first", web_changes(spark, (1, "a")), byte_bpe)
+    assert ledger.apply("third", web_changes(spark, (1, None), (2, None), (3, "a a")), byte_bpe, "gone")
+    assert ledger.apply("other version emptied", web_changes(spark, (2, None)), word_bpe, "gone")
+    assert rows_of(ledger.totals(), "tokenizer_version", "n_docs", "n_tokens") == [(byte_bpe.version, 1, 2)]
+    assert ledger.batch_ids() == ["first", "second", "other version", "third", "other version emptied"]
