@@ -1,16 +1,18 @@
 """A quality score for every document, from a byte-level convolutional network that is fitted to labelled ones."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitherm import storage
 from epitherm.errors import require_columns
+from epitherm.functions.values import small_table
 from epitherm.llm.arrays import Texts, byte_buffer, text_chunks
 from epitherm.llm.byte_cnn import ByteCnn, train_network
 from epitherm.llm.corpus import one_per_id, texts, without
@@ -22,6 +24,15 @@ BYTES_PER_LABEL = 32 << 20
 TRAINING_STEPS = 600
 
 
+def _within_budget(drawn: Iterable[tuple], bytes_per_label: int) -> Iterator[tuple[int, int]]:
+    """The id and label of each drawn document, in the order of the draw, for whose text there is still room."""
+    used = Counter()
+    for _, doc_id, label, n_bytes in sorted(drawn):
+        if used[label] + n_bytes <= bytes_per_label:
+            used[label] += n_bytes
+            yield doc_id, label
+
+
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -34,7 +45,8 @@ def fit_quality_model(
     """Fit the network to a bounded sample of the documents that ``labels`` marks with 0 or 1.
 
     For each label the sample takes whole texts, in the order of a hash of their ids, up to
-    ``examples_per_label`` of them and ``bytes_per_label`` together. Only the text is an input.
+    ``examples_per_label`` of them and ``bytes_per_label`` together. Texts are measured before any
+    is fetched, and one for which there is no room is passed over. Only the text is an input.
     Null and other labels are ignored, and a document with both labels counts as 0. Unless both
     labels occur every text gets the same score, which is 0.5 when there is no label at all.
     """
@@ -46,9 +58,9 @@ def fit_quality_model(
 
     draw = [F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
     zeros, ones = (marks.where(F.col("label") == label).orderBy(*draw).limit(examples_per_label) for label in (0, 1))
-    bytes_so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy(*draw))
-    drawn = corpus.join(F.broadcast(zeros.union(ones)), "doc_id").withColumn("bytes_so_far", bytes_so_far)
-    sample = drawn.where(F.col("bytes_so_far") <= bytes_per_label).toArrow().sort_by("doc_id")
+    drawn = corpus.join(F.broadcast(zeros.union(ones)), "doc_id").select(*draw, "label", F.octet_length("text"))
+    chosen = small_table(docs.sparkSession, _within_budget(drawn.collect(), bytes_per_label), "doc_id long, label int")
+    sample = corpus.join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id")
 
     examples = Texts(sample["doc_id"].to_numpy(), *byte_buffer(sample["text"].combine_chunks()))
     prior = math.log((totals.get(1, 0) + 1) / (totals.get(0, 0) + 1))

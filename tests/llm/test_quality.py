@@ -64,3 +64,12 @@ def test_without_both_labels_every_text_gets_the_prior(spark, labels, score):
     docs = documents(spark, [(1, "one"), (2, "two")])
     model = fit_quality_model(docs, spark.createDataFrame(labels, LABELS))
     assert model.probabilities(as_chunk(["one", "$$$"])) == pytest.approx([score, score])
+
+
+def test_texts_too_large_for_the_sample_do_not_crowd_out_the_others(spark):
+    fitting = [(0, junk(0, 40)), (1, prose(1, 40))]
+    too_large = [(n, prose(n, 400)) for n in range(2, 40)]
+    labels = spark.createDataFrame([(n, n % 2) for n in range(40)], LABELS)
+    model = fit_quality_model(documents(spark, [*fitting, *too_large]), labels, bytes_per_label=1_000, steps=50)
+    bad, good = model.probabilities(as_chunk([text for _, text in fitting]))
+    assert bad < 0.1 and good > 0.9
