@@ -6,22 +6,22 @@ every piece finds its place in them from its length and its rank among pieces of
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from itertools import accumulate
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epitherm.functions.values import running_total
+from epitherm.functions.values import array_literal, running_total
 from epitherm.llm.arrays import binary_array, byte_buffer, owners, ranges, text_chunks
 from epitherm.llm.corpus import sized_for_join, texts
 from epitherm.llm.cutting_stock import Pattern, plan_patterns
 from epitherm.llm.scratch import stored
 from epitherm.llm.tokenizer import Encoder, Vocabulary
-from epitherm.session import parallel_tasks
 
 SEQUENCE_TOKENS = 2048
 MAX_PADDING = 1 / 32
@@ -89,9 +89,15 @@ def _place_pieces(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator
         yield pa.record_batch(list(np.array(places).T), names=_PLACE)
 
 
-def _ranked(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0. A length is split by a salt, as one may be that of most pieces."""
-    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "start"), parallel_tasks(pieces.sparkSession)))
+def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Number the pieces of each length from 0. A length is split by a salt, as one may be that of most pieces.
+
+    With the square root of its count as the number of salts, neither window holds much more than
+    that many rows, and the ranks follow from the documents alone, not from the cluster.
+    """
+    salts = [isqrt(histogram.get(length, 1)) for length in range(max(histogram, default=0) + 1)]
+    own_salts = array_literal(salts, "bigint")[F.col("length").cast("int")]
+    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "start"), own_salts))
     before = running_total("count", ["length"], "salt") - F.col("count")
     offsets = salted.groupBy("length", "salt").count().select("length", "salt", before.alias("before"))
     within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("doc_id", "start"))
@@ -113,7 +119,7 @@ def place_pieces(sizes: DataFrame, capacity: int = SEQUENCE_TOKENS, max_padding:
     histogram = dict(pieces.groupBy("length").count().collect())
     layout = Layout(plan_patterns(histogram, capacity), capacity, int(max_padding * capacity))
     schema = ", ".join(f"{name} long" for name in _PLACE)
-    return _ranked(pieces).mapInArrow(partial(_place_pieces, layout=layout), schema)
+    return _ranked(pieces, histogram).mapInArrow(partial(_place_pieces, layout=layout), schema)
 
 
 def _encode(

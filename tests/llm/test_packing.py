@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from epitherm.llm.cutting_stock import plan_patterns, solve_relaxation
-from epitherm.llm.packing import Layout, assemble_sequences, pack_documents
+from epitherm.llm.packing import Layout, assemble_sequences, pack_documents, place_pieces
 from tests.llm.corpora import ODD_ROWS, by_id, documents, prose, rows_of
 
 
@@ -74,3 +74,12 @@ def test_documents_can_be_read_back_from_the_sequences(spark, byte_bpe, plain_id
 def test_a_sequence_at_a_power_of_two_is_not_padded(spark, byte_bpe):
     pieces = pack_documents(documents(spark, [(n, None) for n in range(4)]), byte_bpe, end_id=1)
     assert rows_of(assemble_sequences(pieces, pad_id=0), "input_ids") == [([1, 1, 1, 1],)]
+
+
+def test_the_same_documents_give_the_same_sequences_on_any_cluster(spark, settings):
+    def places(partitions: int) -> list[tuple]:
+        settings("spark.sql.shuffle.partitions", str(partitions))
+        ids = spark.range(3_000, numPartitions=partitions % 7)
+        return rows_of(place_pieces(ids.selectExpr("id AS doc_id", "IF(id % 3 = 0, 20, id % 150) AS doc_tokens"), 64))
+
+    assert places(3) == places(211)
