@@ -209,10 +209,13 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     ``file``, ``offset`` and ``length`` locate the record. ``payload_digest`` (base32 SHA-1) and
     ``payload_bytes`` are computed from the ``payload``; a revisit has none and states those of the
-    payload that it repeats. A damaged archive, or a wrong digest, stops the job.
+    payload that it repeats. A damaged archive, a wrong digest, or a folder that ``write_archives``
+    began and did not finish stops the job.
     """
     if not storage.exists(spark, folder):
         raise MissingInputError(f"Archives not found at {folder}")
+    if storage.exists(spark, f"{folder}/{storage.CLAIM_MARKER}") and not storage.is_complete(spark, folder):
+        raise MissingInputError(f"The archives at {folder} were not written to their end")
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
     files = listing.selectExpr("_metadata.file_path AS file").repartitionByRange(parallel_tasks(spark), "file")
     return files.mapInArrow(partial(_read_files, schema=to_arrow_schema(StructType.fromDDL(_RECORDS))), _RECORDS)

@@ -13,10 +13,12 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from epitherm.errors import JobError
+from epitherm import storage
+from epitherm.errors import JobError, MissingInputError
 from epitherm.llm.capture_index import build_capture_index, merge_runs, url_key
 from epitherm.llm.warc import read_archives, write_archives
 from tests.llm.corpora import ODD_ROWS, by_id, prose, rows_of
+from tests.support import Stop
 
 PAGES = "page_id long, html string, url string, seen timestamp_ntz, payload string, archive string"
 NOON = datetime(2024, 5, 1, 12)
@@ -87,3 +89,15 @@ def test_a_damaged_archive_is_named(spark, tmp_path, complaint):
 @given(st.lists(st.lists(st.tuples(st.integers(0, 20))).map(sorted)))
 def test_the_loser_tree_merges_any_number_of_runs(runs):
     assert list(merge_runs(runs)) == sorted(entry for run in runs for entry in run)
+
+
+def test_archives_whose_writing_was_cut_short_are_not_read(spark, output, monkeypatch):
+    def stop(*_):
+        raise Stop
+
+    pages = spark.createDataFrame([(1, "http://example.org/", "<p>")], "page_id long, url string, html string")
+    monkeypatch.setattr(storage, "write_text", stop)
+    with pytest.raises(Stop):
+        write_archives(pages, output)
+    with pytest.raises(MissingInputError, match="not written to their end"):
+        read_archives(spark, output)
