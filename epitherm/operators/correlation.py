@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from epitherm.functions.values import array_literal, as_doubles, small_table
 
-# A pair needs 15 buffer fields, and Spark generates code for at most 100 in one aggregate.
-PAIRS_PER_CHUNK = 6
+# A pair needs 15 buffer fields. Spark generates code for up to 100 in one aggregate, but shorter code runs faster.
+PAIRS_PER_CHUNK = 2
 
 
 def _pearson(a: str, b: str) -> Column:

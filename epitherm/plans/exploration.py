@@ -35,6 +35,10 @@ def _measured_columns(table: DataFrame) -> list[str]:
     return [name for name in numeric_names(table.schema) if name != RECORD_ID]
 
 
+def _correlations(inputs: Inputs, table: DataFrame) -> DataFrame:
+    return correlation.correlation_matrix(inputs.spread(table, REPORTS), _measured_columns(table))
+
+
 def table_moments(table: DataFrame) -> dict[str, Moments]:
     """The moments of every column from one scan; of a column that is not numeric only the counts mean anything."""
     others = set(table.columns) - set(numeric_names(table.schema))
@@ -71,7 +75,7 @@ def explore_training_table(spark: SparkSession, data_dir: str, output_dir: str |
         return table_findings(table, moments), profile.numeric_summary(table, {name: moments[name] for name in names})
 
     (findings, summary), correlations = run_together(
-        spark, summarise, lambda: records(correlation.correlation_matrix(table, names)) if len(names) > 1 else []
+        spark, summarise, lambda: records(_correlations(Inputs(spark, data_dir), table)) if len(names) > 1 else []
     )
     Workspace(spark, output_dir).report("exploration", {**findings, "correlations": correlations})
     return summary
@@ -84,8 +88,8 @@ def training_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every pair of numeric training columns, the label included."""
-    table = unwritten_training_table(Inputs(spark, data_dir))
-    return correlation.correlation_matrix(table, _measured_columns(table))
+    inputs = Inputs(spark, data_dir)
+    return _correlations(inputs, unwritten_training_table(inputs))
 
 
 def outbreak_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
