@@ -52,6 +52,18 @@ def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.nda
     return basis
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan elimination, because NumPy's own inversion can hang in a process that has started Spark."""
+    rows = np.hstack([matrix, np.eye(len(matrix))])
+    for place in range(len(matrix)):
+        pivot = place + np.abs(rows[place:, place]).argmax()
+        rows[[place, pivot]] = rows[[pivot, place]]
+        scaled, affected = rows[place] / rows[place, place], np.flatnonzero(rows[:, place])
+        rows[affected] -= np.outer(rows[affected, place], scaled)
+        rows[place] = scaled
+    return rows[:, len(matrix) :].copy()
+
+
 def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Columns of piece counts, and their fractional repeats, that meet the demand with the fewest sequences.
 
@@ -61,7 +73,7 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tu
     """
     basis = _first_basis(sizes, demand, capacity)
     for _ in range(PRICING_ROUNDS):
-        inverse = np.linalg.inv(basis)
+        inverse = _inverse(basis)
         repeats, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
         offered = price_columns(sizes, prices, capacity)
         bound = max(sizes @ demand / capacity, repeats.sum() / (offered @ prices).max())
@@ -79,7 +91,7 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tu
             repeats = np.maximum(repeats - step * direction, 0)
             inverse -= np.outer(direction, row)
             basis[:, leaving], repeats[leaving], inverse[leaving] = column, step, row
-    return basis.T.astype(int), np.linalg.solve(basis, demand)
+    return basis.T.astype(int), _inverse(basis) @ demand
 
 
 def _length_class(length: int, capacity: int) -> int:
