@@ -52,6 +52,14 @@ def test_results_survive_lost_shuffle_files(spark, small_data):
     assert found == [(doc_id, size - len(kept), len(spans)) for doc_id, size, spans, kept in expected]
 
 
+@pytest.mark.parametrize("name", sorted(set(queries.__all__) - {"repeated_passages"}))
+def test_query_recomputes_what_was_lost(spark, small_data, name):
+    query = getattr(queries, name)
+    expected = query(spark, small_data).toArrow()
+    with repeated_losses(spark):
+        assert_same_rows(query(spark, small_data), expected)
+
+
 def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, small_data, tmp_path, byte_bpe, plain_ids):
     for table in TABLES[1:]:
         (tmp_path / f"{table}.parquet").write_bytes(Path(small_data, f"{table}.parquet").read_bytes())
