@@ -54,30 +54,37 @@ def parse_records(files: DataFrame, tasks: int) -> DataFrame:
     """
     records = files.select("file_id", csv_records(F.coalesce("csv_text", F.lit(""))).alias("lines"))
     chunks = header_chunks(records, "file_id", tasks).withColumn("header", F.transform("header", F.lower))
-    parsed = typed_records(chunks, CASE_LINE, "file_id", "row_no", "header", "line", "fields")
+    facts = _header_facts()
+    parsed = typed_records(chunks.withColumns(facts), CASE_LINE, "file_id", "row_no", "line", "fields", *facts)
 
-    is_record, lacking = F.col("line").isNotNull(), F.array_except(array_literal(REQUIRED, "string"), "header")
+    is_record = F.col("line").isNotNull()
     file_problem = (
-        F.when(F.col("header").isNull(), "no_readable_header")
+        F.when(F.col("further_names").isNull(), "no_readable_header")
         .when(is_record & F.col("fields").isNull(), "broken_quoting")
-        .when(F.size(lacking) > 0, F.concat(F.lit("missing_columns: "), F.array_join(lacking, ", ")))
+        .when(F.col("lacking") != "", F.concat(F.lit("missing_columns: "), "lacking"))
     )
-    problem = F.when(F.size("fields") > F.size("header"), MALFORMED).when(F.col(BAD_NUMBER), BAD_NUMBER)
-    names = F.array_except("header", array_literal(CASE_LINE.names, "string"))
-    texts = F.transform(names, lambda name: unless_missing(F.get("fields", _position("header", name))))
+    problem = F.when(F.size("fields") > F.col("width"), MALFORMED).when(F.col(BAD_NUMBER), BAD_NUMBER)
+    texts = F.transform("further_positions", lambda position: unless_missing(F.get("fields", position)))
     return parsed.select(
         "file_id",
         F.when(is_record, F.col("row_no")).alias("row_no"),
         *CASE_LINE.names,
-        F.map_from_arrays(names, texts).alias("further"),
+        F.map_from_arrays("further_names", texts).alias("further"),
         file_problem.alias("file_problem"),
         problem.alias("problem"),
         F.when(problem.isNotNull(), F.col("line")).alias("raw_record"),
     )
 
 
-def _position(names: str, name: Column) -> Column:
-    return F.array_position(names, name).cast("int") - 1
+def _header_facts() -> dict[str, Column]:
+    """What follows from ``header`` alone. Searching it costs the square of its width, so no record does that."""
+    names = F.array_except("header", array_literal(CASE_LINE.names, "string"))
+    return {
+        "width": F.size("header"),
+        "lacking": F.array_join(F.array_except(array_literal(REQUIRED, "string"), "header"), ", "),
+        "further_names": names,
+        "further_positions": F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1),
+    }
 
 
 def refused_files(records: DataFrame) -> DataFrame:

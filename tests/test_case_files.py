@@ -8,13 +8,23 @@ import pytest
 
 from epitherm.errors import MissingInputError
 from epitherm.functions.csv_text import MISSING_TOKENS
+from epitherm.operators.case_files import parse_records
 from epitherm.plans.evaluation import evaluate_saved_model
 from epitherm.plans.imports import import_case_files
 from epitherm.plans.training import TrainingSettings, retrain_from_raw_files
 from epitherm.sources import schemas
 from epitherm.sources.csv_files import write_csv
 from epitherm.sources.inputs import Inputs
-from tests.support import assert_same_rows, copy_tables, read_json, read_rows, roc_auc, tuples, write_table
+from tests.support import (
+    assert_same_rows,
+    copy_tables,
+    physical_plan,
+    read_json,
+    read_rows,
+    roc_auc,
+    tuples,
+    write_table,
+)
 
 KEY_HEADER = "dim_time,dim_geo_code_m49,rate_per_1000_nl"
 LISTS = ["number_names", "number_values", "text_names", "text_values"]
@@ -52,6 +62,19 @@ def test_records_and_files_are_accepted_or_quarantined_with_their_reason(spark,
     assert_same_rows(spark.read.parquet(f"{output}/refused_case_records"), refused)
 
 
+def test_headers_are_searched_once_per_chunk_and_not_per_record(spark):
+    # These files are made up; the second lacks two required columns on purpose.
+    files = [(1, f"Ward,{KEY_HEADER},nets,WARD\na,2020,4,1,NA,b\nc,2021,4,2,7\n"), (2, "dim_time\n2020\n")]
+    records = parse_records(spark.createDataFrame(files, "file_id bigint, csv_text string"), 2)
+    per_record, _ = physical_plan(records).split("Generate", 1)
+    assert "array_position" not in per_record and "array_join" not in per_record
+    assert tuples(records.orderBy("file_id", "row_no").select("further", "file_problem")) == [
+        ([("ward", "a"), ("nets", None)], None),
+        ([("ward", "c"), ("nets", "7")], None),
+        ([], "missing_columns: dim_geo_code_m49, rate_per_1000_nl"),
+    ]
+
+
 def test_files_of_a_folder_keep_their_order_and_can_become_the_input(spark, tmp_path, data):
     header = "DIM_TIME,DIM_GEO_CODE_M49,RATE_PER_1000_NL,GEO.NAME,Upper Bound\n"
     (tmp_path / "cases").mkdir()
